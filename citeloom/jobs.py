@@ -13,7 +13,9 @@ from citeloom.plans.authors.names import (
     approx_heavy_name_blocks,
     author_name_keys,
     name_block_bands,
+    name_metaphone_pairs,
     name_pair_similarities,
+    name_rule_comparison,
 )
 from citeloom.plans.authors.publisher_links import (
     publisher_account_summary,
@@ -24,12 +26,14 @@ from citeloom.plans.authors.rows import catalog_author_rows, library_author_rows
 from citeloom.plans.authors.works_links import (
     signature_coverage_gap,
     signature_link_export,
+    signature_near_misses,
     works_library_author_link,
     works_library_overlap,
 )
 from citeloom.plans.catalog.abstracts import abstract_text_rebuild
 from citeloom.plans.catalog.citations import approx_citation_quantiles, citation_rank
 from citeloom.plans.catalog.load import load_catalog
+from citeloom.plans.catalog.release import import_release
 from citeloom.plans.catalog.statistics import (
     catalog_integrity_report,
     papers_by_type_year,
@@ -39,6 +43,7 @@ from citeloom.plans.catalog.statistics import (
 from citeloom.plans.corpus.documents import top_author_documents, top_subject_documents
 from citeloom.plans.corpus.sample import venue_sample_export
 from citeloom.plans.corpus.topic import (
+    export_heading_facet,
     topic_citation_histogram,
     topic_corpus_closure,
     topic_corpus_expand,
@@ -59,6 +64,7 @@ from citeloom.plans.evaluation.lists import (
     eval_embedding_export,
     eval_field_coverage,
     eval_paper_match,
+    eval_subject_counts,
 )
 from citeloom.plans.evaluation.triplets import triplet_field_stats, triplet_paper_subset
 from citeloom.plans.journals.incremental import journal_weights_incremental
@@ -84,7 +90,7 @@ from citeloom.plans.knowledge.extracts import (
     kb_publishers,
     kb_venue_publishers,
 )
-from citeloom.plans.library.records import load_library, multi_id_records
+from citeloom.plans.library.records import library_profile, load_library, multi_id_records
 from citeloom.plans.organisations.affiliations import (
     affiliation_match_evaluation,
     affiliation_match_totals,
@@ -103,7 +109,12 @@ from citeloom.plans.organisations.similar_names import approx_org_name_matches
 from citeloom.plans.sales import roll_up_sales
 from citeloom.plans.subjects.author_counts import approx_author_counts
 from citeloom.plans.subjects.names import shared_subject_pages, subject_alias_merge
-from citeloom.plans.subjects.tags import paper_subject_levels, subject_hierarchy_rollup, zero_scores_by_level
+from citeloom.plans.subjects.tags import (
+    paper_subject_levels,
+    subject_hierarchy_rollup,
+    zero_score_papers,
+    zero_scores_by_level,
+)
 from citeloom.plans.vectors.documents import (
     document_topic_vectors,
     paper_embedding_export,
@@ -112,7 +123,7 @@ from citeloom.plans.vectors.documents import (
 from citeloom.plans.vectors.fields import field_classifier
 from citeloom.plans.vectors.search import approx_similar_papers
 from citeloom.plans.vectors.topics import abstract_topic_model
-from citeloom.plans.works.feed import works_dump_load
+from citeloom.plans.works.feed import import_feed_files, works_dump_load
 from citeloom.plans.works.screening import retractions_by_venue, review_phrase_filter
 from citeloom.streaming.citations import admit_cited_papers
 from citeloom.streaming.knowledge import convert_arriving_entities
@@ -131,6 +142,8 @@ JOBS = {
         author_identity_clusters,
         author_name_keys,
         name_pair_similarities,
+        name_metaphone_pairs,
+        name_rule_comparison,
         name_block_bands,
         approx_heavy_name_blocks,
         publisher_author_link,
@@ -143,10 +156,12 @@ JOBS = {
         works_library_overlap,
         signature_link_export,
         signature_coverage_gap,
+        signature_near_misses,
         abstract_text_rebuild,
         citation_rank,
         approx_citation_quantiles,
         load_catalog,
+        import_release,
         papers_by_type_year,
         references_by_doc_type,
         publisher_venue_counts,
@@ -158,6 +173,7 @@ JOBS = {
         topic_corpus_export,
         topic_corpus_metadata,
         topic_corpus_facets,
+        export_heading_facet,
         topic_citation_histogram,
         topic_corpus_closure,
         catalog_name_disambiguation,
@@ -169,6 +185,7 @@ JOBS = {
         score_pairs_with_model,
         eval_paper_match,
         eval_field_coverage,
+        eval_subject_counts,
         eval_citation_export,
         eval_embedding_export,
         triplet_paper_subset,
@@ -192,6 +209,7 @@ JOBS = {
         kb_id_pair_coverage,
         load_library,
         multi_id_records,
+        library_profile,
         affiliation_match_evaluation,
         affiliation_match_totals,
         org_ancestors,
@@ -212,6 +230,7 @@ JOBS = {
         shared_subject_pages,
         paper_subject_levels,
         zero_scores_by_level,
+        zero_score_papers,
         subject_hierarchy_rollup,
         document_topic_vectors,
         vector_model_comparison,
@@ -219,6 +238,7 @@ JOBS = {
         field_classifier,
         approx_similar_papers,
         abstract_topic_model,
+        import_feed_files,
         works_dump_load,
         review_phrase_filter,
         retractions_by_venue,

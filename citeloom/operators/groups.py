@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citeloom.operators.joins import balanced_join
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, materialize_measured
 
 Order = Sequence[Column | str]
 
@@ -42,6 +42,13 @@ def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def frequent_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
+    """The non-null keys that over ``more_than`` rows have, as a stored table; None if there are none."""
+    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).count()
+    frequent, found = materialize_measured(sizes.filter(F.col("count") > more_than).select(*keys), keys=F.count("*"))
+    return frequent if found["keys"] else None
+
+
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: Column | str, total: str) -> DataFrame:
     """Add the sum of ``value`` over the row's group; null is a key like any other.
 

@@ -24,8 +24,13 @@ def balanced_join(
         F.col(ours).eqNullSafe(F.col(other)) if nulls_match else F.col(ours) == F.col(other)
         for ours, other in zip(keys, theirs)
     ]
+    # Equal numbers hash alike only in the same type, and a union tells the type that both sides widen to.
+    widened = rows.select(*keys).union(lookup.select(*keys)).schema
+    our_hash, their_hash = (
+        F.hash(*(F.col(name).cast(key.dataType) for name, key in zip(names, widened))) for names in (keys, theirs)
+    )
     renamed = lookup.withColumnsRenamed(dict(zip(keys, theirs)))
-    return rows.join(renamed, [*equal, F.hash(*keys) == F.hash(*theirs)], how).drop(*theirs)
+    return rows.join(renamed, [*equal, our_hash == their_hash], how).drop(*theirs)
 
 
 def restrict(rows: DataFrame, members: DataFrame, *keys: str) -> DataFrame:

@@ -37,6 +37,5 @@ def b_cubed(rows: DataFrame, trials: Sequence[str], cluster: str, label: str) ->
     cells = with_group_total(cells, [*trials, label], "count", "with_label")
     agreeing = F.col("count").cast("double") * F.col("count")
     precision, recall = (F.sum(agreeing / F.col(whole)) / F.sum("count") for whole in ("in_cluster", "with_label"))
-    return cells.groupBy(*trials).agg(
-        precision.alias("precision"), recall.alias("recall"), (2 * precision * recall / (precision + recall)).alias("f1")
-    )
+    f1 = 2 * precision * recall / (precision + recall)
+    return cells.groupBy(*trials).agg(precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))

@@ -1,8 +1,9 @@
 """Fuzzy joins on personal names within a block, such as a paper id or a DOI.
 
-Every way in which two names can match is turned into a *probe*, a value that both names then share. The join
-is an equi-join on block and probe with the exact rule as its remaining condition, so a block with very many
-names is spread over the cluster and is never compared all against all.
+An ordinary block holds a handful of names, so the join is an equi-join on the block with the rule as its
+remaining condition. In a *crowded* block every way in which two names can match is turned into a *probe*, a value
+that both names then share. Joining on block and probe spreads such a block over the cluster, finds the same
+pairs, and never compares all against all.
 """
 
 from collections.abc import Sequence
@@ -12,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.names import NameColumns, comparable_jaro_winkler, same_sound
-from citeloom.operators.groups import Order, best_row
-from citeloom.sources.scratch import materialize_measured
+from citeloom.operators.groups import Order, best_row, frequent_keys
+from citeloom.operators.joins import balanced_join, union_all
 
 # Up to this many names in a block, comparing a name with each is cheaper than shuffling its probes.
-CROWDED_BLOCK = 500
+CROWDED_BLOCK = 1_000
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,13 @@ def closest_first() -> list[Column]:
 
 @dataclass(frozen=True)
 class NameJoin:
-    """An inner join of rows with an equal ``block`` value and matching names.
+    """A join of rows with an equal ``block`` value and matching names.
 
-    ``or_equal`` lists further (left, right) text columns whose equality is a match by itself.
+    The two sides share only the block column. ``or_equal`` lists further (left, right) text columns whose
+    equality is a match by itself.
+
+    A caller that goes on to keep only the best partner can pass its tie-break as ``namesake_order``. Of the
+    right rows that a crowded block holds under the very same name, only the one that would win is then paired.
     """
 
     block: str
@@ -74,27 +79,50 @@ class NameJoin:
     or_equal: Sequence[tuple[str, str]] = ()
     crowded_block: int = CROWDED_BLOCK
 
-    def pairs(self, left: DataFrame, right: DataFrame, namesake_order: Order | None = None) -> DataFrame:
-        """Each matching pair once. Both sides hold distinct rows and share only the block column.
+    def pairs(self, left: DataFrame, right: DataFrame, namesake_order: Order = ()) -> DataFrame:
+        """The inner join: each left row once with each of the distinct right rows that it matches."""
+        crowded = frequent_keys(right, [self.block], self.crowded_block)
+        return union_all(self._parts(left, right, "inner", crowded, namesake_order))
+
+    def attach(
+        self, left: DataFrame, right: DataFrame, namesake_order: Order = (), only: Sequence[str] = ()
+    ) -> DataFrame:
+        """The left outer join of distinct left rows.
 
-        A caller that goes on to keep only the best partner can pass its tie-break as ``namesake_order``. Of
-        right rows that a crowded block holds under the very same name, only the one that would win is paired.
+        With ``only``, just these right columns are attached, and matches that agree in them count once.
         """
-        if self.rule.needs_both:
-            return self._by_keys(left, right)
-        sizes = right.dropna(subset=self.block).groupBy(self.block).count()
-        crowded, found = materialize_measured(
-            sizes.filter(F.col("count") > self.crowded_block).select(self.block), blocks=F.count("*")
+        # Counting both sides leaves no hot key in the ordinary part, so its repeats can be dropped in place.
+        blocks = left.select(self.block).union(right.select(self.block))
+        crowded = frequent_keys(blocks, [self.block], self.crowded_block)
+        in_block = F.col(self.block).isNotNull()
+        parts = self._parts(left.filter(in_block), right, "left", crowded, namesake_order)
+        if only:
+            parts = [part.select(*left.columns, *only).distinct() for part in parts]
+        return union_all([*parts, left.filter(~in_block)])
+
+    def probed_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The inner join of distinct rows with every block taken as crowded, which spares measuring them."""
+        return self._by_keys(left, right) if self.rule.needs_both else self._by_segments(left, right)
+
+    def _parts(
+        self, left: DataFrame, right: DataFrame, how: str, crowded: DataFrame | None, namesake_order: Order
+    ) -> list[DataFrame]:
+        if crowded is None:
+            return [self._directly(left, right, how)]
+        ordinary = (side.join(crowded, self.block, "left_anti") for side in (left, right))
+        in_crowd = (side.join(crowded, self.block, "left_semi") for side in (left, right))
+        return [self._directly(*ordinary, how), self._name_by_name(*in_crowd, how, namesake_order)]
+
+    def _name_by_name(self, left: DataFrame, right: DataFrame, how: str, namesake_order: Order) -> DataFrame:
+        """Search once for each different left name of a block, however many rows carry it."""
+        ours, theirs = (
+            [self.block, name.full, *dict.fromkeys(columns)]
+            for name, columns in zip((self.left, self.right), zip(*self._equalities()))
         )
-        if not found["blocks"]:
-            return self._directly(left, right)
-        in_crowd = right.join(crowded, self.block, "left_semi")
         if namesake_order:
-            name = [self.right.full, *(theirs for _, theirs in self._equalities())]
-            in_crowd = best_row(in_crowd, [self.block, *name], namesake_order)
-        return self._directly(left, right.join(crowded, self.block, "left_anti")).unionByName(
-            self._by_segments(left.join(crowded, self.block, "left_semi"), in_crowd)
-        )
+            right = best_row(right, theirs, namesake_order)
+        found = self.probed_pairs(left.select(*ours).distinct(), right)
+        return balanced_join(left, found, ours, how, nulls_match=True)
 
     def _equalities(self) -> list[tuple[str, str]]:
         return [(self.left.short, self.right.short), *self.or_equal]
@@ -109,8 +137,9 @@ class NameJoin:
         """The values whose equality is a match, and the sound code last."""
         return F.array(*(pair[side] for pair in self._equalities()), F.soundex(name.full))
 
-    def _directly(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right, self.block).filter(self._matches())
+    def _directly(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        condition = (F.col(self.block) == F.col("_block")) & self._matches()
+        return left.join(right.withColumnRenamed(self.block, "_block"), condition, how).drop("_block")
 
     def _by_keys(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Every match shares a key. A pair counts under the first one it shares, so none comes twice."""

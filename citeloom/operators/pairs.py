@@ -1,4 +1,9 @@
-"""Pairs within blocks, for the jobs whose very result is the list of pairs."""
+"""Pairs of rows with an equal key, for the jobs whose very result is the list of pairs.
+
+The rows of a key are cut into stripes, and each pair of stripes, a *tile*, is a join key of its own, so the work
+of a frequent key is spread evenly. The number of tasks follows the number of pairs, which the size of the input
+does not tell.
+"""
 
 from collections.abc import Sequence
 
@@ -12,12 +17,14 @@ TILE_ROWS = 500
 PAIRS_PER_TASK = 2_000_000
 
 
+def _tasks_for(rows: DataFrame, n_pairs: float | None) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, int((n_pairs or 0) / PAIRS_PER_TASK))
+
+
 def pairs_within(rows: DataFrame, block: Sequence[str], key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each pair of rows in a block once, as structs ``a`` (the greater unique ``key``) and ``b``.
 
-    A block is cut into stripes of about ``tile_rows`` rows and each pair of stripes is a join key of its own,
-    so the work of a large block is spread evenly. The number of tasks follows the number of pairs, which the
-    size of the input does not tell. With no block columns the whole table is one block.
+    With no block columns the whole table is one block.
     """
     rows = rows.dropna(subset=[*block, key]).withColumn("_all", F.col(key).isNotNull())
     fields = [name for name in rows.columns if name not in (*block, "_all")]
@@ -25,8 +32,6 @@ def pairs_within(rows: DataFrame, block: Sequence[str], key: str, tile_rows: int
     sizes, total = materialize_measured(
         rows.groupBy(*block, "_all").count().filter(size > 1), pairs=F.sum(size.cast("double") * size / 2)
     )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, int((total["pairs"] or 0) / PAIRS_PER_TASK))
 
     stripes = F.ceil(size / tile_rows)
     own, other = F.col("_stripe"), F.col("_other")
@@ -36,9 +41,30 @@ def pairs_within(rows: DataFrame, block: Sequence[str], key: str, tile_rows: int
         .withColumn("_stripe", F.pmod(F.xxhash64(key), stripes))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), stripes - 1)))
         .withColumns({"_low": F.least(own, other), "_high": F.greatest(own, other)})
-        .repartition(tasks, *tile)
+        .repartition(_tasks_for(rows, total["pairs"]), *tile)
     )
     a, b = (tiled.select(*tile, own.alias(f"_stripe_{s}"), F.struct(*fields).alias(s)) for s in "ab")
     # A tile holds the rows of two stripes; each row meets those of the other one.
     a = a.withColumn("_stripe_b", F.col("_low") + F.col("_high") - F.col("_stripe_a"))
     return a.join(b, [*tile, "_stripe_b"]).filter(F.col("a")[key] > F.col("b")[key]).select(*block, "a", "b")
+
+
+def pairs_between(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The inner join on a key that may be frequent on both sides. Each side is read twice."""
+    n_left, n_right = (
+        rows.groupBy(key).agg(F.count("*").alias(side)) for rows, side in ((left, "_left"), (right, "_right"))
+    )
+    sizes, total = materialize_measured(
+        n_left.join(n_right, key), pairs=F.sum(F.col("_left").cast("double") * F.col("_right"))
+    )
+    tile = [key, "_left", "_right"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        stripes = {
+            own: F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col(own) / tile_rows)),
+            other: F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / tile_rows) - 1)),
+        }
+        tasks = _tasks_for(rows, total["pairs"])
+        return balanced_join(rows, sizes, [key]).withColumns(stripes).repartition(tasks, *tile)
+
+    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile).drop("_left", "_right")

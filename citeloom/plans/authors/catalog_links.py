@@ -4,11 +4,13 @@ The steps are stored stages. Jobs that are given the same ``out_dir`` share them
 with the first stage that is missing.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.names import NameColumns
-from citeloom.functions.values import or_zero
+from citeloom.functions.values import or_false, or_zero
 from citeloom.operators.components import components_by_tokens, with_cluster
 from citeloom.operators.joins import balanced_join, union_all
 from citeloom.operators.name_join import STRICT, NameJoin
@@ -37,25 +39,20 @@ def candidate_links(catalog: DataFrame, library: DataFrame) -> DataFrame:
         "library_author_id",
         *(F.col(name).alias(f"library_{name}") for name in ("doi", "name", "short_key", "full_key")),
     )
-    pairs = NameJoin("paper_id", STRICT, CATALOG_NAME, LIBRARY_NAME).pairs(catalog, library)
-    return catalog.join(pairs.select("author_id", *library.columns).distinct(), AUTHORSHIP, "left")
+    return NameJoin("paper_id", STRICT, CATALOG_NAME, LIBRARY_NAME).attach(catalog, library, only=library.columns[1:])
 
 
 def prune_links(links: DataFrame) -> DataFrame:
     """Where an authorship has several links, keep only those whose names are spelt the same."""
-    several = links.groupBy(*AUTHORSHIP).count().filter(F.col("count") > 1)
-    trusted = F.col("count").isNull() | (F.col(CATALOG_NAME.full) == F.col(LIBRARY_NAME.full))
-    return balanced_join(links, several, AUTHORSHIP, "left").filter(trusted).drop("count", LIBRARY_NAME.full)
+    several = links.dropna(subset="library_id").groupBy(*AUTHORSHIP).count().filter(F.col("count") > 1)
+    doubtful = or_false(F.col(CATALOG_NAME.full) != F.col(LIBRARY_NAME.full))
+    unrivalled = balanced_join(links.filter(doubtful), several, AUTHORSHIP, "left_anti")
+    return links.filter(~doubtful).unionByName(unrivalled).drop(LIBRARY_NAME.full)
 
 
 def with_person_ids(links: DataFrame, records: DataFrame, doi: str = "doi") -> DataFrame:
     """One row per link and person id registered for its name under the DOI in column ``doi``, or a null."""
-    asked = links.dropna(subset=doi).select(
-        *AUTHORSHIP, F.col(doi).alias("doi"), CATALOG_NAME.full, CATALOG_NAME.short, LIBRARY_NAME.short
-    )
-    question = [*AUTHORSHIP, doi, LIBRARY_NAME.short]
-    found = FITTING_RECORDS.pairs(asked, records).withColumnRenamed("doi", doi).select(*question, "person_id")
-    return balanced_join(links, found.distinct(), question, "left", nulls_match=True)
+    return replace(FITTING_RECORDS, block=doi).attach(links, records.withColumnRenamed("doi", doi), only=["person_id"])
 
 
 def with_conflicting_dois(links: DataFrame) -> DataFrame:
@@ -64,24 +61,22 @@ def with_conflicting_dois(links: DataFrame) -> DataFrame:
 
 def library_links_stage(work: Workspace) -> DataFrame:
     def candidates() -> DataFrame:
-        return candidate_links(catalog_stage(work), library_stage(work))
+        return candidate_links(*work.side_by_side(lambda: catalog_stage(work), lambda: library_stage(work)))
 
     return work.stage(
         "catalog_library_links", lambda: prune_links(work.stage("catalog_library_candidates", candidates))
     )
 
 
-def _register_stage(work: Workspace) -> DataFrame:
-    return work.stage(
-        "person_id_records",
-        lambda: person_id_records(work.table("author_records")).drop("record_id").distinct(),
-    )
+def _links_and_register(work: Workspace) -> list[DataFrame]:
+    def register() -> DataFrame:
+        return person_id_records(work.table("author_records")).drop("record_id").distinct()
+
+    return work.side_by_side(lambda: library_links_stage(work), lambda: work.stage("person_id_records", register))
 
 
 def person_links_stage(work: Workspace) -> DataFrame:
-    return work.stage(
-        "person_id_links", lambda: with_person_ids(library_links_stage(work), _register_stage(work))
-    )
+    return work.stage("person_id_links", lambda: with_person_ids(*_links_and_register(work)))
 
 
 def catalog_library_author_link(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,8 +92,8 @@ def person_id_link(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def person_id_link_other_doi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Look for further person ids under the library's DOI, where it differs from the catalog's."""
     work = Workspace(spark, data_dir, out_dir)
-    conflicting = with_conflicting_dois(library_links_stage(work))
-    found = with_person_ids(conflicting, _register_stage(work), doi="library_doi")
+    links, register = _links_and_register(work)
+    found = with_person_ids(with_conflicting_dois(links), register, doi="library_doi")
     return work.store("person_id_links_other_doi", found)
 
 

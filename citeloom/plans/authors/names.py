@@ -2,10 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.functions.names import character_jaccard, jaro_winkler, same_sound, with_name_keys
+from citeloom.functions.metaphone import double_metaphone
+from citeloom.functions.names import NameColumns, character_jaccard, jaro_winkler, same_sound, with_name_keys
+from citeloom.operators.name_join import LOOSE, LOOSE_FOR_OUTSIDE_FILES, STRICT
 from citeloom.operators.profiles import histogram
 from citeloom.plans.authors.rows import catalog_authorships
 from citeloom.sources.tables import read_table
@@ -49,6 +51,67 @@ def name_pair_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumns({name: measure("key_a", "key_b") for name, measure in measures.items()})
 
 
+def name_metaphone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare printed and registered names by their Double Metaphone codes, with Soundex beside them.
+
+    ``same_primary`` compares the primary codes and ``same_any`` all four. A code of fewer than two sounds, such as
+    the empty one of a name in another script, equals nothing.
+    """
+    table = Workspace(spark, data_dir).table
+    pairs = printed_and_registered_keys(table("paper_authors"), table("authors"))
+
+    def agree(*kinds: str) -> Column:
+        a, b = (F.array(*(f"{side}.{kind}" for kind in kinds)) for side in "ab")
+        return F.exists(F.array_intersect(a, b), lambda code: F.length(code) > 1)
+
+    return pairs.withColumns({side: double_metaphone(f"key_{side}") for side in "ab"}).select(
+        "key_a",
+        "key_b",
+        *(F.col(f"{side}.{kind}").alias(f"{kind}_{side}") for side in "ab" for kind in ("primary", "alternate")),
+        agree("primary").alias("same_primary"),
+        agree("primary", "alternate").alias("same_any"),
+        same_sound("key_a", "key_b").alias("same_sound"),
+    )
+
+
+def name_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the right and the wrong name pairs that each matching rule accepts, as a basis for choosing one.
+
+    A printed name makes a right pair with its author's registered name, and a wrong pair with that of the paper's
+    next author.
+    """
+    table = Workspace(spark, data_dir).table
+    printed, registered = NameColumns("printed_"), NameColumns("registered_")
+    places = table("paper_authors").dropna(subset=["author_seq", "original_author"]).groupBy("paper_id", "author_seq")
+    places = places.agg(F.min(F.struct("author_id", "original_author")).alias("row")).select("*", "row.*")
+    following = places.selectExpr("paper_id", "author_seq - 1L AS author_seq", "author_id AS next_id")
+    trials = (
+        places.join(following, ["paper_id", "author_seq"], "left")
+        .select("original_author", F.posexplode(F.array("author_id", F.nullif("next_id", "author_id"))))
+        .selectExpr("original_author", "pos = 0 AS is_right", "col AS author_id")
+        .distinct()
+    )
+    pairs = (
+        with_name_keys(trials, "original_author", printed)
+        .join(with_name_keys(table("authors"), "display_name", registered), "author_id")
+        .dropna(subset=[printed.full, registered.full])
+    )
+    rules = {
+        "short_key": F.col(printed.short) == F.col(registered.short),
+        "strict": STRICT.matches(printed, registered),
+        "loose_outside": LOOSE_FOR_OUTSIDE_FILES.matches(printed, registered),
+        "loose": LOOSE.matches(printed, registered),
+    }
+    right, accepted = F.col("is_right"), F.col("accepted")
+    verdicts = pairs.withColumns(rules).unpivot("is_right", list(rules), "rule", "accepted")
+    return verdicts.groupBy("rule").agg(
+        F.count_if(right).alias("n_right"),
+        F.count_if(right & accepted).alias("n_right_accepted"),
+        F.count_if(~right).alias("n_wrong"),
+        F.count_if(~right & accepted).alias("n_wrong_accepted"),
+    )
+
+
 def name_block_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the blocks of authorships with one short key by size band, to foresee disambiguation's cost.
 

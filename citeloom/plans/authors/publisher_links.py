@@ -35,11 +35,11 @@ def publisher_author_link(spark: SparkSession, data_dir: str, out_dir: str | Non
     work = Workspace(spark, data_dir, out_dir)
     records = work.table("author_records")
     links = work.store("publisher_links", account_links(account_records(records), works_links_stage(work)))
-    work.export("publisher_links.json", links, JSON_LINES)
     accounts = publisher_records(records).filter(is_present("account_id")).select("account_id").distinct()
     reach = with_membership(accounts, links, ["account_id"], "linked")
-    work.report(
-        "publisher_links", reach.agg(F.count("*").alias("n_accounts"), F.count_if("linked").alias("n_linked"))
+    figures = reach.agg(F.count("*").alias("n_accounts"), F.count_if("linked").alias("n_linked"))
+    work.side_by_side(
+        lambda: work.export("publisher_links.json", links, JSON_LINES), lambda: work.report("publisher_links", figures)
     )
     return links
 

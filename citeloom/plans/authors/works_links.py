@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from citeloom.functions.names import NameColumns, with_name_keys
 from citeloom.functions.values import doi_key, id_from_text
 from citeloom.operators.groups import best_row
-from citeloom.operators.joins import balanced_join, exclude, union_all, with_membership
+from citeloom.operators.joins import balanced_join, exclude, restrict, with_membership
 from citeloom.operators.name_join import (
     LOOSE,
     LOOSE_FOR_OUTSIDE_FILES,
     NameJoin,
+    NameRule,
     closest_first,
     with_closeness,
 )
 from citeloom.plans.authors.records import RECORD_NAME, record_name, signatures
 from citeloom.plans.authors.rows import library_stage, works_stage
 from citeloom.plans.works.feed import current_versions, read_works
+from citeloom.sources.scratch import materialize
 from citeloom.sources.workspace import Workspace
 
 WORKS_NAME = NameColumns()
@@ -26,28 +28,29 @@ LIBRARY_PLACE = ["library_id", "library_position"]
 
 
 def library_candidates(works: DataFrame, library: DataFrame, block: str, stage: int) -> DataFrame:
-    """Works authors with each loosely matching library author under the same ``block`` value."""
+    """Works authors with each loosely matching library author under the same ``block`` value, or nulls."""
     library = library.select(
         block,
         "library_id",
         "library_author_id",
         *(F.col(name).alias(f"library_{name}") for name in ("position", "name", "full_key", "short_key")),
     )
-    pairs = NameJoin(block, LOOSE, WORKS_NAME, LIBRARY_NAME).pairs(works, library, LIBRARY_PLACE)
-    return with_closeness(pairs, WORKS_NAME, LIBRARY_NAME).withColumn("stage", F.lit(stage))
+    pairs = NameJoin(block, LOOSE, WORKS_NAME, LIBRARY_NAME).attach(works, library, LIBRARY_PLACE)
+    found = F.col("library_id").isNotNull()
+    return with_closeness(pairs, WORKS_NAME, LIBRARY_NAME).withColumn("stage", F.when(found, stage))
 
 
 def works_links_stage(work: Workspace) -> DataFrame:
     """The best library author for each work and author id, with the name keys of both."""
 
     def best_links() -> DataFrame:
-        works, library = works_stage(work), library_stage(work)
+        works, library = work.side_by_side(lambda: works_stage(work), lambda: library_stage(work))
         by_id = work.stage("candidates_by_id", lambda: library_candidates(works, library, "catalog_id", 1))
-        unmatched = works.join(by_id, WORKS_PLACE, "left_anti")
+        unmatched = by_id.filter(F.col("stage").isNull()).select(*works.columns)
         by_doi = work.stage("candidates_by_doi", lambda: library_candidates(unmatched, library, "doi", 2))
         # A row without a partner has no distance, so it wins only where its author has no candidate at all.
         order = [*closest_first(), "position", *LIBRARY_PLACE]
-        return best_row(union_all([by_id, by_doi, unmatched]), ["work_id", "author_id"], order)
+        return best_row(by_id.dropna(subset="stage").unionByName(by_doi), ["work_id", "author_id"], order)
 
     return work.stage("works_library_links", best_links)
 
@@ -86,7 +89,7 @@ def works_library_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def signature_candidates(labelled: DataFrame, links: DataFrame) -> DataFrame:
+def signature_candidates(labelled: DataFrame, links: DataFrame, rule: NameRule = LOOSE_FOR_OUTSIDE_FILES) -> DataFrame:
     """Signatures with each linked author of their library paper whose library name matches theirs."""
     keyed = with_name_keys(labelled, record_name(), RECORD_NAME).select(
         "record_id", "source", "library_id", RECORD_NAME.full, RECORD_NAME.short
@@ -94,7 +97,7 @@ def signature_candidates(labelled: DataFrame, links: DataFrame) -> DataFrame:
     authors = links.select(
         "library_id", *WORKS_PLACE, "author_id", "library_author_id", LIBRARY_NAME.full, LIBRARY_NAME.short
     )
-    join = NameJoin("library_id", LOOSE_FOR_OUTSIDE_FILES, RECORD_NAME, LIBRARY_NAME)
+    join = NameJoin("library_id", rule, RECORD_NAME, LIBRARY_NAME)
     return with_closeness(join.pairs(keyed, authors, WORKS_PLACE), RECORD_NAME, LIBRARY_NAME)
 
 
@@ -117,9 +120,11 @@ def signature_link_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     ids = ("record_id", "source", "library_id", *WORKS_PLACE, "author_id", "library_author_id")
     linked = work.store("linked_signatures", enriched.select(*ids, "title", "abstract", "vector"))
 
-    work.export_partitioned("linked_signatures.json", linked, "source")
     figures = F.count("*").alias("n_candidates"), F.count_distinct("record_id").alias("n_linked")
-    work.report("linked_signatures", candidates.groupBy("source").agg(*figures))
+    work.side_by_side(
+        lambda: work.export_partitioned("linked_signatures.json", linked, "source"),
+        lambda: work.report("linked_signatures", candidates.groupBy("source").agg(*figures)),
+    )
     return linked
 
 
@@ -130,3 +135,21 @@ def signature_coverage_gap(spark: SparkSession, data_dir: str, out_dir: str | No
     missed = exclude(labelled, _signature_candidates_stage(work), "library_id")
     flagged = with_membership(missed, work.table("library_papers"), ["library_id"], "in_library")
     return flagged.select("record_id", "source", "library_id", "in_library")
+
+
+def signature_near_misses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_similarity: float = 0.5, max_edits: int = 5
+) -> DataFrame:
+    """Retry the unlinked signatures under a laxer rule, to show what the usual thresholds cost.
+
+    Each comes once, with the closest linked author that the laxer rule accepts, or with nulls.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    unlinked = exclude(signatures(work.table("author_records")), _signature_candidates_stage(work), "record_id")
+    unlinked = materialize(unlinked.select("record_id", "source", "library_id", "first_name", "last_name"))
+    lax = NameRule(min_similarity, max_edits, needs_both=False)
+    candidates = signature_candidates(unlinked, restrict(works_links_stage(work), unlinked, "library_id"), lax)
+    closest = best_row(candidates, ["record_id"], [*closest_first(), *WORKS_PLACE]).select(
+        "record_id", *WORKS_PLACE, RECORD_NAME.full, LIBRARY_NAME.full, "distance", "similarity"
+    )
+    return unlinked.select("record_id", "source", "library_id").join(closest, "record_id", "left")

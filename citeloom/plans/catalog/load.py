@@ -1,6 +1,7 @@
 """Loading the catalog from headerless tab-separated files."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,5 +52,6 @@ def load_catalog(
     }
     if out_dir:
         work = Workspace(spark, None, out_dir)
-        tables = {name: work.store(f"{name}.parquet", rows) for name, rows in tables.items()}
+        stored = work.side_by_side(*(partial(work.store, f"{name}.parquet", rows) for name, rows in tables.items()))
+        tables = dict(zip(tables, stored))
     return profile_tables(tables)

@@ -1,6 +1,6 @@
 """Counts that describe and validate a catalog release."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.values import id_from_text, number_or_null, or_zero, text_or_null
@@ -29,8 +29,10 @@ def papers_by_type_year(
     counts = recent.groupBy("pub_year", "doc_type").agg(F.count("*").alias("n_papers"))
     counts = work.store("papers_by_type_year", with_group_total(counts, ["pub_year"], "n_papers", "year_total"))
     per_year = counts.select("pub_year", F.col("year_total").alias("n_papers")).distinct()
-    work.export("papers_per_year.csv", per_year, CSV, order=["pub_year"])
-    work.export("papers_per_type_year.csv", counts.drop("year_total"), CSV, order=["pub_year", "doc_type"])
+    work.side_by_side(
+        lambda: work.export("papers_per_year.csv", per_year, CSV, order=["pub_year"]),
+        lambda: work.export("papers_per_type_year.csv", counts.drop("year_total"), CSV, order=["pub_year", "doc_type"]),
+    )
     return counts
 
 
@@ -66,7 +68,7 @@ def _link_values(table: str, rows: DataFrame) -> DataFrame:
     """How often each value occurs in the referring columns of a table, from one pass over it."""
     types = dict(rows.dtypes)
 
-    def cell(name: str, kind: str):
+    def cell(name: str, kind: str) -> Column:
         as_text = types[name] == "string"
         return F.struct(
             F.lit(f"{table}.{name}").alias("link"),

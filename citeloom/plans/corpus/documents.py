@@ -37,12 +37,16 @@ def build_documents(work: Workspace, name: str, choose_papers: Callable[[], Data
         links = work.table(link_table).join(chosen, "paper_id", "left_semi")
         return work.stage(f"{name}_{part}", lambda: nest(links.join(members, fields[0]), "paper_id", fields, part))
 
+    author_lists, subject_lists = work.side_by_side(
+        lambda: nested("authors", "paper_authors", work.table("authors"), AUTHOR_FIELDS),
+        lambda: nested("subjects", "paper_subjects", subjects(terms), SUBJECT_FIELDS),
+    )
     papers = with_abstract(spread(work.table("papers")).join(chosen, "paper_id", "left_semi"))
     documents = (
         with_venues(papers, terms, {"journal_name": "display_name"}, {"conference_name": "display_name"})
         .dropna(subset="abstract")
-        .join(nested("authors", "paper_authors", work.table("authors"), AUTHOR_FIELDS), "paper_id")
-        .join(nested("subjects", "paper_subjects", subjects(terms), SUBJECT_FIELDS), "paper_id")
+        .join(author_lists, "paper_id")
+        .join(subject_lists, "paper_id")
         .select(*PAPER_FIELDS, "journal_name", "conference_name", "authors", "subjects", "abstract")
     )
     documents = work.store(name, documents)

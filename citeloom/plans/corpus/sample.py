@@ -1,6 +1,7 @@
 """A small catalog with the papers of chosen venues and everything that belongs to them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,19 +60,21 @@ def venue_sample_export(
     work = Workspace(spark, data_dir, out_dir)
     if not journal_ids and not conference_ids:
         journal_ids, conference_ids = leading_venues(work.table("catalog_terms"))
-    in_venue = id_from_text("journal_id").isin(list(journal_ids)) | F.col("conference_id").isin(
-        list(conference_ids)
-    )
+    in_venue = id_from_text("journal_id").isin(list(journal_ids)) | F.col("conference_id").isin(list(conference_ids))
     sample = {}
 
     def keep(table: str, rows: DataFrame) -> None:
         sample[table] = work.store(f"sample/{table}.parquet", rows)
-        work.export(f"sample/{table}.tsv", sample[table].select(*flat_schema(table).names), HEADERLESS_TSV)
 
     keep("papers", work.table("papers").filter(in_venue & (F.col("pub_year") > after_year)))
-    for table in DEPENDENT_TABLES:
-        keep(table, work.table(table).join(sample["papers"], "paper_id", "left_semi"))
+    belonging = {name: work.table(name).join(sample["papers"], "paper_id", "left_semi") for name in DEPENDENT_TABLES}
+    work.side_by_side(*(partial(keep, name, rows) for name, rows in belonging.items()))
     keep("authors", restrict(work.table("authors"), sample["paper_authors"], "author_id"))
-    indexes = sample["papers"].filter(is_present("abstract_index")).select("paper_id", "abstract_index")
-    work.export("sample/abstract_indexes.tsv", indexes, HEADERLESS_TSV)
+
+    files = {table: rows.select(*flat_schema(table).names) for table, rows in sample.items()}
+    with_index = sample["papers"].filter(is_present("abstract_index"))
+    files["abstract_indexes"] = with_index.select("paper_id", "abstract_index")
+    work.side_by_side(
+        *(partial(work.export, f"sample/{name}.tsv", rows, HEADERLESS_TSV) for name, rows in files.items())
+    )
     return _contents(sample)

@@ -12,8 +12,9 @@ from citeloom.operators.graph import grow_by_threshold
 from citeloom.operators.joins import exclude, restrict, union_all
 from citeloom.operators.profiles import histogram
 from citeloom.plans.catalog.abstracts import with_abstract
+from citeloom.plans.catalog.release import RELEASE_LAYOUTS
 from citeloom.plans.catalog.terms import subjects, with_venues
-from citeloom.sources.formats import CSV, SEMICOLON_CSV
+from citeloom.sources.formats import CSV, RAW_TSV, SEMICOLON_CSV
 from citeloom.sources.workspace import Workspace
 
 # An outside paper joins the corpus once more than this many of its members cite it.
@@ -93,8 +94,10 @@ def topic_corpus_expand(
     corpus = TopicCorpus(spark, data_dir, out_dir, threshold, collection_file)
     citations = corpus.work.stage("topic_citations", corpus.citations)
     ids = corpus.work.stage("topic_corpus_ids", lambda: corpus.expand(citations))
-    corpus.work.export("topic_citations.csv", citations, CSV)
-    corpus.work.export("topic_corpus_ids.csv", ids, CSV)
+    corpus.work.side_by_side(
+        lambda: corpus.work.export("topic_citations.csv", citations, CSV),
+        lambda: corpus.work.export("topic_corpus_ids.csv", ids, CSV),
+    )
     return ids
 
 
@@ -109,11 +112,10 @@ def topic_corpus_export(
     corpus = TopicCorpus(spark, data_dir, out_dir, threshold, collection_file)
     work = corpus.work
     kept = ("paper_id", "paper_rank", "doi", "doc_type", "normalized_title", "pub_year", "publisher")
-    papers = work.stage(
-        "topic_papers", lambda: corpus.rows_of("papers").select(*kept, "journal_id", "conference_id")
-    )
-    abstracts = work.stage(
-        "topic_abstracts", lambda: with_abstract(corpus.rows_of("papers").select("paper_id", "abstract_index"))
+    members = corpus.rows_of("papers")
+    papers, abstracts = work.side_by_side(
+        lambda: work.stage("topic_papers", lambda: members.select(*kept, "journal_id", "conference_id")),
+        lambda: work.stage("topic_abstracts", lambda: with_abstract(members.select("paper_id", "abstract_index"))),
     )
     journal = {"journal_name": "normalized_name", "issn": "issn", "journal_rank": "term_rank"}
     conference = {"conference_name": "normalized_name", "conference_rank": "term_rank"}
@@ -172,6 +174,22 @@ def topic_corpus_facets(
     return union_all([subject_facet, author_facet])
 
 
+def export_heading_facet(
+    spark: SparkSession,
+    data_dir: str,
+    headings_file: str,
+    out_dir: str | None = None,
+    threshold: int = CITATION_THRESHOLD,
+    collection_file: str | None = None,
+) -> DataFrame:
+    """Export the medical subject headings of the corpus papers, from a release's ``paper_headings`` file."""
+    corpus = TopicCorpus(spark, data_dir, out_dir, threshold, collection_file)
+    headings = RAW_TSV.read(spark, headings_file, RELEASE_LAYOUTS["paper_headings"])
+    facet = corpus.work.store("topic_heading_facet", headings.join(corpus.ids, "paper_id", "left_semi"))
+    corpus.work.export("topic_heading_facet.csv", facet, CSV)
+    return facet
+
+
 def topic_citation_histogram(
     spark: SparkSession, data_dir: str, bounds: Sequence[int] = HISTOGRAM_BOUNDS
 ) -> DataFrame:

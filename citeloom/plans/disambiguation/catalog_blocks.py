@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators.components import components_by_tokens, with_cluster
-from citeloom.operators.groups import best_row, top_rows
+from citeloom.operators.groups import best_row, frequent_keys, top_rows
 from citeloom.operators.joins import balanced_join, union_all
 from citeloom.plans.authors.rows import catalog_authorships
 from citeloom.sources.scratch import materialize, materialize_measured
@@ -55,13 +55,11 @@ def cluster_authorships(authorships: DataFrame, large_team: int | None = None) -
     nodes, counted = materialize_measured(numbered, rows=F.count("*"))
     named = nodes.dropna(subset="short_key")
     limit = large_team or max(LARGE_TEAM, math.isqrt(counted["rows"]))
-    large, found = materialize_measured(
-        named.groupBy("paper_id").count().filter(F.col("count") > limit), teams=F.count("*")
-    )
+    large = frequent_keys(named, ["paper_id"], limit)
 
-    in_small = named.join(large, "paper_id", "left_anti")
+    in_small = named if large is None else named.join(large, "paper_id", "left_anti")
     colleagues = _with_colleagues(in_small, in_small.selectExpr("paper_id", "full_key AS colleague"))
-    if found["teams"]:
+    if large is not None:
         in_large = named.join(large, "paper_id", "left_semi")
         colleagues = colleagues.union(materialize(_large_team_colleagues(in_large, colleagues)))
 

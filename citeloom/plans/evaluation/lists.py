@@ -1,5 +1,8 @@
 """The evaluation lists, whose entries are library ids that have often gone out of date."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,22 +73,23 @@ def enriched_entries(work: Workspace) -> DataFrame:
     )
 
 
-def _export_per_list(work: Workspace, name: str, stored: DataFrame) -> None:
-    for list_name in EVALUATION_LISTS:
-        work.export(f"{name}_{list_name}.json", stored.filter(F.col("list_name") == list_name), JSON_LINES)
+def _exports_per_list(work: Workspace, name: str, stored: DataFrame) -> list[Callable[[], None]]:
+    return [
+        partial(work.export, f"{name}_{list_name}.json", stored.filter(F.col("list_name") == list_name), JSON_LINES)
+        for list_name in EVALUATION_LISTS
+    ]
 
 
 def eval_paper_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match the evaluation papers to the library, add the catalog's subjects, and export each list."""
     work = Workspace(spark, data_dir, out_dir)
     matched = work.store("matched", enriched_entries(work))
-    _export_per_list(work, "matched", matched)
     figures = matched.groupBy("list_name").agg(
         F.count("*").alias("n_entries"),
         F.count_if("by_id").alias("n_by_id"),
         (F.count("library_id") - F.count_if("by_id")).alias("n_by_title"),
     )
-    work.report("matched", figures)
+    work.side_by_side(*_exports_per_list(work, "matched", matched), lambda: work.report("matched", figures))
     return matched.drop(*OWN_FIELDS)
 
 
@@ -109,6 +113,17 @@ def eval_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_all_rows(scopes, counts, ["list_name"])
 
 
+def eval_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per list, the entries under each subject name that more than one of them has."""
+    return (
+        enriched_entries(Workspace(spark, data_dir))
+        .select("list_name", F.explode("subject_names").alias("subject_name"))
+        .groupBy("list_name", "subject_name")
+        .agg(F.count("*").alias("n_entries"))
+        .filter(F.col("n_entries") > 1)
+    )
+
+
 def eval_citation_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, id_file: str | None = None
 ) -> DataFrame:
@@ -136,5 +151,5 @@ def eval_embedding_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     tags = topic_tags(restrict(work.table("paper_subjects"), rows, "paper_id"), topics)
     embedded = balanced_join(rows, topic_distributions(tags), ["paper_id"])
     embeddings = work.store("embeddings", embedded.select("row_no", *ENTRY, "embedding"))
-    _export_per_list(work, "embeddings", embeddings)
+    work.side_by_side(*_exports_per_list(work, "embeddings", embeddings))
     return embeddings

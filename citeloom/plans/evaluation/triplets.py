@@ -49,7 +49,6 @@ def triplet_paper_subset(
     work = Workspace(spark, data_dir, out_dir)
     lines = triplet_lines(work, train_file, val_file)
     papers = work.store("triplet_papers", mentioned_papers(lines, work.table("library_papers")))
-    work.store("triplet_source_papers", papers.filter("is_source"))
     catalogued = is_present("catalog_id")
     figures = papers.agg(
         F.count("*").alias("n_papers"),
@@ -57,7 +56,10 @@ def triplet_paper_subset(
         F.count_if("is_source").alias("n_sources"),
         F.count_if(F.col("is_source") & catalogued).alias("n_sources_with_catalog_id"),
     )
-    work.report("triplet_papers", figures)
+    work.side_by_side(
+        lambda: work.store("triplet_source_papers", papers.filter("is_source")),
+        lambda: work.report("triplet_papers", figures),
+    )
     return papers.select("library_id", "is_source", "in_train", "in_val", "title", "catalog_id", "pub_year")
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from citeloom.functions.claims import all_values, facts
 from citeloom.functions.text import clean_label, json_object
 from citeloom.functions.values import concat_all, length_or_zero, or_empty
-from citeloom.operators.groups import with_row_ids
 from citeloom.operators.joins import with_computed
 from citeloom.sources.formats import JSON_LINES, read_lines
 from citeloom.sources.scratch import materialize
@@ -177,9 +176,13 @@ def kb_dump_convert(
 def convert_dump_file(
     spark: SparkSession, dump_file: str, out_dir: str | None = None, files: int | None = None
 ) -> DataFrame:
-    """Convert a dump that comes as a plain or compressed text file; ``line_no`` rises with gaps."""
-    lines = with_row_ids(read_lines(spark, dump_file), "line_no")
-    return _convert(Workspace(spark, None, out_dir), lines, files)
+    """Convert a dump that comes as a plain or compressed text file; ``line_no`` rises with gaps.
+
+    The lines are also stored as the table ``entity_dump``, so ``out_dir`` can be the input of the other jobs.
+    """
+    work = Workspace(spark, None, out_dir)
+    lines = read_lines(spark, dump_file).select(F.monotonically_increasing_id().alias("line_no"), "line")
+    return _convert(work, work.store("entity_dump.parquet", lines), files)
 
 
 def kb_claim_values(spark: SparkSession, data_dir: str) -> DataFrame:

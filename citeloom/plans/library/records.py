@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citeloom.functions.values import sorted_set
+from citeloom.functions.values import concat_all, doi_key, id_from_text, sorted_set, text_or_null
 from citeloom.operators.groups import one_per_key
+from citeloom.operators.profiles import profile_columns
 from citeloom.sources.formats import JSON_LINES, schema_from_json, schema_from_sample
+from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import SCHEMAS, read_table
 from citeloom.sources.workspace import Workspace
 
@@ -63,3 +65,19 @@ def multi_id_records(spark: SparkSession, data_dir: str) -> DataFrame:
         sorted_set("pids.scheme").alias("schemes"),
         sorted_set(F.filter("pids", lambda pid: pid["scheme"] == "doi")["value"]).alias("dois"),
     )
+
+
+def library_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the filled, distinct and repeated values of the ids by which the library is linked.
+
+    The figures for ``author_id`` are over all author ids that the papers list; the others are over the papers.
+    """
+    ids = read_table(spark, data_dir, "library_papers").select(
+        "library_id",
+        doi_key("doi").alias("doi"),
+        id_from_text("catalog_id").alias("catalog_id"),
+        concat_all(F.col("authors.ids")).alias("author_ids"),
+    )
+    papers = materialize(distinct_papers(ids))
+    authors = papers.select(F.explode(F.transform("author_ids", text_or_null)).alias("author_id"))
+    return profile_columns(papers.drop("author_ids")).union(profile_columns(authors)).drop("n_chars")

@@ -1,6 +1,6 @@
 """The organisation list as typed rows, and the gaps in its ids."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import bare_url, split_set
@@ -22,7 +22,7 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     types = dict(raw.dtypes)
     lists = ("normalized_names", bare_url("urls"), "page_urls", "acronyms", "kb_ids")
 
-    def present(name: str):
+    def present(name: str) -> Column:
         return (text_or_null(name) if types[name] == "string" else number_or_null(name)).alias(name)
 
     return raw.select(

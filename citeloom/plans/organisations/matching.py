@@ -1,8 +1,10 @@
 """Finding the rows of the organisation list that describe the same institution.
 
-Two rows match if they have the same country and share a name and an address. Each row therefore offers its
-combinations of the three, and matching is an equi-join on them: a stock name or a portal address that
-thousands of rows share brings no pairs together by itself.
+Two rows match if they have the same country and share a name and an address. Most names and addresses belong
+to a few rows, which are paired directly. *Stock* elements, such as "central laboratory" or a portal's address,
+belong to so many that pairing them all would be quadratic. But two rows that share nothing else match and score
+just as their *outlines* do, which are their stock elements and the lengths of their lists. So outlines are
+compared in their place, and nothing is missed.
 """
 
 from dataclasses import dataclass
@@ -10,13 +12,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.functions.values import jaccard, or_zero
+from citeloom.functions.values import or_false, or_zero, sorted_set_agg
 from citeloom.operators.components import cluster_by_tokens
-from citeloom.operators.joins import balanced_join
+from citeloom.operators.groups import best_row, frequent_keys
+from citeloom.operators.joins import balanced_join, union_all
+from citeloom.operators.pairs import pairs_between
 from citeloom.plans.organisations.listing import SOURCE_IDS, org_list_load
 from citeloom.sources.scratch import materialize
 
 SCORED_LISTS = ("names", "urls", "pages")
+SCORE_DECIMALS = 9
+ROLES = ("target", "partner")
+
+# A name or an address is stock if more rows of one country have it than this.
+STOCK_ROWS = 200
+
+_ELEMENT = ["country_code", "kind", "element"]
 
 
 @dataclass(frozen=True)
@@ -27,20 +38,34 @@ class MatchPass:
     lacking: tuple[str, ...]
     addresses: tuple[str, ...]
 
-    def with_roles(self, rows: DataFrame) -> DataFrame:
-        """Add the row's ``role``, if any, and its ``profile``, a digest of all that matching looks at."""
-        lacks_all = F.coalesce(*self.lacking).isNull()
-        role = F.when(F.col(self.lead).isNull(), "partner").when(lacks_all, "target")
-        profile = F.unhex(F.sha2(F.to_json(F.struct("country_code", *SCORED_LISTS)), 256))
-        return rows.withColumns({"role": role, "profile": profile})
+    def role(self) -> Column:
+        return F.when(F.col(self.lead).isNull(), "partner").when(F.coalesce(*self.lacking).isNull(), "target")
+
+    def accepts(self, view: str) -> Column:
+        """Whether the structs ``target_<view>`` and ``partner_<view>`` share a name and an address."""
+        return (_n_shared(view, "names") > 0) & (sum(_n_shared(view, kind) for kind in self.addresses) > 0)
 
 
 DIRECTORY_PASS = MatchPass("directory_id", lacking=("registry_id",), addresses=("urls",))
 CATALOG_PASS = MatchPass("catalog_id", lacking=("directory_id", "registry_id"), addresses=("urls", "pages"))
 
 
+def _n_shared(view: str, kind: str) -> Column:
+    return F.size(F.array_intersect(f"target_{view}.{kind}", f"partner_{view}.{kind}"))
+
+
+def _score(view: str) -> Column:
+    """The sum of the Jaccard similarities of the `SCORED_LISTS`."""
+
+    def jaccard(kind: str) -> Column:
+        shared = _n_shared(view, kind)
+        return or_zero(F.try_divide(shared, sum(F.col(f"{role}_{view}.sizes.{kind}") for role in ROLES) - shared))
+
+    return sum(map(jaccard, SCORED_LISTS)).alias("score")
+
+
 def _match_tokens(addresses: tuple[str, ...]) -> Column:
-    """Each combination of kind of address, country, name and address; none without a country."""
+    """Each combination of kind of address, country, name and address. Rows match if they share one."""
     country = F.col("country_code")
 
     def combinations(kind: str) -> Column:
@@ -51,47 +76,134 @@ def _match_tokens(addresses: tuple[str, ...]) -> Column:
     return F.when(country.isNotNull(), F.concat(*map(combinations, addresses))).otherwise(F.array())
 
 
-def in_role(rows: DataFrame, role: str, **columns: Column | str) -> DataFrame:
-    """The rows in one role, as their ``<role>_profile`` and the named columns."""
-    renamed = {f"{role}_profile": "profile", **columns}
-    return rows.filter(F.col("role") == role).select(*renamed.values()).toDF(*renamed)
-
+def _sides(rows: DataFrame, *shared: str) -> list[DataFrame]:
+    """The targets and the partners, with the role put before the name of each column that is not ``shared``."""
+    own = [name for name in rows.columns if name not in ("role", *shared)]
+    return [
+        rows.filter(F.col("role") == role).selectExpr(*shared, *(f"{name} AS {role}_{name}" for name in own))
+        for role in ROLES
+    ]
+
+
+class Matches:
+    """The matching pairs of a target and a partner among rows with a unique ``lead_id``."""
+
+    def __init__(self, rows: DataFrame, match_pass: MatchPass, stock_rows: int = STOCK_ROWS):
+        self.rows = materialize(rows)
+        self._pass = match_pass
+        sizes = F.struct(*(F.size(kind).alias(kind) for kind in SCORED_LISTS)).alias("sizes")
+        contenders = self.rows.dropna(subset="country_code").select(
+            match_pass.role().alias("role"),
+            F.col("lead_id").alias("id"),
+            "directory_id",
+            "catalog_id",
+            F.struct("country_code", *SCORED_LISTS, sizes).alias("lists"),
+        )
+        contenders = contenders.dropna(subset="role")
+        elements = (
+            contenders.select("role", "id", "lists.*")
+            .unpivot(["role", "id", "country_code", "sizes"], list(SCORED_LISTS), "kind", "element")
+            .withColumn("element", F.explode("element"))
+        )
+        stock = frequent_keys(elements, _ELEMENT, stock_rows)
+        self._outline_pairs = None
+        if stock is not None:
+            outlines = self._outlines(elements.join(stock, _ELEMENT, "left_semi"))
+            contenders = materialize(contenders.join(outlines, "id", "left"))
+            elements = elements.join(stock, _ELEMENT, "left_anti")
+            self._outline_pairs = materialize(self._pair_outlines(contenders))
+        self._targets, self._partners = _sides(contenders)
+        self._direct_pairs = self._pair_directly(elements)
+
+    @staticmethod
+    def _outlines(stock_elements: DataFrame) -> DataFrame:
+        lists = (sorted_set_agg(F.when(F.col("kind") == kind, F.col("element"))).alias(kind) for kind in SCORED_LISTS)
+        per_row = stock_elements.groupBy("id", "country_code", "sizes").agg(*lists)
+        return per_row.select("id", F.struct("country_code", *SCORED_LISTS, "sizes").alias("outline"))
+
+    def _pair_outlines(self, contenders: DataFrame) -> DataFrame:
+        outlines = (
+            contenders.dropna(subset="outline")
+            .groupBy("role", "outline")
+            .agg(
+                F.min("id").alias("first"),
+                F.count("*").alias("rows"),
+                F.count_if(F.col("catalog_id").isNull()).alias("uncatalogued"),
+            )
+        )
+        token = F.explode(_match_tokens(self._pass.addresses)).alias("token")
+        targets, partners = _sides(outlines.select("*", "outline.*").select(*outlines.columns, token), "token")
+        return targets.join(partners, "token").drop("token").distinct()
+
+    def _pair_directly(self, elements: DataFrame) -> DataFrame:
+        targets, partners = _sides(elements.drop("sizes"), *_ELEMENT)
+        met = targets.join(partners, _ELEMENT).select("target_id", "partner_id").distinct()
+        described = met.join(self._targets, "target_id").join(self._partners, "partner_id")
+        return described.filter(self._pass.accepts("lists"))
+
+    def _beyond_outlines(self) -> DataFrame:
+        """The direct pairs that no pair of outlines stands for."""
+        if self._outline_pairs is None:
+            return self._direct_pairs
+        return self._direct_pairs.filter(~or_false(self._pass.accepts("outline")))
+
+    def best_pairs(self) -> DataFrame:
+        """For each leading id the ``target_id`` and ``partner_id`` with the highest score; ties go to the lowest."""
+        by_score = F.round("score", SCORE_DECIMALS).desc()
+        lead = f"target_{self._pass.lead}"
+        offers = self._direct_pairs.select(lead, "target_id", "partner_id", _score("lists"))
+        if self._outline_pairs is not None:
+            # A pair that scores higher than its outlines shares more than stock, and is a direct pair as well.
+            scored = self._outline_pairs.select(
+                "target_outline", F.col("partner_first").alias("partner_id"), _score("outline")
+            )
+            best = best_row(scored, ["target_outline"], [by_score, "partner_id"])
+            offers = offers.union(balanced_join(self._targets, best, ["target_outline"]).select(*offers.columns))
+        return best_row(offers, [lead], [by_score, "target_id", "partner_id"]).select("target_id", "partner_id")
+
+    def all_pairs(self) -> DataFrame:
+        """Every pair with the target's ``directory_id`` and its ``score``."""
+        pairs = [self._beyond_outlines()]
+        if self._outline_pairs is not None:
+            links = self._outline_pairs.select("target_outline", "partner_outline")
+            linked = balanced_join(self._targets, links, ["target_outline"])
+            pairs.append(pairs_between(linked, self._partners, "partner_outline"))
+        directory_id = F.col("target_directory_id").alias("directory_id")
+        return union_all(pairs).select("target_id", "partner_id", directory_id, _score("lists"))
+
+    def pairs_per_id(self) -> DataFrame:
+        """For each directory id and catalog id, the number of pairs that would give it to their merged row."""
+        given = [
+            self._beyond_outlines().select(
+                "target_directory_id", F.coalesce("target_catalog_id", "partner_catalog_id"), F.lit(1)
+            )
+        ]
+        if self._outline_pairs is not None:
+            per_target = self._outline_pairs.groupBy("target_outline").agg(F.sum("partner_rows").alias("n"))
+            targets = balanced_join(self._targets, per_target, ["target_outline"])
+            given.append(targets.select("target_directory_id", "target_catalog_id", "n"))
+            # A partner's catalog id reaches the merged row only where the target has none.
+            per_partner = self._outline_pairs.groupBy("partner_outline").agg(F.sum("target_uncatalogued").alias("n"))
+            partners = balanced_join(self._partners, per_partner, ["partner_outline"])
+            given.append(partners.select(F.lit(None), "partner_catalog_id", "n"))
+        return (
+            union_all(part.toDF("directory_id", "catalog_id", "n_pairs") for part in given)
+            .withColumn("catalog_id", F.col("catalog_id").cast("string"))
+            .unpivot("n_pairs", ["directory_id", "catalog_id"], "column_name", "value")
+            .dropna(subset="value")
+            .groupBy("column_name", "value")
+            .agg(F.sum("n_pairs").alias("n_pairs"))
+        )
 
-def profile_pairs(rows: DataFrame, addresses: tuple[str, ...]) -> DataFrame:
-    """The matching pairs of a ``target_profile`` and a ``partner_profile``, with their ``score``.
 
-    Rows with the same profile match and score alike, so however many they are, they are compared once. The
-    structs ``target`` and ``partner`` tell how many rows each profile has, and the lowest ``lead_id`` of them.
-    """
-    profiles = materialize(
-        rows.dropna(subset=["role", "country_code"])
-        .groupBy("role", "profile", "country_code", *SCORED_LISTS)
-        .agg(
-            F.min("lead_id").alias("lead_id"),
-            F.count("*").alias("n_rows"),
-            F.count("catalog_id").alias("n_catalogued"),
-        )
-    )
-    tokens = profiles.select("role", "profile", F.explode(_match_tokens(addresses)).alias("token"))
-    met = in_role(tokens, "target", token="token").join(in_role(tokens, "partner", token="token"), "token")
-    pairs = met.drop("token").distinct()
-    summary = F.struct("lead_id", "n_rows", "n_catalogued")
-    for role in ("target", "partner"):
-        details = in_role(profiles, role, **{role: summary, f"{role}_lists": F.struct(*SCORED_LISTS)})
-        pairs = pairs.join(details, f"{role}_profile")
-    score = sum(or_zero(jaccard(f"target_lists.{name}", f"partner_lists.{name}")) for name in SCORED_LISTS)
-    return pairs.select("target_profile", "partner_profile", "target", "partner", score.alias("score"))
+def directory_matches(listed: DataFrame, stock_rows: int = STOCK_ROWS) -> Matches:
+    """The matches of the first pass, among typed rows that have not been merged yet."""
+    return Matches(listed.withColumns({"lead_id": F.col("aff_id"), "n_sources": F.lit(1)}), DIRECTORY_PASS, stock_rows)
 
 
 def org_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each directory row that lacks a registry id with every matching row from another source."""
-    rows = DIRECTORY_PASS.with_roles(org_list_load(spark, data_dir).withColumnRenamed("aff_id", "lead_id"))
-    targets = in_role(rows, "target", target_id="lead_id", directory_id="directory_id")
-    partners = in_role(rows, "partner", partner_id="lead_id")
-    pairs = balanced_join(targets, profile_pairs(rows, DIRECTORY_PASS.addresses), ["target_profile"])
-    return balanced_join(pairs, partners, ["partner_profile"]).select(
-        "target_id", "partner_id", "directory_id", "score"
-    )
+    return directory_matches(org_list_load(spark, data_dir)).all_pairs()
 
 
 def org_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

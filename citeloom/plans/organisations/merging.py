@@ -7,22 +7,14 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.text import Phrase, count_phrases
 from citeloom.functions.values import sorted_set
-from citeloom.operators.groups import best_row
-from citeloom.operators.joins import balanced_join, exclude, union_all, with_membership
+from citeloom.operators.joins import exclude, union_all, with_membership
 from citeloom.operators.profiles import profile_columns, repeated_values
 from citeloom.plans.organisations.listing import DETAILS, LIST_SEPARATOR, LISTS, SOURCE_IDS, org_list_load
-from citeloom.plans.organisations.matching import (
-    CATALOG_PASS,
-    DIRECTORY_PASS,
-    MatchPass,
-    in_role,
-    profile_pairs,
-)
+from citeloom.plans.organisations.matching import CATALOG_PASS, ROLES, STOCK_ROWS, Matches, directory_matches
 from citeloom.sources.formats import CSV
 from citeloom.sources.scratch import materialize
 from citeloom.sources.workspace import Workspace
 
-SCORE_DECIMALS = 9
 ID_COLUMNS = ("aff_id", *SOURCE_IDS)
 BASIC_COLUMNS = (*ID_COLUMNS, "name", "acronyms", "country_code", "paper_count")
 
@@ -48,71 +40,30 @@ def _merged_columns() -> list[Column]:
     ]
 
 
-class Merge:
-    """One pass over the rows: the best pair for each value of the leading id becomes a single row."""
-
-    def __init__(self, rows: DataFrame, match_pass: MatchPass):
-        self._lead = match_pass.lead
-        self._columns = rows.columns
-        self._rows = materialize(match_pass.with_roles(rows))
-        self._pairs = materialize(profile_pairs(self._rows, match_pass.addresses))
-
-    def _chosen(self) -> DataFrame:
-        by_score = F.round("score", SCORE_DECIMALS).desc()
-        offers = self._pairs.select("target_profile", F.col("partner.lead_id").alias("partner_id"), "score")
-        best_offers = best_row(offers, ["target_profile"], [by_score, "partner_id"])
-        targets = in_role(self._rows, "target", target_id="lead_id", lead=self._lead)
-        offered = balanced_join(targets, best_offers, ["target_profile"])
-        return best_row(offered, ["lead"], [by_score, "target_id"]).select("target_id", "partner_id")
-
-    def result(self) -> DataFrame:
-        """The merged rows, and unchanged those in no chosen pair."""
-        chosen = pairs = materialize(self._chosen())
-        rows = self._rows.select(*self._columns)
-        for role in ("target", "partner"):
-            side = rows.select(F.col("lead_id").alias(f"{role}_id"), F.struct("*").alias(role))
-            pairs = pairs.join(side, f"{role}_id")
-        used = chosen.select(F.explode(F.array("target_id", "partner_id")).alias("lead_id"))
-        return pairs.select(*_merged_columns()).unionByName(exclude(rows, used, "lead_id"))
-
-    def contested_ids(self) -> DataFrame:
-        """The directory and catalog ids that more than one candidate pair would give its merged row."""
-        per_target = self._pairs.groupBy("target_profile").agg(F.sum("partner.n_rows").alias("n_pairs"))
-        targets = in_role(self._rows, "target", directory_id="directory_id", catalog_id="catalog_id")
-        # A partner's catalog id reaches the merged row only where the target has none.
-        uncatalogued = F.col("target.n_rows") - F.col("target.n_catalogued")
-        per_partner = self._pairs.groupBy("partner_profile").agg(F.sum(uncatalogued).alias("n_pairs"))
-        partners = in_role(self._rows, "partner", catalog_id="catalog_id")
-        holders = [
-            balanced_join(targets, per_target, ["target_profile"]),
-            balanced_join(partners, per_partner, ["partner_profile"]),
-        ]
-        return (
-            union_all(holders)
-            .withColumn("catalog_id", F.col("catalog_id").cast("string"))
-            .unpivot("n_pairs", ["directory_id", "catalog_id"], "column_name", "value")
-            .dropna(subset="value")
-            .groupBy("column_name", "value")
-            .agg(F.sum("n_pairs").alias("n_pairs"))
-            .filter(F.col("n_pairs") > 1)
-        )
-
-
-def _directory_pass(listed: DataFrame) -> Merge:
-    unmerged = listed.withColumns({"lead_id": F.col("aff_id"), "n_sources": F.lit(1)})
-    return Merge(unmerged, DIRECTORY_PASS)
+def merge_best(matches: Matches) -> DataFrame:
+    """Merge the best pair of each leading id into one row. Rows that are in no such pair stay as they are."""
+    chosen = pairs = materialize(matches.best_pairs())
+    for role in ROLES:
+        side = matches.rows.select(F.col("lead_id").alias(f"{role}_id"), F.struct("*").alias(role))
+        pairs = pairs.join(side, f"{role}_id")
+    used = chosen.select(F.explode(F.array("target_id", "partner_id")).alias("lead_id"))
+    return pairs.select(*_merged_columns()).unionByName(exclude(matches.rows, used, "lead_id"))
 
 
-def merged_registry(listed: DataFrame) -> DataFrame:
+def merged_registry(listed: DataFrame, stock_rows: int = STOCK_ROWS) -> DataFrame:
     """The typed list after both passes. ``lead_id`` is the original id of a row, or of its target."""
-    return Merge(_directory_pass(listed).result(), CATALOG_PASS).result()
+    return merge_best(Matches(merge_best(directory_matches(listed, stock_rows)), CATALOG_PASS, stock_rows))
 
 
 def org_directory_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each directory organisation that lacks a registry id with its best match; report contested ids."""
-    merge = _directory_pass(org_list_load(spark, data_dir))
-    Workspace(spark, data_dir, out_dir).report("contested_organisation_ids", merge.contested_ids())
-    return merge.result()
+    work = Workspace(spark, data_dir, out_dir)
+    matches = directory_matches(org_list_load(spark, data_dir))
+    merged, _ = work.side_by_side(
+        lambda: merge_best(matches),
+        lambda: work.report("contested_organisation_ids", matches.pairs_per_id().filter(F.col("n_pairs") > 1)),
+    )
+    return merged
 
 
 def org_registry_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,9 +71,11 @@ def org_registry_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     work = Workspace(spark, data_dir, out_dir)
     registry = work.store("registry", merged_registry(org_list_load(spark, data_dir)))
     flat = registry.withColumns({name: F.array_join(name, LIST_SEPARATOR) for name in LISTS})
-    work.export("registry_full.csv", flat, CSV)
-    work.export("registry_basic.csv", flat.select(*BASIC_COLUMNS), CSV)
-    work.report("repeated_registry_ids", repeated_values(registry.select(*ID_COLUMNS)))
+    work.side_by_side(
+        lambda: work.export("registry_full.csv", flat, CSV),
+        lambda: work.export("registry_basic.csv", flat.select(*BASIC_COLUMNS), CSV),
+        lambda: work.report("repeated_registry_ids", repeated_values(registry.select(*ID_COLUMNS))),
+    )
     return registry
 
 

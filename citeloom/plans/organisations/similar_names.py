@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citeloom.functions.names import with_name_keys
 from citeloom.functions.values import is_present, sorted_set
 from citeloom.operators.groups import one_per_key
-from citeloom.operators.pairs import pairs_within
+from citeloom.operators.pairs import pairs_between, pairs_within
 from citeloom.operators.similar_sets import similar_pairs
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import read_table
@@ -34,13 +34,12 @@ def approx_org_name_matches(spark: SparkSession, data_dir: str, threshold: float
     members = rows.select("spelling", "aff_id")
     equal = pairs_within(members, ["spelling"], "aff_id").selectExpr("a.aff_id", "b.aff_id", "1D")
 
-    similar = similar_pairs(
-        materialize(one_per_key(rows.drop("aff_id"), "spelling")), ["country_code"], "spelling", "trigrams", threshold
-    )
-    for side in "ab":
-        similar = similar.join(members.toDF(side, f"row_{side}"), side)
+    spellings = materialize(one_per_key(rows.drop("aff_id"), "spelling"))
+    similar = similar_pairs(spellings, ["country_code"], "spelling", "trigrams", threshold)
+    half_expanded = materialize(similar.join(members.toDF("a", "row_a"), "a").drop("a"))
     return (
-        similar.select("row_a", "row_b", "jaccard")
+        pairs_between(half_expanded, members.toDF("b", "row_b"), "b")
+        .select("row_a", "row_b", "jaccard")
         .union(equal)
         .selectExpr("least(row_a, row_b) AS aff_id_a", "greatest(row_a, row_b) AS aff_id_b", "jaccard")
     )

@@ -8,7 +8,7 @@ _INCLUDE = re.compile(r"/\* include: (\w+) \*/")
 
 
 def _files(further_folders: tuple[Path, ...]) -> dict[str, Path]:
-    folders = (Path(__file__).parent, *further_folders)
+    folders = (Path(__file__).parents[1], *further_folders)
     return {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
 
 

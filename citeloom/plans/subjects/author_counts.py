@@ -18,7 +18,7 @@ def author_sketches(authorships: DataFrame, tags: DataFrame) -> DataFrame:
     per_paper = authorships.groupBy("paper_id").agg(
         F.hll_sketch_agg("author_id", SKETCH_PRECISION).alias("sketch")
     )
-    tagged = balanced_join(tags.select("paper_id", "subject_id"), per_paper, ["paper_id"])
+    tagged = balanced_join(tags.select("paper_id", "subject_id").distinct(), per_paper, ["paper_id"])
     return tagged.groupBy("subject_id").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 

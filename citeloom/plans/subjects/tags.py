@@ -56,14 +56,34 @@ def zero_scores_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def subject_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each subject's descendants, its own papers, and the papers under it and all its descendants."""
+def zero_score_papers(spark: SparkSession, data_dir: str, subject_id: int | None = None) -> DataFrame:
+    """List the papers that carry a subject with no weight; by default the subject with the most such tags."""
+    table = Workspace(spark, data_dir).table
+    tags = zero_score_tags(table("paper_subjects"), table("catalog_terms"))
+    if subject_id is None:
+        worst = tags.groupBy("subject_id").count().orderBy(F.desc("count"), "subject_id").first()
+        subject_id = worst.subject_id if worst else None
+    return (
+        tags.filter(F.col("subject_id") == F.lit(subject_id))
+        .groupBy("paper_id", "subject_id", F.col("display_name").alias("subject_name"))
+        .agg(F.count("*").alias("n_tags"))
+        .join(table("papers").select("paper_id", "title", "pub_year"), "paper_id")
+    )
+
+
+def subject_hierarchy_rollup(spark: SparkSession, data_dir: str, links_table: str | None = None) -> DataFrame:
+    """Count each subject's descendants, its own papers, and the papers under it and all its descendants.
+
+    The term table holds two parents per subject. Where there are more, give the ``subject_children`` table of an
+    imported release as ``links_table``.
+    """
     known = subjects(read_table(spark, data_dir, "catalog_terms"))
     ids = known.select("subject_id")
-    parents = known.select(
-        F.col("subject_id").alias("source"),
-        F.explode(F.array("parent_id", "second_parent_id")).alias("target"),
-    )
+    if links_table:
+        links = spark.read.parquet(links_table).selectExpr("term_id AS subject_id", "parent_id").join(ids, "subject_id")
+    else:
+        links = known.select("subject_id", F.explode(F.array("parent_id", "second_parent_id")))
+    parents = links.toDF("source", "target")
     ancestors = shortest_paths(parents.join(ids.toDF("target"), "target", "left_semi"))
     descendants = ancestors.groupBy(F.col("target").alias("subject_id")).agg(
         F.count("*").alias("n_descendants")

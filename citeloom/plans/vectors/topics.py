@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +32,12 @@ DOCUMENTS_PER_TASK = 100_000
 MIN_TASKS = 8
 
 
-def _fit_vocabulary(documents: DataFrame, n_documents: int) -> CountVectorizerModel:
-    pruning = {"minDF": 2, "maxDF": MAX_DOCUMENT_SHARE} if n_documents >= MIN_DOCUMENTS_TO_PRUNE else {}
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, **pruning)
-    return counter.fit(documents)
+def _vocabulary(documents: DataFrame, n_documents: int) -> list[str]:
+    """The most widespread words. Ties are broken by the word, since the learnt topics depend on this order."""
+    uses = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    if n_documents >= MIN_DOCUMENTS_TO_PRUNE:
+        uses = uses.filter(F.col("count").between(2, MAX_DOCUMENT_SHARE * n_documents))
+    return [row.word for row in uses.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
 
 
 def _fit_topics(counts: DataFrame, n_documents: int, n_topics: int) -> LDAModel:
@@ -69,11 +71,11 @@ def abstract_topic_model(
     abstracts = abstract_text_rebuild(spark, data_dir).filter(is_present("abstract"))
     documents, found = materialize_measured(abstracts.select("paper_id", words), documents=F.count("*"))
 
-    counter = _fit_vocabulary(documents, found["documents"])
-    vocabulary = counter.vocabulary
+    vocabulary = _vocabulary(documents, found["documents"])
     equal_weights = weights = F.array_repeat(F.lit(1 / n_topics), n_topics)
     topic_words = spark.createDataFrame([], TOPIC_WORDS)
     if vocabulary:
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
         counts = counter.transform(documents).drop("words")
         model = _fit_topics(counts, found["documents"], n_topics)
         topic_words = _leading_words(spark, model, vocabulary)

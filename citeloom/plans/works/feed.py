@@ -83,6 +83,21 @@ def read_works(work: Workspace, columns: Sequence[str] = tuple(COLUMNS)) -> Data
     return parse_works(spread(work.table("works_dump").select("line_no", "line")), columns)
 
 
+def import_feed_files(
+    spark: SparkSession, dump_dir: str, out_dir: str | None = None, pattern: str = "*.gz"
+) -> DataFrame:
+    """Store the lines of the feed's files, in a folder and its subfolders, as the input table ``works_dump``.
+
+    A line counts as delivered when its file was last modified.
+    """
+    lines = spark.read.text(dump_dir, pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_no"),
+        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("delivered_at"),
+        F.col("value").alias("line"),
+    )
+    return Workspace(spark, None, out_dir).store("works_dump.parquet", lines)
+
+
 def works_dump_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the current version of every work, with a readable abstract, and set damaged lines aside.
 

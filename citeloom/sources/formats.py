@@ -25,7 +25,9 @@ class Delimited:
 
     def _options(self) -> dict:
         quoting = {"quote": '"', "escape": '"'} if self.quoted else {"quote": ""}
-        return {"sep": self.separator, "header": self.header, **quoting}
+        # Spark would guess the line ending from the first break, which without a header may lie inside a value.
+        ending = {"lineSep": "\n"} if self.quoted and not self.header else {}
+        return {"sep": self.separator, "header": self.header, **quoting, **ending}
 
     def read(self, spark: SparkSession, paths: Paths, schema: Schema | None = None, **options) -> DataFrame:
         """Read files or folders. Without a schema all columns are text, unless ``inferSchema`` is given."""

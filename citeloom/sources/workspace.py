@@ -3,9 +3,12 @@
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from threading import Lock
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from citeloom.sources.filesystem import SharedPath
@@ -39,13 +42,22 @@ class Workspace:
         self._files = [str(file) for file in files if file]
         self._parameters = parameters
         self._stages: dict[str, DataFrame] = {}
-
-    @cached_property
-    def folder(self) -> str:
-        return str(self._out_dir or scratch_folder(self.spark))
+        self._folder = out_dir
+        self._folder_lock = Lock()
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        with self._folder_lock:
+            self._folder = self._folder or scratch_folder(self.spark)
+        return f"{self._folder}/{name}"
+
+    def side_by_side(self, *steps: Callable[[], object]) -> list:
+        """Run steps that do not depend on each other at the same time, and return their results in order.
+
+        One step's tasks then use the cores that another leaves idle, as a single-file export does.
+        """
+        with ThreadPoolExecutor(len(steps)) as pool:
+            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+        return [step.result() for step in running]
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables."""

@@ -34,7 +34,7 @@ def link_arriving_records(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Once its size is known a small batch is broadcast, and the catalog is filtered without a shuffle.
         records = materialize(person_id_records(batch))
-        pairs = join.pairs(restrict(catalog, records, "doi"), records)
+        pairs = join.probed_pairs(restrict(catalog, records, "doi"), records)
         links.write(pairs.select("record_id", "paper_id", "author_id", "person_id"), batch_id)
         discard(records)
 

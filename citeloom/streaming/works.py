@@ -34,8 +34,9 @@ def upsert_works(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        damaged.write(rejected(batch), batch_id)
-        works.write(accepted(batch), batch_id)
+        work.side_by_side(
+            lambda: damaged.write(rejected(batch), batch_id), lambda: works.write(accepted(batch), batch_id)
+        )
         discard(batch)
 
     process_available(parsed, work.path("checkpoints/current_works"), handle)

@@ -1,12 +1,14 @@
 """Comparing results, running the SQL specifications, and building small input tables."""
 
+import csv
+import json
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,4 +78,24 @@ def data_files(folder: Path) -> list[Path]:
 def only_file_lines(folder: Path) -> list[str]:
     """The lines of an export, which must consist of one file."""
     (file,) = data_files(folder)
-    return file.read_text(encoding="utf-8").splitlines()
+    return file.read_text(encoding="utf-8").split("\n")[:-1]
+
+
+def only_file_records(folder: Path, separator: str = ",") -> list[list[str]]:
+    """The records of a delimited export, which must consist of one file."""
+    (file,) = data_files(folder)
+    csv.field_size_limit(1 << 30)
+    with file.open(encoding="utf-8", newline="") as text:
+        return list(csv.reader(text, delimiter=separator))
+
+
+def report_rows(out_dir: Path, name: str) -> list[dict]:
+    files = data_files(Path(out_dir) / "reports" / name)
+    return [json.loads(line) for file in files for line in file.read_text(encoding="utf-8").splitlines()]
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, inputs) -> list:
+    """The expression's value for each input in order. An input is a tuple of columns, or a single value."""
+    rows = [(place, *(row if isinstance(row, tuple) else (row,))) for place, row in enumerate(inputs)]
+    values = spark.createDataFrame(rows, f"place int, {schema}").select("place", expression).collect()
+    return [value for _, value in sorted(values, key=lambda row: row[0])]
