@@ -4,8 +4,10 @@ import argparse
 import inspect
 import logging
 import pkgutil
+import shlex
 import typing
 from collections.abc import Callable, Sequence
+from numbers import Number
 from types import NoneType, UnionType
 
 from citeloom.jobs import JOBS
@@ -24,16 +26,26 @@ def _parsing(annotation) -> dict:
     return {"action": argparse.BooleanOptionalAction} if annotation is bool else {"type": annotation}
 
 
+def _describe_default(default) -> str | None:
+    values = default if isinstance(default, tuple) else (default,)
+    if values and all(isinstance(value, (str, Number)) for value in values):
+        return f"default: {shlex.join(map(str, values))}"
+    return None
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        required = parameter.default is parameter.empty
-        has_plain_default = not (required or parameter.default is None or callable(parameter.default))
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            required=required,
+            required=parameter.default is parameter.empty,
             default=argparse.SUPPRESS,
-            help=f"default: {parameter.default}" if has_plain_default else None,
+            help=_describe_default(parameter.default),
             **_parsing(parameter.annotation),
         )
 
@@ -52,16 +64,19 @@ def build_parser() -> argparse.ArgumentParser:
         _add_parameters(command, job)
         command.add_argument("--result", metavar="NEW_FOLDER", help="also write the returned rows there as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print; default: 20")
+        command.add_argument(
+            "--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting; wins over all others"
+        )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, result_dir, show = (options.pop(key) for key in ("job", "result", "show"))
+    name, result_dir, show, settings = (options.pop(key) for key in ("job", "result", "show", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("citeloom").setLevel(logging.INFO)
 
-    spark = session_builder(f"citeloom {name}").getOrCreate()
+    spark = session_builder(f"citeloom {name}").config(map=dict(settings or ())).getOrCreate()
     result = JOBS[name](spark, **options)
     if result_dir:
         result.write.parquet(result_dir)

@@ -102,13 +102,13 @@ def _sounds(key: Column) -> Column:
     """The sounds of a key in order, each as ``<primary/alternate>``.
 
     A replacement cannot depend on which rule fitted. So all sounds are listed behind the key, and each rule
-    captures its own from there.
+    captures its own from there. That list, inner vowels and whatever fits no rule leave nothing.
     """
     sounds = [f"<{primary}/{alternate}>" for _, primary, alternate in RULES]
     rules = [f"(?:{rule[0].format(**_CONTEXTS)})(?=.*({sound}))" for rule, sound in zip(RULES, sounds)]
     text = F.concat(key, F.lit(" "), key, F.lit(" " + "".join(dict.fromkeys(sounds))))
     captured = "".join(f"${number}" for number in range(1, len(rules) + 1))
-    return F.regexp_replace(text, f"(?s) .*|{'|'.join(rules)}|.", captured)
+    return F.regexp_replace(text, f"(?s) .*|(?<=.)[aeiouy]+|{'|'.join(rules)}|.", captured)
 
 
 def double_metaphone(key: ColumnOrName) -> Column:

@@ -88,5 +88,10 @@ def concat_all(arrays: Column) -> Column:
 
 def jaccard(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Common elements over all distinct elements of two arrays; null if neither has any."""
-    a, b = or_empty(a), or_empty(b)
-    return F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b)))
+    return set_jaccard(F.array_distinct(or_empty(a)), F.array_distinct(or_empty(b)))
+
+
+def set_jaccard(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """`jaccard` at less than half the cost, for arrays that are never null and hold no element twice."""
+    shared = F.size(F.array_intersect(a, b))
+    return F.try_divide(shared, F.size(a) + F.size(b) - shared)

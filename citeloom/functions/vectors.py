@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from citeloom.functions.values import ColumnOrName, column, is_finite, let, or_false
 
 DIMENSIONS = 16
+MAX_WRITTEN_OUT = 32
 
 
 def is_usable(vector: ColumnOrName, dimensions: int = DIMENSIONS) -> Column:
@@ -21,7 +22,11 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def dot(a: ColumnOrName, b: ColumnOrName) -> Column:
+def dot(a: ColumnOrName, b: ColumnOrName, dimensions: int | None = None) -> Column:
+    """The dot product. If the vectors are known to be short it is written out, and Spark then compiles it."""
+    if dimensions and dimensions <= MAX_WRITTEN_OUT:
+        a, b = column(a), column(b)
+        return sum(a[place] * b[place] for place in range(dimensions))
     return _total(F.zip_with(a, b, lambda x, y: x * y))
 
 

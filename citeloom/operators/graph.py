@@ -16,6 +16,10 @@ from citeloom.sources.scratch import discard, materialize, materialize_measured
 # A node with more outgoing edges than this is kept out of the fixed partitioning by source.
 WIDE_NODE_EDGES = 1_000_000
 
+# The least and the most edges that a partition of that fixed partitioning should hold.
+MIN_PARTITION_EDGES = 50_000
+MAX_PARTITION_EDGES = 4_000_000
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``(source, target, n_links)`` for every other node that a node reaches, with the fewest links needed.
@@ -45,16 +49,16 @@ def grow_by_threshold(seeds: DataFrame, edges: DataFrame, threshold: int) -> Dat
     """``(node, step)``: the seeds at step 0, then every node that over ``threshold`` members point to.
 
     ``seeds`` are distinct ``node`` values. Steps go on until one adds nothing, and each counts only the edges
-    of the nodes that the step before it added.
+    of the nodes that the step before it added. The edges are scanned once per step, so pass a stored table.
     """
-    edges = materialize(edges.select("source", "target").distinct())
+    edges = edges.select("source", "target")
     added, found = materialize_measured(seeds.select("node"), nodes=F.count("*"))
     state = added.select("node", F.lit(0).cast("bigint").alias("votes"), F.lit(0).alias("step"))
     step = 0
     while found["nodes"]:
         newest = state.filter(F.col("step") == step).select(F.col("node").alias("source"))
         step += 1
-        votes = edges.join(broadcast_if_few(newest, found["nodes"]), "source", "left_semi")
+        votes = edges.join(broadcast_if_few(newest, found["nodes"]), "source", "left_semi").distinct()
         tally = union_all([state, votes.selectExpr("target AS node", "1 AS votes")]).groupBy("node")
         admitted = F.coalesce(F.min("step"), F.when(F.sum("votes") > threshold, step))
         stored, found = materialize_measured(
@@ -63,10 +67,15 @@ def grow_by_threshold(seeds: DataFrame, edges: DataFrame, threshold: int) -> Dat
         )
         discard(state)
         state = stored
-    discard(edges)
     return state.dropna(subset="step").select("node", "step")
 
 
+def _pin_by_node(links: DataFrame, n_links: int) -> DataFrame:
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    partitions = 1 + max(min(cores - 1, n_links // MIN_PARTITION_EDGES), n_links // MAX_PARTITION_EDGES)
+    return links.repartition(partitions, "node").sortWithinPartitions("node").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -76,35 +85,38 @@ def page_rank(
 ) -> DataFrame:
     """``(node, score)`` for distinct nodes and distinct edges between them; the scores sum to 1.
 
-    A score is a base value that all nodes share plus what flows in over edges. The base, which includes the
-    value of the nodes without outgoing edges, follows from the total inflow, so an iteration is one join and
-    one aggregate. The edges are partitioned by source once and never shuffled again.
+    Each iteration gives all nodes an equal base value, which includes that of the nodes without outgoing edges,
+    and moves the earlier ones a link further. So it is enough to follow one unit per node through the graph, a
+    *wave*, and in the end to weigh each of its steps by the base that has come that far. The wave thins out as
+    it goes, and the edges are partitioned by source once and never shuffled again.
     """
     n_nodes = nodes.count()
     if not n_nodes:
         return nodes.select("node", F.lit(0.0).alias("score"))
     edges = materialize(edges.selectExpr("source AS node", "target"))
     links, found = materialize_measured(
-        with_group_total(edges, ["node"], F.lit(1), "degree"), widest=or_zero(F.max("degree"))
+        with_group_total(edges, ["node"], F.lit(1), "degree"), links=F.count("*"), widest=or_zero(F.max("degree"))
     )
     discard(edges)
     wide = F.col("degree") > wide_node_edges
-    pinned = links.filter(~wide).repartition("node").sortWithinPartitions("node")
-    pinned.persist(StorageLevel.MEMORY_AND_DISK)
+    pinned = _pin_by_node(links.filter(~wide), found["links"])
     parts = [pinned, links.filter(wide)] if found["widest"] > wide_node_edges else [pinned]
 
-    base, inflows = 1 / n_nodes, nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
+    # Newest base first, so that the base at each place has travelled as many links as the wave at that place.
+    waves, totals, bases = [nodes.select("node", F.lit(1.0).alias("value"))], [], [1 / n_nodes]
+    arriving = (damping * F.sum(F.col("value") / F.col("degree"))).alias("value")
     try:
         for _ in range(iterations):
-            flows = union_all(part.join(inflows, "node", "left") for part in parts)
-            inflow = damping * F.sum((base + or_zero("inflow")) / F.col("degree"))
-            stored, found = materialize_measured(
-                flows.groupBy(F.col("target").alias("node")).agg(inflow.alias("inflow")),
-                total=or_zero(F.sum("inflow")),
-            )
-            discard(inflows)
-            base, inflows = (1 - found["total"]) / n_nodes, stored
+            if not totals or totals[-1]:
+                flows = union_all(part.join(waves[-1], "node") for part in parts)
+                wave, found = materialize_measured(
+                    flows.groupBy(F.col("target").alias("node")).agg(arriving), total=or_zero(F.sum("value"))
+                )
+                waves.append(wave)
+                totals.append(found["total"])
+            bases.insert(0, (1 - sum(base * total for base, total in zip(bases, totals))) / n_nodes)
     finally:
         pinned.unpersist()
     discard(links)
-    return nodes.join(inflows, "node", "left").select("node", (base + or_zero("inflow")).alias("score"))
+    weighed = union_all(wave.withColumn("value", base * F.col("value")) for base, wave in zip(bases, waves))
+    return weighed.groupBy("node").agg(F.sum("value").alias("score"))

@@ -3,6 +3,9 @@
 The vectors are divided into cells around sampled centres, and each is compared with the members of the cells
 nearest to it. How many cells that takes depends on the data, so it is measured: for some trial vectors the
 true neighbours are found by a full scan, and enough cells are searched to cover the wanted share of those.
+
+Nearby cells form a *region*, the unit of work of a task. A vector is sent once to each region in which it has
+cells to search, and brings one list of results back from it.
 """
 
 import math
@@ -12,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.values import is_finite
 from citeloom.functions.vectors import dot, unit
 from citeloom.operators.groups import top_rows
-from citeloom.operators.joins import balanced_join, with_computed
+from citeloom.operators.joins import balanced_join, union_all, with_computed
 from citeloom.sources.scratch import materialize, materialize_measured
 
 # The centres are broadcast, so their number is bounded: 8 MB at 16 dimensions.
@@ -25,12 +29,15 @@ MAX_CELLS = 65_536
 MIN_CELL_SIZE = 200
 TRIAL_VECTORS = 300
 
+REGION_SIZE = 20_000
+MIN_REGIONS = 8
+
 # One task compares about this many seekers with about this many members at most.
 TILE_SEEKERS = 200_000
 TILE_MEMBERS = 50_000
 
 # Similarities that a task holds at one time.
-_CHUNK = 2_000_000
+_CHUNK = 500_000
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -63,6 +70,16 @@ def _sample(points: DataFrame, n_points: int, wanted: int) -> np.ndarray:
     return np.array([row.vector for row in chosen.select("vector").collect()])
 
 
+def _in_regions(centres: np.ndarray, n_regions: int) -> np.ndarray:
+    """The centres reordered, by halving them again and again along their widest direction."""
+    if n_regions == 1:
+        return centres
+    centred = centres - centres.mean(axis=0)
+    widest = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
+    halves = np.array_split(centres[np.argsort(centred @ widest, kind="stable")], 2)
+    return np.concatenate([_in_regions(half, n_regions // 2) for half in halves])
+
+
 def _cells_to_search(points: DataFrame, centres: Broadcast, trials: np.ndarray, k: int, recall: float) -> int:
     """How many of its nearest cells a vector must search to meet the share ``recall`` of its neighbours."""
 
@@ -81,38 +98,67 @@ def _cells_to_search(points: DataFrame, centres: Broadcast, trials: np.ndarray,
     return math.ceil(neighbours.agg(F.percentile("rank", recall)).first()[0] or 0) + 1
 
 
-def _search(assigned: DataFrame, k: int, tile_members: int, tile_seekers: int) -> DataFrame:
-    """For each vector and tile of a cell that it searches, the best ``k + 1`` members, itself among them."""
-    visits = assigned.select("id", "vector", F.posexplode("cells").alias("place", "cell"))
-    parts = visits.groupBy("cell").agg(
+def _search_tile(seekers: pa.Table, members: pa.Table, n: int) -> pa.Table:
+    """For each seeker the best ``n`` members of its ``cells``. A place that stays free has the cosine -inf."""
+    members = members.sort_by([("home", "ascending"), ("id", "ascending")])
+    homes, member_ids, offered = members["home"].to_numpy(), members["id"].to_numpy(), as_matrix(members["vector"])
+    sought = as_matrix(seekers["vector"])
+    visits = pa.table({"cell": pc.list_flatten(seekers["cells"]), "row": pc.list_parent_indices(seekers["cells"])})
+    visited, visitors = (column.to_numpy() for column in visits.sort_by("cell").columns)
+
+    cosines, neighbours = np.full((len(sought), n), -np.inf), np.zeros((len(sought), n), np.int64)
+    for cell in np.unique(homes):
+        inside = slice(*np.searchsorted(homes, [cell, cell + 1]))
+        guests = visitors[slice(*np.searchsorted(visited, [cell, cell + 1]))]
+        for rows in np.array_split(guests, 1 + len(guests) * len(homes[inside]) // _CHUNK):
+            products = sought[rows] @ offered[inside].T
+            improving = products.max(axis=1) > cosines[rows].min(axis=1)
+            rows, products = rows[improving], products[improving]
+            both = np.hstack([cosines[rows], products])
+            ids = np.hstack([neighbours[rows], np.broadcast_to(member_ids[inside], products.shape)])
+            best = np.argpartition(both, -n, axis=1)[:, -n:]
+            cosines[rows], neighbours[rows] = (np.take_along_axis(values, best, axis=1) for values in (both, ids))
+    found = pa.StructArray.from_arrays([cosines.ravel(), neighbours.ravel()], ["cosine", "neighbour"])
+    return pa.table({"id": seekers["id"], "found": _as_lists(found, n)})
+
+
+def _search(assigned: DataFrame, cells_per_region: float, n: int, tile_members: int, tile_seekers: int) -> DataFrame:
+    """For each vector and tile of a region that it visits, the best ``n`` members, possibly itself among them."""
+
+    def region_of(cell: Column) -> Column:
+        return F.floor(cell / cells_per_region)
+
+    regions = F.posexplode(F.array_distinct(F.transform("cells", region_of))).alias("place", "region")
+    visits = assigned.select("*", regions)
+    parts = visits.groupBy("region").agg(
         F.ceil(F.count_if(F.col("place") == 0) / tile_members).alias("member_parts"),
         F.ceil(F.count("*") / tile_seekers).alias("seeker_parts"),
     )
+    parts, counted = materialize_measured(
+        parts.filter("member_parts > 0"), tiles=F.sum(F.col("member_parts") * F.col("seeker_parts"))
+    )
     # There are at most MAX_CELLS of these rows.
-    visits = visits.join(F.broadcast(materialize(parts.filter("member_parts > 0"))), "cell")
+    visits = visits.join(F.broadcast(parts), "region")
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, other: str, cells: Column) -> DataFrame:
         tile = {
             f"{own}_part": F.pmod(F.hash("id"), F.col(f"{own}_parts")),
             f"{other}_part": F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)),
         }
-        return rows.withColumns(tile).select("cell", *tile, "id", "vector", F.lit(own == "member").alias("member"))
+        # Tiles are few and large, so they are dealt out to tasks in turn; hashing would pile some of them up.
+        turn = F.expr("int(region + member_part * seeker_parts + seeker_part) AS turn")
+        return rows.withColumns(tile).select(turn, "region", *tile, "id", "vector", cells)
 
     def compare(tile: pa.Table) -> pa.Table:
-        members = tile.filter(tile["member"]).sort_by("id")
-        seekers = tile.filter(pc.invert(tile["member"]))
-        if not len(members) or not len(seekers):
-            return pa.table({})
-        places, cosines = most_similar(as_matrix(seekers["vector"]), as_matrix(members["vector"]), k + 1)
-        found = pa.StructArray.from_arrays(
-            [cosines.ravel(), members["id"].to_numpy()[places.ravel()]], ["cosine", "neighbour"]
-        )
-        return pa.table({"id": seekers["id"], "found": _as_lists(found, places.shape[1])})
+        seekers, members = (tile.filter(tile[name].is_valid()) for name in ("cells", "home"))
+        return _search_tile(seekers, members, n) if len(seekers) and len(members) else pa.table({})
 
+    here = F.filter("cells", lambda cell: region_of(cell) == F.col("region")).alias("cells")
+    members = tiled(visits.filter("place = 0"), "member", "seeker", F.col("cells")[0].alias("home"))
     return (
-        tiled(visits.filter("place = 0"), "member", "seeker")
-        .unionByName(tiled(visits, "seeker", "member"))
-        .groupBy("cell", "member_part", "seeker_part")
+        union_all([members, tiled(visits, "seeker", "member", here)])
+        .repartitionById(counted["tiles"], "turn")
+        .groupBy("turn", "region", "member_part", "seeker_part")
         .applyInArrow(compare, "id bigint, found array<struct<cosine:double,neighbour:bigint>>")
     )
 
@@ -144,7 +190,8 @@ def nearest_neighbours(
 
     n_cells = max(1, min(MAX_CELLS, kept["directions"] // MIN_CELL_SIZE, 4 * math.isqrt(kept["directions"])))
     sample = _sample(searched.filter("copy = 1"), kept["directions"], n_cells + TRIAL_VECTORS)
-    centres = points.sparkSession.sparkContext.broadcast(sample[:n_cells])
+    n_regions = 2 ** int(math.log2(min(n_cells, max(MIN_REGIONS, kept["points"] / REGION_SIZE))))
+    centres = points.sparkSession.sparkContext.broadcast(_in_regions(sample[:n_cells], n_regions))
     # A cell holds at least its centre, so k + 1 cells always hold enough vectors.
     n_visits = max(k + 1, _cells_to_search(searched, centres, sample[-TRIAL_VECTORS:], k, recall))
 
@@ -154,7 +201,7 @@ def nearest_neighbours(
         return _as_lists(pa.array(cells.ravel(), pa.int32()), cells.shape[1])
 
     assigned = materialize(searched.select("id", "vector", nearest_cells("vector").alias("cells")))
-    found = _search(assigned, k, tile_members, tile_seekers)
+    found = _search(assigned, n_cells / n_regions, k + 1, tile_members, tile_seekers)
     if kept["points"] < counted["points"]:
         twins = searched.selectExpr("direction", "id AS neighbour", "vector AS twin")
         copies = balanced_join(units.join(searched, "id", "left_anti"), twins, ["direction"])
@@ -162,10 +209,10 @@ def nearest_neighbours(
         found = found.unionByName(copies.select("id", F.array(twin).alias("found")))
 
     leading = F.slice(F.sort_array(F.flatten(F.collect_list("found")), asc=False), 1, k + 1)
-    others = F.slice(F.filter("leading", lambda other: other["neighbour"] != F.col("id")), 1, k)
+    others = F.filter("leading", lambda other: is_finite(other["cosine"]) & (other["neighbour"] != F.col("id")))
     return (
         found.groupBy("id")
         .agg(leading.alias("leading"))
-        .select("id", F.posexplode(others).alias("place", "other"))
+        .select("id", F.posexplode(F.slice(others, 1, k)).alias("place", "other"))
         .select("id", "other.neighbour", (F.col("place") + 1).alias("position"), "other.cosine")
     )

@@ -34,19 +34,18 @@ def pairs_within(rows: DataFrame, block: Sequence[str], key: str, tile_rows: int
     )
 
     stripes = F.ceil(size / tile_rows)
-    own, other = F.col("_stripe"), F.col("_other")
-    tile = [*block, "_low", "_high"]
-    tiled = (
-        balanced_join(rows, sizes, [*block, "_all"])
-        .withColumn("_stripe", F.pmod(F.xxhash64(key), stripes))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), stripes - 1)))
-        .withColumns({"_low": F.least(own, other), "_high": F.greatest(own, other)})
-        .repartition(_tasks_for(rows, total["pairs"]), *tile)
+    sized = balanced_join(rows, sizes, [*block, "_all"])
+    tile = [*block, "_stripe_a", "_stripe_b"]
+    a, b = (
+        sized.select(
+            *block,
+            F.pmod(F.xxhash64(key), stripes).alias(f"_stripe_{own}"),
+            F.explode(F.sequence(F.lit(0), stripes - 1)).alias(f"_stripe_{other}"),
+            F.struct(*fields).alias(own),
+        ).repartition(_tasks_for(rows, total["pairs"]), *tile)
+        for own, other in ("ab", "ba")
     )
-    a, b = (tiled.select(*tile, own.alias(f"_stripe_{s}"), F.struct(*fields).alias(s)) for s in "ab")
-    # A tile holds the rows of two stripes; each row meets those of the other one.
-    a = a.withColumn("_stripe_b", F.col("_low") + F.col("_high") - F.col("_stripe_a"))
-    return a.join(b, [*tile, "_stripe_b"]).filter(F.col("a")[key] > F.col("b")[key]).select(*block, "a", "b")
+    return a.join(b, tile).filter(F.col("a")[key] > F.col("b")[key]).select(*block, "a", "b")
 
 
 def pairs_between(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.values import jaccard
+from citeloom.functions.values import set_jaccard
 from citeloom.operators.pairs import pairs_within
 from citeloom.sources.scratch import materialize
 
@@ -41,8 +41,8 @@ def similar_pairs(
 ) -> DataFrame:
     """``(a, b, jaccard)``: the keys of two sets in one block whose similarity is at least ``threshold``.
 
-    ``sets`` is a stored table with a unique key and non-empty arrays. Merge equal sets beforehand: they agree
-    in every band, and would be paired once for each.
+    ``sets`` is a stored table with a unique key and non-empty arrays without repeats. Merge equal sets
+    beforehand: they agree in every band, and would be paired once for each.
     """
     band_chance = min(threshold**HASHES_PER_BAND, 1 - MISS_CHANCE)
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - band_chance))
@@ -51,5 +51,5 @@ def similar_pairs(
     pairs = pairs.toDF("a", "b").distinct()
     for side in "ab":
         pairs = pairs.join(sets.select(key, elements).toDF(side, f"_set_{side}"), side)
-    scored = pairs.select("a", "b", jaccard("_set_a", "_set_b").alias("jaccard"))
+    scored = pairs.select("a", "b", set_jaccard("_set_a", "_set_b").alias("jaccard"))
     return scored.filter(F.col("jaccard") >= threshold)

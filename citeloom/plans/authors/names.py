@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.metaphone import double_metaphone
 from citeloom.functions.names import NameColumns, character_jaccard, jaro_winkler, same_sound, with_name_keys
+from citeloom.functions.values import or_zero
 from citeloom.operators.name_join import LOOSE, LOOSE_FOR_OUTSIDE_FILES, STRICT
 from citeloom.operators.profiles import histogram
 from citeloom.plans.authors.rows import catalog_authorships
+from citeloom.sources.scratch import materialize_measured
 from citeloom.sources.tables import read_table
 from citeloom.sources.workspace import Workspace
 
 BLOCK_SIZE_BOUNDS = (0, 1_000, 10_000, 50_000, 100_000, 200_000)
 
-# Counters of the frequent-items sketch. A count is off by at most 3.5 / counters of all rows.
-HEAVY_BLOCK_COUNTERS = 20_000
+# The tasks' sketches are merged in this many groups, so that no one task has to read them all.
+SKETCH_GROUPS = 500
 
 
 def author_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,10 @@ def name_metaphone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         a, b = (F.array(*(f"{side}.{kind}" for kind in kinds)) for side in "ab")
         return F.exists(F.array_intersect(a, b), lambda code: F.length(code) > 1)
 
-    return pairs.withColumns({side: double_metaphone(f"key_{side}") for side in "ab"}).select(
+    coded = pairs.withColumn("a", double_metaphone("key_a")).withColumn(
+        "b", F.when(F.col("key_a") == F.col("key_b"), F.col("a")).otherwise(double_metaphone("key_b"))
+    )
+    return coded.select(
         "key_a",
         "key_b",
         *(F.col(f"{side}.{kind}").alias(f"{kind}_{side}") for side in "ab" for kind in ("primary", "alternate")),
@@ -130,15 +135,23 @@ def name_block_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_name_blocks(spark: SparkSession, data_dir: str, min_share: float = 0.003) -> DataFrame:
     """Spot the short keys that hold about ``min_share`` of all authorships or more.
 
-    Each task keeps one frequent-items sketch of fixed size, so no names are shuffled.
+    Each task keeps one frequent-items sketch of fixed size, so no names are shuffled. A count is off by less than
+    a quarter of ``min_share`` of all authorships.
     """
     keys = with_name_keys(read_table(spark, data_dir, "paper_authors"), "original_author")
-    most_possible = math.ceil(2 / min_share)
-    counters = max(HEAVY_BLOCK_COUNTERS, 10 * most_possible)
-    return (
+    # A key that a group does not report has under 1 / reported of its rows; a sketch errs by 3.5 / counters at most.
+    reported = math.ceil(6 / min_share)
+    counters = 10 * reported
+    groups, found = materialize_measured(
         keys.dropna(subset="short_key")
-        .selectExpr("count(*) AS n_keys", f"approx_top_k(short_key, {most_possible}, {counters}) AS leading")
-        .select("n_keys", F.inline("leading").alias("short_key", "n_rows"))
-        .filter(F.col("n_rows") >= min_share * F.col("n_keys"))
-        .drop("n_keys")
+        .withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(F.count("*").alias("n_keys"), F.expr(f"approx_top_k(short_key, {reported}, {counters}) AS leading")),
+        keys=or_zero(F.sum("n_keys")),
+    )
+    return (
+        groups.select(F.inline("leading").alias("short_key", "n_rows"))
+        .groupBy("short_key")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .filter(F.col("n_rows") >= min_share * found["keys"])
     )

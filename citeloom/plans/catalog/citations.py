@@ -1,16 +1,13 @@
 """Figures drawn from the citation graph."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.values import or_zero
 from citeloom.operators.graph import page_rank
 from citeloom.sources.tables import read_table
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+PERCENTILES = (50, 90, 99)
 
 
 def citation_rank(
@@ -30,15 +27,26 @@ def citation_rank(
 
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of how many papers cite a paper, per publication year."""
+    """The median and upper quantiles of how many papers cite a paper, per publication year.
+
+    Citation counts take few different values, so a year is summed up by how often each occurs. That is smaller
+    than a quantile sketch, and has no error.
+    """
     citations = read_table(spark, data_dir, "paper_references").distinct()
-    counts = citations.groupBy(F.col("cited_id").alias("paper_id")).count()
-    estimates = F.percentile_approx(or_zero("count"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    counts = citations.groupBy(F.col("cited_id").alias("paper_id")).agg(F.count("*").alias("n_citing"))
+    year = Window.partitionBy("pub_year")
+
+    def percentile(percent: int) -> Column:
+        reached = 100 * F.col("at_most") >= percent * F.col("n_papers")
+        return F.min(F.when(reached, F.col("n_citing"))).alias(f"p{percent}")
+
     return (
         read_table(spark, data_dir, "papers")
         .dropna(subset="pub_year")
         .join(counts, "paper_id", "left")
-        .groupBy("pub_year")
-        .agg(F.count("*").alias("n_papers"), estimates.alias("estimates"))
-        .select("pub_year", "n_papers", *(F.col("estimates")[i].alias(q) for i, q in enumerate(QUANTILES)))
+        .groupBy("pub_year", or_zero("n_citing").alias("n_citing"))
+        .count()
+        .withColumns({"at_most": F.sum("count").over(year.orderBy("n_citing")), "n_papers": F.sum("count").over(year)})
+        .groupBy("pub_year", "n_papers")
+        .agg(*map(percentile, PERCENTILES))
     )

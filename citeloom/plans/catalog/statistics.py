@@ -55,12 +55,12 @@ def references_by_doc_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def publisher_venue_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count papers per publisher and per publisher and venue. Spellings are kept apart, to show them."""
     work = Workspace(spark, data_dir, out_dir)
-    venues = work.table("papers").groupBy("publisher", "conference_id", "journal_id")
-    per_venue = work.store(
-        "papers_per_publisher_venue", venues.agg(F.count("*").alias("n_papers")).orderBy(F.desc("n_papers"))
-    )
+    venue = ("publisher", "conference_id", "journal_id")
+    # Most counts are equal, so the keys are sorted too; otherwise all of those rows would go to one task.
+    counts = work.table("papers").groupBy(*venue).agg(F.count("*").alias("n_papers"))
+    per_venue = work.store("papers_per_publisher_venue", counts.orderBy(F.desc("n_papers"), *venue))
     totals = per_venue.groupBy("publisher").agg(F.sum("n_papers").alias("publisher_total"))
-    per_publisher = work.store("papers_per_publisher", totals.orderBy(F.desc("publisher_total")))
+    per_publisher = work.store("papers_per_publisher", totals.orderBy(F.desc("publisher_total"), "publisher"))
     return balanced_join(per_venue, per_publisher, ["publisher"], nulls_match=True)
 
 

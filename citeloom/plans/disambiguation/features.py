@@ -1,18 +1,18 @@
 """What is known about each labelled signature, and how alike two signatures are."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.names import fold_name, full_key, with_name_keys
-from citeloom.functions.values import id_from_text, jaccard, or_empty, or_zero, sorted_set, text_or_null
-from citeloom.functions.vectors import cosine, usable_or_null
+from citeloom.functions.values import id_from_text, or_empty, or_zero, set_jaccard, sorted_set, text_or_null
+from citeloom.functions.vectors import DIMENSIONS, dot, norm, usable_or_null
 from citeloom.operators.joins import balanced_join, restrict
 from citeloom.operators.pairs import pairs_within
 from citeloom.plans.authors.records import record_name, signatures
 from citeloom.plans.library.records import distinct_papers
 from citeloom.plans.subjects.tags import with_subject_sets
 from citeloom.sources.formats import JSON_LINES
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, materialize_measured
 from citeloom.sources.workspace import Workspace
 
 BLOCK = ["source", "block"]
@@ -26,6 +26,7 @@ COMPARED_SETS = {
     "jaccard_subjects": "subject_ids",
 }
 SIGNATURE_COLUMNS = ("record_id", *BLOCK, *COMPARED_SETS.values(), "vector")
+LEARNING_COLUMNS = ("full_key", "given_name", "colleagues", "person_label")
 PAIR_FEATURES = (*COMPARED_SETS, "cosine")
 
 SIGNATURE_FILE_COLUMNS = """
@@ -64,22 +65,33 @@ def _describe_signatures(work: Workspace) -> DataFrame:
     return (
         described.withColumns({name: or_empty(name) for name in ("coauthor_keys", "level0_ids", "level1_ids")})
         .withColumn("subject_ids", sorted_set(F.concat("level0_ids", "level1_ids")))
-        .select(*SIGNATURE_COLUMNS, "full_key", "given_name", "person_label")
+        .withColumn("colleagues", F.array_remove("coauthor_keys", F.col("full_key")))
+        .select(*SIGNATURE_COLUMNS, *LEARNING_COLUMNS)
     )
 
 
 def signatures_stage(work: Workspace) -> DataFrame:
-    """The `SIGNATURE_COLUMNS`, and for learning also ``full_key``, ``given_name`` and ``person_label``."""
+    """The `SIGNATURE_COLUMNS` and the `LEARNING_COLUMNS`."""
     return work.stage("signatures", lambda: _describe_signatures(work))
 
 
-def with_pair_features(pairs: DataFrame) -> DataFrame:
-    """Add the ids, the `PAIR_FEATURES` and a combined ``score`` to pairs of signature structs ``a`` and ``b``."""
-    features: dict[str, Column] = {
+def comparable(described: DataFrame) -> DataFrame:
+    """Signatures ready to be paired, with the ``length`` of their vector.
+
+    Their sets of texts become sets of 64-bit hashes, which are much cheaper to intersect.
+    """
+    texts = [name for name, column_type in described.dtypes if column_type == "array<string>"]
+    hashed = {name: F.transform(name, lambda text: F.xxhash64(text)) for name in texts}
+    return described.withColumns({**hashed, "length": norm("vector")})
+
+
+def with_pair_features(pairs: DataFrame, dimensions: int | None = DIMENSIONS) -> DataFrame:
+    """Add the ids, the `PAIR_FEATURES` and a combined ``score`` to pairs of `comparable` structs ``a`` and ``b``."""
+    features = {
         "record_a": F.col("a.record_id"),
         "record_b": F.col("b.record_id"),
-        **{name: jaccard(f"a.{compared}", f"b.{compared}") for name, compared in COMPARED_SETS.items()},
-        "cosine": cosine("a.vector", "b.vector"),
+        **{name: set_jaccard(f"a.{compared}", f"b.{compared}") for name, compared in COMPARED_SETS.items()},
+        "cosine": F.try_divide(dot("a.vector", "b.vector", dimensions), F.col("a.length") * F.col("b.length")),
     }
     score = (1 + or_zero("cosine") + or_zero("jaccard_coauthors") + or_zero("jaccard_subjects")) / 4
     return pairs.withColumns(features).withColumn("score", score)
@@ -87,7 +99,7 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
 
 def block_pairs(described: DataFrame) -> DataFrame:
     """The pairs of signatures from one labelled set with the same short name key, with their features."""
-    return with_pair_features(pairs_within(described, BLOCK, "record_id"))
+    return with_pair_features(pairs_within(comparable(described), BLOCK, "record_id"))
 
 
 def signature_feature_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,12 +113,17 @@ def signature_feature_rows(spark: SparkSession, data_dir: str, out_dir: str | No
 def signature_pair_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the similarity features and the combined score of every signature pair in a name block."""
     work = Workspace(spark, data_dir, out_dir)
-    pairs = block_pairs(signatures_stage(work).select(*SIGNATURE_COLUMNS))
+    pairs = block_pairs(signatures_stage(work).drop(*LEARNING_COLUMNS))
     return work.store("signature_pairs", pairs.select("record_a", "record_b", *BLOCK, *PAIR_FEATURES, "score"))
 
 
 def compare_signature_file(spark: SparkSession, signature_file: str, out_dir: str | None = None) -> DataFrame:
     """Store the features of every pair in a JSON lines file of signatures, which is taken as one block."""
-    described = materialize(JSON_LINES.read(spark, signature_file, SIGNATURE_FILE_COLUMNS))
-    pairs = with_pair_features(pairs_within(described, [], "record_id")).drop("a", "b")
+    sets = {name: sorted_set(name) for name in COMPARED_SETS.values()}
+    size = F.size("vector")
+    described, found = materialize_measured(
+        comparable(JSON_LINES.read(spark, signature_file, SIGNATURE_FILE_COLUMNS).withColumns(sets)),
+        common_size=F.when(F.min(size) == F.max(size), F.min(size)),
+    )
+    pairs = with_pair_features(pairs_within(described, [], "record_id"), found["common_size"]).drop("a", "b")
     return Workspace(spark, None, out_dir).store("signature_file_pairs", pairs)

@@ -16,6 +16,7 @@ from citeloom.plans.disambiguation.features import (
     BLOCK,
     PAIR_FEATURES,
     block_pairs,
+    comparable,
     signatures_stage,
     with_pair_features,
 )
@@ -38,7 +39,7 @@ def _model_input() -> Column:
         F.col("jaccard_affiliations") > 0,
         F.col("jaccard_affiliations") == 0,
         F.col("cosine").isNull(),
-        F.size(F.array_intersect(_colleagues("a."), _colleagues("b."))) > 0,
+        F.arrays_overlap("a.colleagues", "b.colleagues"),
         spelt_out & (F.col("a.full_key") == F.col("b.full_key")),
         spelt_out & (given_a == given_b),
         spelt_out & (given_a != given_b),
@@ -46,10 +47,6 @@ def _model_input() -> Column:
     return F.array(*(or_zero(value.cast("double")) for value in inputs))
 
 
-def _colleagues(prefix: str = "") -> Column:
-    return F.array_remove(f"{prefix}coauthor_keys", F.col(f"{prefix}full_key"))
-
-
 def _examples(pairs: DataFrame, held_out: Sequence[str], *kept: Column | str) -> DataFrame:
     """The pairs as model ``inputs``. Held-out pairs have no ``label``, so nothing can be learnt from them."""
     same_person = (F.col("a.person_label") == F.col("b.person_label")).cast("double")
@@ -101,12 +98,12 @@ def evidence_pairs(described: DataFrame) -> DataFrame:
         "name": F.array("full_key"),
         "given": F.array_compact(F.array("given_name")),
         "affiliation": F.col("affiliations"),
-        "colleague": _colleagues(),
-        "subject": F.col("subject_ids").cast("array<string>"),
+        "colleague": F.col("colleagues"),
+        "subject": F.col("subject_ids"),
     }
 
     def tagged(kind: str) -> Column:
-        return F.transform(kinds[kind], lambda value: F.concat(F.lit(f"{kind} "), value))
+        return F.transform(kinds[kind], lambda value: F.xxhash64(F.lit(kind), value))
 
     group = [*BLOCK, "evidence"]
     members = described.dropna(subset="block").select(
@@ -149,7 +146,7 @@ def signature_clustering(
     clusters the other sets best.
     """
     work = Workspace(spark, data_dir, out_dir)
-    described = with_row_ids(signatures_stage(work), "row")
+    described = with_row_ids(comparable(signatures_stage(work)), "row")
     rows = F.col("a.row").alias("row_a"), F.col("b.row").alias("row_b")
     examples = _examples(with_pair_features(evidence_pairs(described)), held_out, *rows)
     scored = _with_probability(examples, work.path("clustering_model"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.values import or_zero
 from citeloom.operators.neighbours import as_matrix
-from citeloom.plans.disambiguation.features import BLOCK, PAIR_FEATURES, block_pairs, signatures_stage
+from citeloom.plans.disambiguation.features import BLOCK, LEARNING_COLUMNS, PAIR_FEATURES, block_pairs, signatures_stage
 from citeloom.sources.filesystem import SharedPath
 from citeloom.sources.workspace import Workspace
 
@@ -50,5 +50,5 @@ def score_pairs_with_model(
     """Store the model's ``distance`` for every signature pair in a name block."""
     work = Workspace(spark, data_dir, out_dir)
     distance = onnx_output(spark, model_file, features).alias("distance")
-    pairs = block_pairs(signatures_stage(work))
+    pairs = block_pairs(signatures_stage(work).drop(*LEARNING_COLUMNS))
     return work.store("signature_distances", pairs.select("record_a", "record_b", *BLOCK, distance))

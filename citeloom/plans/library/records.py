@@ -38,11 +38,13 @@ def load_library(
     out_dir: str | None = None,
     schema_json: str | None = None,
     sample_file: str | None = None,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Store the bibliographic columns of a folder of gzipped JSON lines as Parquet, DOIs in lower case.
 
     Other files in the folder are ignored. A dump whose layout differs from the declared one can be read with
-    a schema given as JSON text or taken from a sample file.
+    a schema given as JSON text or taken from a sample file. ``all_columns`` also keeps the persistent ids and
+    embeddings, which some other jobs read.
     """
     if schema_json:
         schema = schema_from_json(schema_json)
@@ -50,7 +52,7 @@ def load_library(
         schema = schema_from_sample(spark, sample_file) if sample_file else SCHEMAS["library_papers"]
     records = JSON_LINES.read(spark, dump_dir, schema, pathGlobFilter="*.gz")
     declared = StructType.fromDDL(SCHEMAS["library_papers"])
-    projected = records.to(StructType([declared[name] for name in PROJECTION]))
+    projected = records.to(declared if all_columns else StructType([declared[name] for name in PROJECTION]))
     work = Workspace(spark, None, out_dir)
     return work.store("library_papers.parquet", projected.withColumn("doi", F.lower("doi")))
 

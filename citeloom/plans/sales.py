@@ -1,5 +1,7 @@
 """Runs of equal order priority in a sales file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,23 @@ from citeloom.functions.values import finite_or_zero
 from citeloom.operators.ranking import roll_up_runs
 from citeloom.sources.formats import CSV, Paths
 
-SALES_COLUMNS = "region string, order_key bigint, priority string, order_day date, units double"
+SALES_COLUMNS = {
+    "region": "string",
+    "order_key": "bigint",
+    "priority": "string",
+    "order_day": "date",
+    "units": "double",
+}
 DAY_FORMAT = "M/d/yyyy"
 
 
-def read_sales(spark: SparkSession, sales_file: Paths) -> DataFrame:
-    return CSV.read(spark, sales_file, SALES_COLUMNS, dateFormat=DAY_FORMAT)
+def read_sales(spark: SparkSession, sales_file: Paths, headers: Sequence[str], multi_line: bool) -> DataFrame:
+    """The typed `SALES_COLUMNS`, from the file's columns with the given headers. Other columns are skipped."""
+    types = dict(zip(headers, SALES_COLUMNS.values(), strict=True))
+    in_file = CSV.read(spark, sales_file, multiLine=False).columns
+    schema = ", ".join(f"`{header}` {types.get(header, 'string')}" for header in in_file)
+    sales = CSV.read(spark, sales_file, schema, dateFormat=DAY_FORMAT, multiLine=multi_line)
+    return sales.select(*(f"`{header}`" for header in headers)).toDF(*SALES_COLUMNS)
 
 
 def priority_runs(sales: DataFrame) -> DataFrame:
@@ -31,6 +44,12 @@ def priority_runs(sales: DataFrame) -> DataFrame:
     return runs.withColumnRenamed("order_day", "first_day")
 
 
-def roll_up_sales(spark: SparkSession, sales_file: str) -> DataFrame:
-    """Read a sales file and merge consecutive records of equal priority within each region."""
-    return priority_runs(read_sales(spark, sales_file))
+def roll_up_sales(
+    spark: SparkSession, sales_file: str, headers: Sequence[str] = tuple(SALES_COLUMNS), multi_line: bool = False
+) -> DataFrame:
+    """Read a sales file and merge consecutive records of equal priority within each region.
+
+    ``headers`` name the file's columns for region, order key, priority, day and units. ``multi_line`` allows line
+    breaks inside values, at the price that each file is read by one task.
+    """
+    return priority_runs(read_sales(spark, sales_file, headers, multi_line))

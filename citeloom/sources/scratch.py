@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from citeloom.sources.filesystem import TemporaryFolder
 
+# Intermediate tables are mostly ids and keys, for which dictionaries double the time to write and save nothing.
+PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
 _folders: weakref.WeakKeyDictionary[DataFrame, TemporaryFolder] = weakref.WeakKeyDictionary()
 
 
@@ -41,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the stored result."""
     spark = rows.sparkSession
     path, folder = _new_folder(spark)
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**PLAIN_ENCODING).mode("append").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = folder
     return stored

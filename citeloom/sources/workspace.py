@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from citeloom.sources.filesystem import SharedPath
 from citeloom.sources.formats import TextFormat
-from citeloom.sources.scratch import scratch_folder
+from citeloom.sources.scratch import PLAIN_ENCODING, scratch_folder
 from citeloom.sources.tables import SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
 SINGLE_FILE_SETTING = "spark.citeloom.export.singleFileBytes"
-SINGLE_FILE_BYTES = 1 << 30
+SINGLE_FILE_BYTES = 512 << 20
 
 
 class Workspace:
@@ -63,9 +63,9 @@ class Workspace:
         """One of the input tables."""
         return read_table(self.spark, self.data_dir, name)
 
-    def store(self, name: str, rows: DataFrame, files: int | None = None) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, files: int | None = None, **options: str) -> DataFrame:
         """Write a Parquet table, replacing an earlier one, and return it as stored."""
-        (rows.repartition(files) if files else rows).write.mode("overwrite").parquet(self.path(name))
+        (rows.repartition(files) if files else rows).write.options(**options).mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -74,15 +74,18 @@ class Workspace:
         ``build`` is skipped if an earlier run completed the stage from the same tables and parameters.
         """
         if name not in self._stages:
-            self._stages[name] = self._resume(name, build) if self._out_dir else self.store(name, build())
+            self._stages[name] = self._resume(name, build) if self._out_dir else self._build(name, build)
         return self._stages[name]
 
+    def _build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return self.store(name, build(), **PLAIN_ENCODING)
+
     def _resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         marker = SharedPath(self.spark, self.path(f"{name}/_COMPLETE_{self._inputs_digest}"))
         if marker.exists():
             log.info("continuing from the stored stage %s", name)
             return self.spark.read.parquet(self.path(name))
-        stored = self.store(name, build())
+        stored = self._build(name, build)
         marker.write()
         return stored
 

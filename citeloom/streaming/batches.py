@@ -11,6 +11,8 @@ from citeloom.sources.tables import SCHEMAS
 FILES_PER_BATCH = 1_000
 BATCHES_PER_SNAPSHOT = 32
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_deliveries(spark: SparkSession, deliveries_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table."""
@@ -20,11 +22,26 @@ def read_deliveries(spark: SparkSession, deliveries_dir: str, table: str, files_
 
 
 def process_available(
-    stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    checkpoint_dir: str,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """Hand every waiting batch to ``handle``. After a stop the last batch may be handed over once more."""
+    """Hand every waiting batch to ``handle``. After a stop the last batch may be handed over once more.
+
+    The number of ``state_partitions`` is fixed at a stream's first start, and each costs a file per batch. By
+    default it is the session's number of shuffle partitions.
+    """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    settings = stream.sparkSession.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+    try:
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()
 
 
 class BatchTable:

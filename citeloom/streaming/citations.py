@@ -15,6 +15,7 @@ def admit_cited_papers(
     out_dir: str | None = None,
     threshold: int = CITATION_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the table of the outside papers that more than ``threshold`` core papers cite.
 
@@ -39,5 +40,6 @@ def admit_cited_papers(
     def handle(changed: DataFrame, batch_id: int) -> None:
         admitted.write(changed.filter(F.col("n_citing") > threshold), batch_id)
 
-    process_available(citing_counts(outgoing), corpus.work.path("checkpoints/admitted_papers"), handle, "update")
+    checkpoint_dir = corpus.work.path("checkpoints/admitted_papers")
+    process_available(citing_counts(outgoing), checkpoint_dir, handle, "update", state_partitions)
     return admitted.read()

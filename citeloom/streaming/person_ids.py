@@ -20,6 +20,7 @@ def link_arriving_records(
     deliveries_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Link each new record to the catalog authors on its DOI whose name matches strictly.
 
@@ -40,5 +41,5 @@ def link_arriving_records(
 
     arriving = read_deliveries(spark, deliveries_dir, "author_records", files_per_batch)
     unseen = arriving.filter(is_person_id_record()).dropDuplicates(["record_id"])
-    process_available(unseen, work.path("checkpoints/arrived_person_links"), handle)
+    process_available(unseen, work.path("checkpoints/arrived_person_links"), handle, state_partitions=state_partitions)
     return links.read()

@@ -58,7 +58,11 @@ def _version_facts(lines: DataFrame) -> DataFrame:
 
 
 def monitor_updates(
-    spark: SparkSession, deliveries_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    deliveries_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Count, per day of update, the lines, the distinct versions and the versions that came over a day late.
 
@@ -77,6 +81,6 @@ def monitor_updates(
         changes = new_facts.select(F.to_date("updated"), line, version, version - timely)
         days.write(changes.toDF("update_day", *DAILY_FIGURES), batch_id)
 
-    lines = read_deliveries(spark, deliveries_dir, "works_dump", files_per_batch)
-    process_available(_version_facts(lines), work.path("checkpoints/daily_updates"), handle)
+    facts = _version_facts(read_deliveries(spark, deliveries_dir, "works_dump", files_per_batch))
+    process_available(facts, work.path("checkpoints/daily_updates"), handle, state_partitions=state_partitions)
     return days.read()

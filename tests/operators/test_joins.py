@@ -1,5 +1,7 @@
+from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from citeloom.operators.joins import BROADCAST_ROWS, balanced_join, broadcast_if_few, exclude, restrict, with_membership
@@ -44,18 +46,23 @@ def test_only_few_rows_are_broadcast(spark):
     assert broadcast_if_few(rows, BROADCAST_ROWS) is not rows
 
 
-def test_pairs_within_blocks_come_once_and_are_spread(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_pairs_within_blocks_come_once_and_are_spread(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     rows = [("hot", number) for number in range(60)]
     rows += [("cold", 60), ("cold", 61), ("lone", 62), (None, 63), (None, 64)]
     pairs = pairs_within(spark.createDataFrame(rows, "block string, id int"), ["block"], "id", tile_rows=6)
     found = rows_of(pairs.selectExpr("block", "a.id AS a", "b.id AS b", "spark_partition_id() AS task"))
     expected = [(block, a, b) for (block, b), (other, a) in combinations(rows, 2) if block and block == other]
     assert in_order(row[:3] for row in found) == in_order(expected)
-    tasks = [row[3] for row in found]
-    assert max(map(tasks.count, set(tasks))) < len(found) / 2
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 2
 
 
-def test_pairs_between_equal_a_plain_join(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_pairs_between_equal_a_plain_join_and_are_spread(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     left = spark.range(50).selectExpr("if(id < 40, 0, nullif(id, 45)) AS key", "id % 45 AS a")
     right = spark.range(20, 47).selectExpr("if(id < 40, 0, nullif(id, 45)) AS key", "id AS b")
-    assert rows_of(pairs_between(left, right, "key", tile_rows=6)) == rows_of(left.join(right, "key"))
+    found = rows_of(pairs_between(left, right, "key", tile_rows=4).withColumn("task", F.spark_partition_id()))
+    assert in_order(row[:3] for row in found) == rows_of(left.join(right, "key"))
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 2

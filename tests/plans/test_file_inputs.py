@@ -86,6 +86,12 @@ def test_library_dump(spark, tmp_path, schema_source):
     ]
 
 
+def test_library_dump_with_all_columns(spark, tmp_path):
+    _file(tmp_path / "dump/part.gz", json.dumps({"library_id": "a", "pids": [{"scheme": "doi", "value": "x"}] * 2}))
+    jobs.load_library(spark, str(tmp_path / "dump"), str(tmp_path / "out"), all_columns=True)
+    assert rows_of(jobs.multi_id_records(spark, str(tmp_path / "out")), "library_id", "dois") == [("a", ["x"])]
+
+
 def test_feed_files(spark, tmp_path):
     for day in (1, 2):
         version = {"id": "https://works.example/W1", "updated_date": f"2022-10-0{day}T00:00:00", "title": f"v{day}"}
@@ -126,6 +132,12 @@ def test_sales_file(spark, tmp_path):
     ]
 
 
+def test_sales_file_with_other_and_further_columns(spark, tmp_path):
+    sales = _file(tmp_path / "sales.csv", "Area,Item,Urgency,Day,Order no.,Sold", 'North,"nuts, salted",H,1/2/2020,7,3')
+    runs = jobs.roll_up_sales(spark, sales, headers=["Area", "Order no.", "Urgency", "Day", "Sold"])
+    assert rows_of(runs) == [("North", 1, "H", datetime.date(2020, 1, 2), 1, 3.0)]
+
+
 def test_organisation_list_file(spark, tmp_path):
     row = _record(SCHEMAS["organisations"], aff_id="a", catalog_id=0, urls="https://b.example/||http://a.example/x")
     listed = jobs.org_list_load(spark, "", _file(tmp_path / "list.tsv", row))

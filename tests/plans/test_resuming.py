@@ -18,10 +18,10 @@ def _watch(owner: type, method: str, stop_at: str | None = None):
     """Record the calls of a method, and fail the one whose first argument is ``stop_at``."""
     original = getattr(owner, method)
 
-    def call(self, name, *arguments):
+    def call(self, name, *arguments, **options):
         if name == stop_at:
             raise Stopped
-        return original(self, name, *arguments)
+        return original(self, name, *arguments, **options)
 
     return mock.patch.object(owner, method, autospec=True, side_effect=call)
 

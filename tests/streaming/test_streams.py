@@ -56,6 +56,15 @@ def test_shuffled_deliveries_with_a_stop_and_a_repeated_batch(spark, sample_dir,
     assert_same_rows(result, run_sql(specification_sql(kept), sample_dir))
 
 
+def test_state_partitions_are_set_for_the_stream_alone(spark, tmp_path):
+    (tmp_path / "deliveries").mkdir()
+    write_table(tmp_path / "deliveries/0.parquet", "works_dump", [])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.monitor_updates(spark, str(tmp_path / "deliveries"), str(tmp_path / "out"), state_partitions=2)
+    assert {folder.name for folder in tmp_path.glob("out/checkpoints/daily_updates/state/0/[0-9]*")} == {"0", "1"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_snapshots_replace_the_batches_before_them(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
