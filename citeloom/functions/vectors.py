@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from citeloom.functions.values import ColumnOrName, column, is_finite, let, or_false
 
 DIMENSIONS = 16
-MAX_WRITTEN_OUT = 32
+
+# Longer products would make the generated method so large that the JVM no longer compiles it.
+MAX_WRITTEN_OUT = 16
 
 
 def is_usable(vector: ColumnOrName, dimensions: int = DIMENSIONS) -> Column:
@@ -25,8 +27,7 @@ def _total(numbers: Column) -> Column:
 def dot(a: ColumnOrName, b: ColumnOrName, dimensions: int | None = None) -> Column:
     """The dot product. If the vectors are known to be short it is written out, and Spark then compiles it."""
     if dimensions and dimensions <= MAX_WRITTEN_OUT:
-        a, b = column(a), column(b)
-        return sum(a[place] * b[place] for place in range(dimensions))
+        return sum(F.get(a, place) * F.get(b, place) for place in range(dimensions))
     return _total(F.zip_with(a, b, lambda x, y: x * y))
 
 

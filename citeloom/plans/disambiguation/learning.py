@@ -25,6 +25,9 @@ from citeloom.sources.workspace import Workspace
 
 HELD_OUT_SETS = ("set_f", "set_g")
 
+# For training, inputs are rounded to this step, so that any number of pairs adds up to few weighted examples.
+INPUT_STEP = 0.05
+
 # The probabilities that are tried as the threshold for linking two signatures.
 THRESHOLDS = (0.3, 0.5, 0.7, 0.8, 0.9, 0.95, 0.98)
 UNTUNED_THRESHOLD = 0.5
@@ -44,35 +47,34 @@ def _model_input() -> Column:
         spelt_out & (given_a == given_b),
         spelt_out & (given_a != given_b),
     ]
-    return F.array(*(or_zero(value.cast("double")) for value in inputs))
+    # The transform also keeps these out of the pair features' generated method, which is near the JVM's limit.
+    return F.transform(F.array(*(value.cast("double") for value in inputs)), or_zero)
 
 
-def _examples(pairs: DataFrame, held_out: Sequence[str], *kept: Column | str) -> DataFrame:
-    """The pairs as model ``inputs``. Held-out pairs have no ``label``, so nothing can be learnt from them."""
+def _examples(pairs: DataFrame, *kept: Column | str) -> DataFrame:
+    """The pairs as model ``inputs``, with a ``label`` where both signatures have one."""
     same_person = (F.col("a.person_label") == F.col("b.person_label")).cast("double")
-    is_held_out = F.col("source").isin(*held_out)
-    return pairs.select(
-        *kept,
-        "score",
-        _model_input().alias("inputs"),
-        is_held_out.alias("held_out"),
-        F.when(~is_held_out, same_person).alias("label"),
-        F.when(is_held_out, same_person).alias("truth"),
-    )
+    return pairs.select(*kept, "score", _model_input().alias("inputs"), same_person.alias("label"))
 
 
-def _with_probability(examples: DataFrame, model_path: str) -> DataFrame:
-    """Fit a logistic regression to the labelled examples, save it, and score all with the saved model.
-
-    Without examples of both kinds there is nothing to learn, and the combined score stands in.
-    """
-    examples, seen = materialize_measured(examples, lowest=F.min("label"), highest=F.max("label"))
+def _fit(examples: DataFrame, model_path: str) -> LogisticRegressionModel | None:
+    """Fit a logistic regression, save it and return it as saved; None without examples of both kinds."""
+    rounded = F.transform("inputs", lambda value: F.rint(value / INPUT_STEP) * INPUT_STEP).alias("inputs")
+    weighted, seen = materialize_measured(
+        examples.dropna(subset="label").groupBy(rounded, "label").count(), lowest=F.min("label"), highest=F.max("label")
+    )
     if seen["lowest"] == seen["highest"]:
+        return None
+    learner = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4, weightCol="count", probabilityCol="chances")
+    learner.fit(weighted.withColumn("features", array_to_vector("inputs"))).write().overwrite().save(model_path)
+    return LogisticRegressionModel.load(model_path)
+
+
+def _with_probability(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Without a model the combined score stands in."""
+    if model is None:
         return examples.withColumn("probability", F.round("score", 9))
-    examples = examples.withColumn("features", array_to_vector("inputs"))
-    learner = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4, probabilityCol="chances")
-    learner.fit(examples.dropna(subset="label")).write().overwrite().save(model_path)
-    scored = LogisticRegressionModel.load(model_path).transform(examples)
+    scored = model.transform(examples.withColumn("features", array_to_vector("inputs")))
     return scored.withColumn("probability", F.round(vector_to_array("chances")[1], 6))
 
 
@@ -81,11 +83,16 @@ def same_author_classifier(
 ) -> DataFrame:
     """Learn how likely two signatures in a block are one person, and score the pairs of the held-out sets."""
     work = Workspace(spark, data_dir, out_dir)
-    examples = _examples(block_pairs(signatures_stage(work)), held_out, "record_a", "record_b")
-    scored = _with_probability(examples, work.path("same_author_model")).filter("held_out")
-    scored = work.store("same_author_pairs", scored.select("record_a", "record_b", "probability", "truth"))
-    work.report("same_author_pairs", area_under_roc(scored, "probability", "truth"))
-    return scored.drop("truth")
+    described, is_held_out = signatures_stage(work), F.col("source").isin(list(held_out))
+    training = described.filter(~is_held_out).dropna(subset="person_label")
+    model, unseen = work.side_by_side(
+        lambda: _fit(_examples(block_pairs(training)), work.path("same_author_model")),
+        lambda: _examples(block_pairs(described.filter(is_held_out)), "record_a", "record_b"),
+    )
+    scored = _with_probability(unseen, model).select("record_a", "record_b", "probability", "label")
+    scored = work.store("same_author_pairs", scored)
+    work.report("same_author_pairs", area_under_roc(scored, "probability", "label"))
+    return scored.drop("label")
 
 
 def evidence_pairs(described: DataFrame) -> DataFrame:
@@ -148,9 +155,11 @@ def signature_clustering(
     work = Workspace(spark, data_dir, out_dir)
     described = with_row_ids(comparable(signatures_stage(work)), "row")
     rows = F.col("a.row").alias("row_a"), F.col("b.row").alias("row_b")
-    examples = _examples(with_pair_features(evidence_pairs(described)), held_out, *rows)
-    scored = _with_probability(examples, work.path("clustering_model"))
-    clustered = _clusters_per_threshold(described, scored).withColumn("held_out", F.col("source").isin(*held_out))
+    examples = materialize(_examples(with_pair_features(evidence_pairs(described)), "source", *rows))
+    is_held_out = F.col("source").isin(list(held_out))
+    model = _fit(examples.filter(~is_held_out), work.path("clustering_model"))
+    clustered = _clusters_per_threshold(described, _with_probability(examples, model))
+    clustered = clustered.withColumn("held_out", is_held_out)
 
     quality = materialize(b_cubed(clustered, ["held_out", "threshold"], "cluster_id", "person_label"))
     best = quality.filter("NOT held_out").orderBy(F.round("f1", 9).desc(), F.desc("threshold")).first()

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A long job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets methods larger than this, so Spark should not generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

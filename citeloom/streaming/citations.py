@@ -19,7 +19,7 @@ def admit_cited_papers(
 ) -> DataFrame:
     """Keep the table of the outside papers that more than ``threshold`` core papers cite.
 
-    The stream's state holds only the citations that lead from the core to outside papers.
+    The stream's state holds only the citations that the core makes.
     """
     corpus = TopicCorpus(spark, data_dir, out_dir, threshold)
     core = materialize(corpus.core.select("paper_id").distinct())
@@ -30,15 +30,12 @@ def admit_cited_papers(
         "paper_id bigint, n_citing bigint",
         merge=lambda counts: counts.groupBy("paper_id").agg(F.max("n_citing").alias("n_citing")),
     )
-    outgoing = (
-        read_deliveries(spark, deliveries_dir, "paper_references", files_per_batch)
-        .join(core, "paper_id", "left_semi")
-        .join(core.toDF("cited_id"), "cited_id", "left_anti")
-        .dropDuplicates()
-    )
+    arriving = read_deliveries(spark, deliveries_dir, "paper_references", files_per_batch)
+    outgoing = arriving.join(core, "paper_id", "left_semi").dropDuplicates()
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        admitted.write(changed.filter(F.col("n_citing") > threshold), batch_id)
+        # The core is left out only after counting: a stream cannot split a much-cited paper's rows in a join.
+        admitted.write(changed.filter(F.col("n_citing") > threshold).join(core, "paper_id", "left_anti"), batch_id)
 
     checkpoint_dir = corpus.work.path("checkpoints/admitted_papers")
     process_available(citing_counts(outgoing), checkpoint_dir, handle, "update", state_partitions)

@@ -23,6 +23,7 @@ def _check(runs, name: str) -> None:
 
 
 def _plans(runs, name: str, capsys) -> str:
+    """The physical plans of everything that a job wrote or returned."""
     for frame in runs[name].frames:
         frame.explain("formatted")
     return capsys.readouterr().out
