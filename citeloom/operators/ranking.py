@@ -46,6 +46,15 @@ def with_position(
     return placed.withColumns(added).drop("_slice", "_row", "_offset", "_size")
 
 
+def with_running_total(rows: DataFrame, order: Order, value: str, total: str) -> DataFrame:
+    """Add the sum of ``value`` over the whole table's rows up to and including each row."""
+    sliced = _sorted_slices(rows, [], order)
+    before = F.sum("_sum").over(Window.orderBy("_slice")) - F.col("_sum")
+    offsets = sliced.groupBy("_slice").agg(F.sum(value).alias("_sum")).select("_slice", before.alias("_offset"))
+    within = F.sum(value).over(Window.partitionBy("_slice").orderBy("_row"))
+    return sliced.join(offsets, "_slice").withColumn(total, F.col("_offset") + within).drop("_slice", "_row", "_offset")
+
+
 def top_fraction(
     rows: DataFrame, group: Sequence[str], orders: Mapping[str, Order], fraction: Fraction, size: str
 ) -> DataFrame:

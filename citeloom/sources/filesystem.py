@@ -7,7 +7,8 @@ class SharedPath:
     """A path on the file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -26,6 +27,13 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def rename_child(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} in {self._path.toString()}")
+
+    def _child(self, name: str):
+        return self._hadoop.fs.Path(self._path, name)
+
     def write(self, content: bytes = b"") -> None:
         stream = self._files.create(self._path, True)
         try:
