@@ -3,7 +3,8 @@
 import hashlib
 import json
 import os
-from collections.abc import Callable, Sequence
+import string
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from importlib.metadata import version
 from itertools import chain
@@ -15,16 +16,20 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from citeloom.llm.arrays import offsets_of, ranges, slice_bounds
+from citeloom.llm.arrays import binary_array, joined_bytes, offsets_of, ranges, slice_bounds
 
 # Texts to all their ids end to end, and the offsets at which each text's ids begin and the last ones end.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+_LibraryCall = Callable[[list[str]], list[list[int]]]
 
 ENCODER_SLICE_BYTES = 4 << 20
 REMEMBERED_WORDS = 1_000_000
 
 _CALL_BYTES = 64 << 10
-# Parts of a tokenizer file that are known never to look across white space.
+_WORDS_PER_CALL = 256
+_WORD_MARK = "^"
+_PUNCTUATION = bytes(chr(byte) in string.punctuation.replace("_", "") for byte in range(256))
+# Parts of a tokenizer file that never look across white space, or from a letter to the punctuation after it.
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _WORDWISE_NORMALISERS = [{"type": "NFC"}, {"type": "Lowercase"}, _COLLAPSE_SPACE]
 _WORDWISE_SPLITTERS = [
@@ -35,7 +40,6 @@ _WORDWISE_SPLITTERS = [
         "invert": True,
     },
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 ]
 
 
@@ -82,16 +86,18 @@ class Tokenizer:
         encode_list = self._library_call()
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            ids, lengths = [np.empty(0, dtype="<u4")], []
-            for bounds in slice_bounds(texts, _CALL_BYTES):
-                encoded = encode_list(texts[bounds].to_pylist())
-                lengths.extend(map(len, encoded))
-                ids.append(np.fromiter(chain.from_iterable(encoded), dtype="<u4"))
-            return np.concatenate(ids), offsets_of(np.array(lengths, dtype=np.int64))
+            calls = (encode_list(texts[bounds].to_pylist()) for bounds in slice_bounds(texts, _CALL_BYTES))
+            return _end_to_end(map(_flattened, calls))
 
-        return _WordMemo(encode) if wordwise else encode
+        if not wordwise:
+            return encode
+        parts = json.loads(self.definition)
+        lowers = {"type": "Lowercase"} in _steps(parts["normalizer"], "normalizers")
+        added = [token["content"].encode().lower() for token in parts["added_tokens"]]
+        memo = _WordMemo(encode_list)
+        return lambda texts: memo.encode(_with_fewer_spellings(texts, lowers, added))
 
-    def _library_call(self) -> Callable[[list[str]], Sequence[list[int]]]:
+    def _library_call(self) -> _LibraryCall:
         if self.library == "sentencepiece":
             pieces = sentencepiece.SentencePieceProcessor(model_proto=self.definition)
             return lambda texts: pieces.encode(texts, num_threads=1)
@@ -107,11 +113,36 @@ def _steps(part: dict | None, members: str) -> list[dict]:
     return part.get(members, [part]) if part else []
 
 
+def _flattened(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(encoded), dtype="<u4"), np.fromiter(map(len, encoded), dtype=np.int64)
+
+
+def _end_to_end(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = map(np.concatenate, zip(_flattened([]), *parts))
+    return ids, offsets_of(lengths)
+
+
+def _with_fewer_spellings(texts: pa.Array, lowers: bool, added_tokens: list[bytes]) -> pa.Array:
+    """Make ``Word,`` into ``word ,`` where that is certain to give the same ids."""
+    joined, offsets = joined_bytes(texts)
+    lowered = joined.lower()
+    if any(token in lowered for token in added_tokens):
+        return texts
+    data, small = np.frombuffer(joined, dtype=np.uint8), np.frombuffer(lowered, dtype=np.uint8)
+    if lowers:
+        # A capital may combine with a following accent in another way than its small letter.
+        data = np.where(np.roll(data, -1) < 128, small, data)
+    after_letter = np.flatnonzero(np.frombuffer(joined.translate(_PUNCTUATION), dtype=bool))
+    after_letter = after_letter[small[after_letter - 1] - np.uint8(ord("a")) < 26]
+    return binary_array(np.insert(data, after_letter, ord(" ")), offsets + np.searchsorted(after_letter, offsets))
+
+
 class _WordMemo:
     """Encodes texts from the remembered ids of their words, and starts afresh when it holds too many."""
 
-    def __init__(self, encode: Encoder):
-        self._encode = encode
+    def __init__(self, encode_list: _LibraryCall):
+        self._encode_list = encode_list
+        (self._mark_ids,) = encode_list([_WORD_MARK])
         self._forget()
 
     def _forget(self) -> None:
@@ -119,18 +150,27 @@ class _WordMemo:
         self._ids = np.empty(0, dtype="<u4")
         self._offsets = np.zeros(1, dtype=np.int64)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Many words as one text are much faster, and can be told apart unless one holds the mark between them."""
+        ids = np.array(self._encode_list([f" {_WORD_MARK} ".join([*words, ""])])[0], dtype="<u4")
+        marks = np.flatnonzero(ids == self._mark_ids[0]) if len(self._mark_ids) == 1 else ()
+        if len(marks) != len(words):
+            return _flattened(self._encode_list(words))
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
     def _places(self, distinct: pa.Array) -> np.ndarray:
         places = pc.index_in(distinct, value_set=self._words).fill_null(-1).to_numpy().copy()
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = distinct.take(unknown)
-        ids, offsets = self._encode(new_words)
+        calls = (new_words.slice(first, _WORDS_PER_CALL) for first in range(0, len(new_words), _WORDS_PER_CALL))
+        ids, offsets = _end_to_end(self._encode_words(call.to_numpy(zero_copy_only=False).tolist()) for call in calls)
         self._words = pa.concat_arrays([self._words, new_words])
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
         return places
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))

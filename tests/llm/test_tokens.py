@@ -31,10 +31,11 @@ def library_encoder(name: str):
 
 def test_encoding_word_by_word_equals_the_library(monkeypatch):
     monkeypatch.setattr(tokenizer_module, "REMEMBERED_WORDS", 900)
-    parts = [*" \t\n\v\f\r\x1c\x85  ́\x00'ΣİeS1.🙂", "'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    plain = [*" \t\n\v\f\r\x1c\x85\xa0\u2003\u0301\u0307\u030c\u0338\x00'ΣİeSJI1.^_<🙂", "'s", "The"]
     chance, expected = random.Random(0), library_encoder(WORDS)
     encode = Tokenizer.load(WORDS).encoder(wordwise=True)
-    for _ in range(10):
+    for special in ["", "", "", "<|endoftext|>", "<|ENDOFTEXT|>"] * 4:
+        parts = [*chance.sample(plain, 20), special]
         texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(400)]
         ids, offsets = encode(pa.array(["left out", *texts])[1:])
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(expected, texts))
