@@ -23,7 +23,8 @@ RANK = 192
 
 _OVERSAMPLING = 16
 _NO_TERM = N_TERMS
-_SLICE_BYTES = 256 << 10
+# So many passages' rows of the thin matrix stay in the processor's cache.
+_PRODUCT_ROWS = 64
 _ASCII_SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _OTHER_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 
@@ -58,8 +59,8 @@ class Passages:
 
 
 def passage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Passages]]:
-    """Slices of the batches with their passages, few enough for the latent vectors to stay in the cache."""
-    for batch in text_slices(batches, _SLICE_BYTES):
+    """Slices of the batches with their passages."""
+    for batch in text_slices(batches):
         yield batch, Passages(batch["text"])
 
 
@@ -105,10 +106,11 @@ class LatentSpace:
 
     def entries(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passages' unit TF-IDF vectors within the known terms: entries per passage, their rows and values."""
-        weights, rows = self.weights[passages.terms], self.rows[passages.terms]
+        terms = passages.terms.astype(np.intp)
+        weights, rows = self.weights.take(terms), self.rows.take(terms)
         weights /= np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
-        known = rows >= 0
-        return known.sum(axis=1), rows[known], weights[known]
+        known = np.flatnonzero(rows >= 0)
+        return np.bincount(known // PASSAGE_WORDS, minlength=len(terms)), rows.take(known), weights.take(known)
 
     def project(self, passages: Passages) -> np.ndarray:
         """The latent vector of each passage. Those with equally many known terms are multiplied together."""
@@ -118,7 +120,9 @@ class LatentSpace:
         for count in np.unique(counts[counts > 0]):
             alike = np.flatnonzero(counts == count)
             entries = starts[alike, None] + np.arange(count)
-            latent[alike] = (values[entries][:, None, :] @ self.directions.take(rows[entries], axis=0))[:, 0]
+            their_values, their_rows = values.take(entries)[:, None, :], rows.take(entries)
+            for part in (slice(first, first + _PRODUCT_ROWS) for first in range(0, len(alike), _PRODUCT_ROWS)):
+                latent[alike[part]] = (their_values[part] @ self.directions.take(their_rows[part], axis=0))[:, 0]
         return latent
 
 
