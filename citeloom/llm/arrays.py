@@ -25,6 +25,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
     for batch in batches:
         for bounds in slice_bounds(batch["text"], max_bytes):
             yield batch[bounds]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would each hold on to the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def joined_bytes(texts: pa.Array, prefix: bytes = b"\n") -> tuple[bytes, np.ndarray]:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.llm.arrays import joined_bytes, run_starts, slice_bounds, text_slices
+from citeloom.llm.arrays import joined_bytes, run_starts, text_slices
 from citeloom.operators.joins import broadcast_if_few
 
 UNDETERMINED = "und"
@@ -174,7 +174,8 @@ def language_of(text: Column, models: LanguageModels) -> Column:
 
     @F.arrow_udf(_GUESS)
     def guess_language(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([models.guess(texts[bounds]) for bounds in slice_bounds(texts, _SLICE_BYTES)])
+        slices = text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
+        return pa.concat_arrays([models.guess(batch["text"]) for batch in slices])
 
     return guess_language(text.cast("string"))
 

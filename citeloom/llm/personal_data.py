@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from citeloom.llm.arrays import WHITE_SPACE, hash_spans, joined_bytes, offsets_of, slice_bounds, word_spans
+from citeloom.llm.arrays import WHITE_SPACE, hash_spans, joined_bytes, offsets_of, text_slices, word_spans
 from citeloom.llm.crf import ChainModel, fit_chain
 
 LABELLED_ROWS = 2000
@@ -187,12 +187,12 @@ def personal_spans(text: Column, tagger: Tagger) -> Column:
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def find_spans(texts: pa.Array) -> pa.Array:
-        spans = [[] for _ in range(len(texts))]
-        for bounds in slice_bounds(texts, _SLICE_BYTES):
-            learnt = tagger.spans(texts[bounds])
-            could_match = np.flatnonzero(pc.match_substring_regex(texts[bounds], "[0-9@]").fill_null(False))
-            for row in {*learnt, *could_match.tolist()}:
-                spans[bounds.start + row] = _merged(texts[bounds.start + row].as_py(), learnt.get(row, []))
+        spans = []
+        for batch in text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES):
+            learnt = tagger.spans(batch["text"])
+            could_match = np.flatnonzero(pc.match_substring_regex(batch["text"], "[0-9@]").fill_null(False))
+            found = {row: _merged(batch["text"][row].as_py(), learnt.get(row, [])) for row in {*learnt, *could_match}}
+            spans += [found.get(row, []) for row in range(len(batch))]
         return pa.array(spans, _SPANS)
 
     return find_spans(text.cast("string"))

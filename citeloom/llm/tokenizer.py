@@ -22,7 +22,7 @@ from citeloom.llm.arrays import binary_array, joined_bytes, offsets_of, ranges,
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _LibraryCall = Callable[[list[str]], list[list[int]]]
 
-ENCODER_SLICE_BYTES = 4 << 20
+ENCODER_SLICE_BYTES = 2 << 20
 REMEMBERED_WORDS = 1_000_000
 
 _CALL_BYTES = 64 << 10
