@@ -54,8 +54,11 @@ def _passes_luhn(digits: str) -> bool:
 
 
 def _is_valid(kind: str, value: str) -> bool:
+    if kind == "email":
+        return bool(re.search(r"(?i)\.|\bdot\b", "".join(re.split(r"(?i)@|\bat\b", value)[1:])))
     if kind == "ip":
-        return all(len(part) < 3 or len(part) == 3 and part <= "255" for part in re.findall("[1-9][0-9]*", value))
+        parts = [part.lstrip("0") for part in re.findall("[0-9]+", value)]
+        return len(parts) == 4 and all((len(part), part) <= (3, "255") for part in parts)
     digits = re.sub("[^0-9]", "", value)
     if kind == "card":
         return 13 <= len(digits) <= 19 and _passes_luhn(digits)
