@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from citeloom.functions.values import ColumnOrName, column, concat_all, let, sorted_set
 
@@ -16,18 +17,21 @@ INVERTED_INDEX = "map<string,array<bigint>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(text: ColumnOrName, struct_type: str) -> Column:
+def json_object(text: ColumnOrName, struct_type: StructType | str) -> Column:
     """Parse text that is exactly one complete JSON object; null for anything else.
 
-    ``from_json`` alone ignores whatever follows the first value, so the text is parsed inside an envelope
-    whose last member is reached only if nothing is missing or left over.
+    ``from_json`` alone ignores whatever follows the first value. So the text is parsed as the first element of an
+    array whose second must be a seal. The seal is the text's own hash, which the text cannot supply itself.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), column(text), F.lit('],"closed":true}')),
-        f"values array<{struct_type}>, closed boolean",
-        _STRICT_JSON,
-    )
-    return let(envelope, lambda e: F.when(e["closed"] & (F.size(e["values"]) == 1), e["values"][0]))
+    members = StructType.fromDDL(struct_type) if isinstance(struct_type, str) else struct_type
+    schema = StructType().add("values", ArrayType(StructType(list(members)).add("_seal", "long")))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"values":['), column(text), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+
+    def only_value(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal), values[0].dropFields("_seal"))
+
+    return let(F.from_json(sealed, schema, _STRICT_JSON)["values"], only_value)
 
 
 def text_from_index(index: ColumnOrName) -> Column:

@@ -1,14 +1,21 @@
 """Small helpers for any file system that the session can reach (HDFS, object stores, local disk)."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+_HEAD = "_head"
+_UNFINISHED = "_unfinished"
+_BUFFER_BYTES = 1 << 20
+
 
 class SharedPath:
     """A path on the file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(str(path))
+        self._gateway = spark.sparkContext._gateway
+        self._path_class = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -31,15 +38,46 @@ class SharedPath:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} in {self._path.toString()}")
 
+    def join_parts(self, file_name: str, head: bytes) -> None:
+        """Turn the part files that this run has just written here into one file that begins with ``head``.
+
+        A file system that can concatenate does so without moving data. Elsewhere the bytes are streamed.
+        """
+        names = [name for name in self.children() if name.startswith("part-")]
+        parts = [self._child(name) for name in [_HEAD, *sorted(names, key=lambda name: int(name.split("-")[1]))]]
+        joined = self._child(_UNFINISHED)
+        self._write(parts[0], head)
+        if self._files.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            self._concatenate(parts, joined)
+        else:
+            self._stream(parts, joined)
+        for part in parts:
+            self._files.delete(part, False)
+        self.rename_child(_UNFINISHED, file_name)
+
+    def _concatenate(self, parts: list, target) -> None:
+        self._write(target, b"")
+        if filled := [part for part in parts if self._files.getFileStatus(part).getLen()]:
+            sources = self._gateway.new_array(self._path_class, len(filled))
+            sources[:] = filled
+            self._files.concat(target, sources)
+
+    def _stream(self, parts: list, target) -> None:
+        copy = getattr(self._gateway.jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._files.create(target, True)) as sink:
+            for part in parts:
+                with closing(self._files.open(part)) as source:
+                    copy(source, sink, _BUFFER_BYTES, False)
+
     def _child(self, name: str):
-        return self._hadoop.fs.Path(self._path, name)
+        return self._path_class(self._path, name)
 
     def write(self, content: bytes = b"") -> None:
-        stream = self._files.create(self._path, True)
-        try:
+        self._write(self._path, content)
+
+    def _write(self, path, content: bytes) -> None:
+        with closing(self._files.create(path, True)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
 
 class TemporaryFolder(SharedPath):

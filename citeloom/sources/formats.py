@@ -1,27 +1,41 @@
 """Text formats, with one set of options for writing and reading so that values survive a round trip."""
 
+import csv
+import io
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citeloom.functions.text import json_object
+from citeloom.operators.joins import with_computed
+
 Paths = str | list[str]
 Schema = StructType | str
 
+# The column in which the checking readers keep the text of a damaged record. It is null for intact ones.
+DAMAGED = "damaged_line"
+
+
+def _as_struct(schema: Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
+
 
 @dataclass(frozen=True)
 class Delimited:
     """Delimited text. Empty text and null are the same thing in it.
 
-    With ``quoted``, values may hold separators, quotes and line breaks (RFC 4180), and each file is read by
-    one task. Without it quotes are ordinary characters and Spark can split even a single huge file.
+    With ``quoted``, values may hold separators and quotes (RFC 4180); without it quotes are ordinary characters.
+    If quoted values may also hold ``line_breaks``, each file is read by one task. Otherwise Spark splits it.
     """
 
     separator: str = ","
     header: bool = True
     quoted: bool = True
+    line_breaks: bool = True
 
     def _options(self) -> dict:
         quoting = {"quote": '"', "escape": '"'} if self.quoted else {"quote": ""}
@@ -31,9 +45,22 @@ class Delimited:
 
     def read(self, spark: SparkSession, paths: Paths, schema: Schema | None = None, **options) -> DataFrame:
         """Read files or folders. Without a schema all columns are text, unless ``inferSchema`` is given."""
-        reader = spark.read.options(**self._options(), multiLine=self.quoted).options(**options)
+        reader = spark.read.options(**self._options(), multiLine=self.quoted and self.line_breaks).options(**options)
         return reader.csv(paths, schema=schema)
 
+    def read_checked(self, spark: SparkSession, paths: Paths, schema: Schema, keys: Sequence[str] = ()) -> DataFrame:
+        """Read with `DAMAGED` set where a record has too few or many fields, a value of a wrong type, or no key."""
+        declared = _as_struct(schema)
+        rows = self.read(spark, paths, _as_struct(declared).add(DAMAGED, "string"), columnNameOfCorruptRecord=DAMAGED)
+        text = F.array_join(F.array(*(rows[f"`{name}`"].cast("string") for name in declared.names)), self.separator, "")
+        return rows.withColumn(DAMAGED, F.coalesce(DAMAGED, *(F.when(rows[key].isNull(), text) for key in keys)))
+
+    def heading(self, columns: Sequence[str]) -> str:
+        """What a file with these columns begins with."""
+        line = io.StringIO()
+        csv.writer(line, delimiter=self.separator, lineterminator="\n").writerow(columns)
+        return line.getvalue() if self.header else ""
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(
             **self._options(), emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
@@ -50,6 +77,9 @@ class Json:
         """Read plain or compressed files. Without a schema Spark infers one, at the cost of a full pass."""
         return spark.read.options(multiLine=self.multi_line, **options).json(paths, schema=schema)
 
+    def heading(self, columns: Sequence[str]) -> str:
+        return ""
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("json")
 
@@ -76,6 +106,14 @@ def schema_from_sample(spark: SparkSession, sample_file: str) -> StructType:
     return JSON_LINES.read(spark, sample_file).schema
 
 
-def read_lines(spark: SparkSession, paths: Paths, column: str = "line") -> DataFrame:
+def read_lines(spark: SparkSession, paths: Paths, column: str = "line", **options) -> DataFrame:
     """Plain text, one row per line."""
-    return spark.read.text(paths).select(F.col("value").alias(column))
+    return spark.read.text(paths, **options).select(F.col("value").alias(column))
+
+
+def parse_json_lines(lines: DataFrame, schema: Schema, key: str | None = None) -> DataFrame:
+    """Replace ``line`` by its members, with `DAMAGED` set where it is not one complete object or lacks the ``key``."""
+    record = F.col("_record")
+    kept = [name for name in lines.columns if name != "line"]
+    damaged = F.when((record[key] if key else record).isNull(), F.col("line")).alias(DAMAGED)
+    return with_computed(lines, "_record", json_object("line", _as_struct(schema))).select(*kept, "_record.*", damaged)

@@ -7,6 +7,9 @@ by column, and has a measured size from which Spark decides whether it may be br
 import tempfile
 import uuid
 import weakref
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +19,7 @@ from citeloom.sources.filesystem import TemporaryFolder
 PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 _folders: weakref.WeakKeyDictionary[DataFrame, TemporaryFolder] = weakref.WeakKeyDictionary()
+_made: ContextVar[dict[str, TemporaryFolder]] = ContextVar("scratch tables of the innermost tidy call")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path, folder = _new_folder(spark)
     rows.write.options(**PLAIN_ENCODING).mode("append").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    _folders[stored] = folder
+    _folders[stored] = _made.get({})[path.rpartition("/")[2]] = folder
     return stored
 
 
@@ -65,3 +69,25 @@ def discard(stored: DataFrame) -> None:
     folder = _folders.pop(stored, None)
     if folder:
         folder.remove()
+
+
+def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that the tables it materializes are freed on return, unless its result reads them."""
+
+    @wraps(build)
+    def run(*arguments, **options) -> DataFrame:
+        made: dict[str, TemporaryFolder] = {}
+        outer = _made.set(made)
+        try:
+            result = build(*arguments, **options)
+        finally:
+            _made.reset(outer)
+        needed = {file.split("/")[-2] for file in result.inputFiles()} if made else ()
+        for name, folder in made.items():
+            if name in needed:
+                _made.get({})[name] = folder
+            else:
+                folder.remove()
+        return result
+
+    return run

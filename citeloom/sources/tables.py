@@ -1,4 +1,4 @@
-"""The twelve input tables and their declared schemas."""
+"""The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,9 @@ SCHEMAS = {
         original_affiliation string""",
     "paper_references": "paper_id bigint, cited_id bigint",
     "paper_subjects": "paper_id bigint, subject_id bigint, score double",
+    "paper_headings": """
+        paper_id bigint, descriptor_id string, descriptor string, qualifier_id string, qualifier string,
+        is_major_topic boolean""",
     "catalog_terms": """
         term_id bigint, kind string, term_rank int, normalized_name string, display_name string,
         paper_count bigint, issn string, subject_level int, parent_id bigint, second_parent_id bigint,
@@ -39,6 +42,7 @@ SCHEMAS = {
     "paper_lists": """
         row_no bigint, list_name string, entry string, catalog_id string, doi string, title string,
         abstract string, pub_year int, author_ids array<string>""",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 
 

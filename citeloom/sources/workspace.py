@@ -4,22 +4,22 @@ import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 from threading import Lock
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from citeloom.sources.filesystem import SharedPath
-from citeloom.sources.formats import TextFormat
-from citeloom.sources.scratch import PLAIN_ENCODING, scratch_folder
+from citeloom.sources.formats import DAMAGED, TextFormat
+from citeloom.sources.scratch import PLAIN_ENCODING, scratch_folder, tidy
 from citeloom.sources.tables import SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
-SINGLE_FILE_SETTING = "spark.citeloom.export.singleFileBytes"
-SINGLE_FILE_BYTES = 512 << 20
+_NO_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Workspace:
@@ -53,10 +53,10 @@ class Workspace:
     def side_by_side(self, *steps: Callable[[], object]) -> list:
         """Run steps that do not depend on each other at the same time, and return their results in order.
 
-        One step's tasks then use the cores that another leaves idle, as a single-file export does.
+        One step's tasks then use the cores that another leaves idle.
         """
         with ThreadPoolExecutor(len(steps)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+            running = [pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step)) for step in steps]
         return [step.result() for step in running]
 
     def table(self, name: str) -> DataFrame:
@@ -68,26 +68,44 @@ class Workspace:
         (rows.repartition(files) if files else rows).write.options(**options).mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def store_intact(self, name: str, checked: DataFrame) -> DataFrame:
+        """Store the intact rows of a checking reader, and set the damaged ones aside under ``rejected/<name>``.
+
+        The files are read a second time only if they hold any damage.
+        """
+        observation, is_damaged = Observation(), F.col(DAMAGED).isNotNull()
+        counted = checked.observe(observation, F.count(DAMAGED).alias("damaged"))
+        stored = self.store(name, counted.filter(~is_damaged).drop(DAMAGED))
+        if n_damaged := observation.get["damaged"]:
+            log.warning("%d damaged lines of %s are set aside", n_damaged, name)
+        if n_damaged or self._out_dir:
+            self.store(f"rejected/{name}", checked.filter(is_damaged) if n_damaged else checked.limit(0))
+        return stored
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A stored step of a long job, from which a stopped run continues.
 
         ``build`` is skipped if an earlier run completed the stage from the same tables and parameters.
         """
-        if name not in self._stages:
-            self._stages[name] = self._resume(name, build) if self._out_dir else self._build(name, build)
+        completed = self.completed_stage(name)
+        return tidy(lambda: self.store_stage(name, build(), **PLAIN_ENCODING))() if completed is None else completed
+
+    def store_stage(self, name: str, rows: DataFrame, files: int | None = None, **options: str) -> DataFrame:
+        """Store a table and mark it as a completed stage, which later jobs with the same ``out_dir`` can use."""
+        self._stages[name] = self.store(name, rows, files, **options)
+        if self._out_dir:
+            self._marker(name).write()
         return self._stages[name]
 
-    def _build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return self.store(name, build(), **PLAIN_ENCODING)
-
-    def _resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        marker = SharedPath(self.spark, self.path(f"{name}/_COMPLETE_{self._inputs_digest}"))
-        if marker.exists():
+    def completed_stage(self, name: str) -> DataFrame | None:
+        """The stage if this or an earlier run has completed it from the same tables and parameters."""
+        if name not in self._stages and self._out_dir and self._marker(name).exists():
             log.info("continuing from the stored stage %s", name)
-            return self.spark.read.parquet(self.path(name))
-        stored = self._build(name, build)
-        marker.write()
-        return stored
+            self._stages[name] = self.spark.read.parquet(self.path(name))
+        return self._stages.get(name)
+
+    def _marker(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, self.path(f"{name}/_COMPLETE_{self._inputs_digest}"))
 
     @cached_property
     def _inputs_digest(self) -> str:
@@ -97,21 +115,19 @@ class Workspace:
         state = (versions, sorted(self._parameters.items()))
         return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
-    def export(
-        self, name: str, stored: DataFrame, text_format: TextFormat, order: Sequence[Column | str] = ()
-    ) -> None:
-        """Export a stored table, or a row-by-row view of one, as text, replacing an earlier export.
+    def export(self, name: str, rows: DataFrame, text_format: TextFormat, order: Sequence[Column | str] = ()) -> None:
+        """Export rows as a folder with one text file, replacing an earlier export.
 
-        The folder gets a single file as long as the table's measured size is one that a single task can
-        write. A larger table is written in parallel, as parts whose names follow ``order``.
+        They are sorted and formatted in parallel, and only the finished parts are joined.
         """
-        limit = int(self.spark.conf.get(SINGLE_FILE_SETTING, str(SINGLE_FILE_BYTES)))
-        folders = {unquote(file).rpartition("/")[0] for file in stored.inputFiles()}
-        if sum(SharedPath(self.spark, folder).size() for folder in folders) <= limit:
-            rows = stored.coalesce(1).sortWithinPartitions(*order) if order else stored.coalesce(1)
-        else:
-            log.warning("%s is above %s and is exported in several parts", name, SINGLE_FILE_SETTING)
-            rows = stored.orderBy(*order) if order else stored
+        writer = text_format.writer(rows.orderBy(*order) if order else rows)
+        writer.options(header=False, **_NO_SUCCESS_MARK).mode("overwrite").save(self.path(name))
+        file_name = f"part-00000.{name.rpartition('.')[2]}"
+        SharedPath(self.spark, self.path(name)).join_parts(file_name, text_format.heading(rows.columns).encode())
+        SharedPath(self.spark, self.path(f"{name}/_SUCCESS")).write()
+
+    def export_parts(self, name: str, rows: DataFrame, text_format: TextFormat) -> None:
+        """Export rows as a folder with a text file per task, replacing an earlier export."""
         text_format.writer(rows).mode("overwrite").save(self.path(name))
 
     def export_partitioned(self, name: str, rows: DataFrame, by: str) -> None:

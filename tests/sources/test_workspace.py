@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom.sources.formats import CSV
-from citeloom.sources.scratch import discard, materialize, materialize_measured, shared_folder
-from citeloom.sources.workspace import SINGLE_FILE_SETTING, Workspace
-from tests.support import data_files, only_file_lines, write_tables
+from citeloom.sources.scratch import discard, materialize, materialize_measured, shared_folder, tidy
+from citeloom.sources.workspace import Workspace
+from tests.support import only_file_lines, write_tables
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):
@@ -47,18 +47,36 @@ def test_a_stage_is_built_again_only_for_other_tables_or_parameters(spark, tmp_p
     assert stage_length(4, limit=5) == 4
 
 
-def test_an_export_is_one_file_until_it_is_too_large_for_one_task(spark, tmp_path, configure, many_partitions):
-    out = tmp_path / "with space"
-    work = Workspace(spark, None, str(out))
-    stored = work.store("numbers", spark.range(100))
-    falling = [str(number) for number in reversed(range(100))]
-    work.export("numbers.csv", stored, CSV, [F.desc("id")])
-    assert only_file_lines(out / "numbers.csv") == ["id", *falling]
-
-    configure({SINGLE_FILE_SETTING: "10"})
-    work.export("numbers.csv", stored, CSV, [F.desc("id")])
-    parts = [file.read_text().splitlines()[1:] for file in data_files(out / "numbers.csv")]
-    assert len(parts) > 1 and sum(parts, []) == falling
+@pytest.mark.parametrize("concatenating", [False, True])
+def test_an_export_is_one_ordered_file_with_one_header(spark, tmp_path, many_partitions, concatenating):
+    # Without its checksums the local file system can concatenate, as HDFS does.
+    raw = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    settings, out = spark._jsc.hadoopConfiguration(), tmp_path / "with space"
+    try:
+        for name in raw if concatenating else ():
+            settings.set(name, raw[name])
+        for length in 100, 3, 0:
+            Workspace(spark, None, str(out)).export("numbers.csv", spark.range(length), CSV, [F.desc("id")])
+            assert only_file_lines(out / "numbers.csv") == ["id", *map(str, reversed(range(length)))]
+    finally:
+        for name in raw:
+            settings.unset(name)
+
+
+def test_a_tidy_function_keeps_only_the_tables_that_its_result_reads(spark):
+    earlier, folder = materialize(spark.range(2)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.iterdir())
+
+    @tidy
+    def inner():
+        return materialize(materialize(earlier))
+
+    @tidy
+    def outer():
+        first, second = Workspace(spark, None).side_by_side(inner, inner)
+        return materialize(first).union(second)
+
+    assert (outer().count(), earlier.count(), len(set(folder.iterdir()) - before)) == (4, 2, 2)
 
 
 def test_a_partitioned_export_replaces_all_earlier_folders(spark, tmp_path, configure):
