@@ -1,7 +1,8 @@
 """Work per group: best rows, totals, nested lists and calculations that the caller supplies."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,9 @@ from citeloom.sources.scratch import materialize, materialize_measured
 
 Order = Sequence[Column | str]
 
-GROUP_ROWS_PER_CALL = 2_000_000
+# Takes rows of one group and the number of rows in the whole group. The columns have Arrow-backed types, so nulls
+# stay null and 64-bit ids keep their exact values.
+Calculation = Callable[[pd.DataFrame, int], pd.DataFrame]
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, position: str) -> DataFrame:
@@ -69,38 +72,34 @@ def nest(children: DataFrame, key: str, fields: Sequence[str], name: str) -> Dat
     return children.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
 
-def apply_to_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    calculation: Callable[[pd.DataFrame, int], pd.DataFrame],
-    schema: str,
-    max_rows: int = GROUP_ROWS_PER_CALL,
-    divisible: bool = True,
-) -> DataFrame:
-    """Run ``calculation(group, group_rows)`` on each group and gather the frames it returns.
-
-    A group of up to ``max_rows`` rows arrives whole in one call. A larger one arrives in pieces of about
-    that size, each with the row count of the whole group; if the calculation is not ``divisible`` the job
-    stops and names the group, before it can exhaust an executor's memory. Columns have Arrow-backed
-    types, so nulls stay null and 64-bit ids keep their exact values.
-    """
-    columns = rows.columns
+def _on_arrow(calculation: Calculation, schema: str) -> Callable[[pa.Table, int], pa.Table]:
     output = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(piece: pa.Table) -> pa.Table:
-        group = piece.select(columns).to_pandas(types_mapper=pd.ArrowDtype)
-        result = calculation(group, piece["_group_rows"][0].as_py())
+    def run(rows: pa.Table, group_rows: int) -> pa.Table:
+        result = calculation(rows.to_pandas(types_mapper=pd.ArrowDtype), group_rows)
         return pa.Table.from_pandas(result, schema=output, preserve_index=False)
 
-    size = F.col("_group_rows")
-    if divisible:
-        oversized = F.pmod(F.xxhash64("_row"), F.ceil(size / max_rows))
-    else:
-        group = F.to_json(F.struct(*keys))
-        oversized = F.raise_error(F.concat(F.lit("group "), group, F.lit(f" has over {max_rows} rows")))
-    return (
-        with_group_total(with_row_ids(rows, "_row"), keys, F.lit(1), "_group_rows")
-        .withColumn("_piece", F.when(size <= max_rows, 0).otherwise(oversized))
-        .groupBy(*keys, "_piece")
-        .applyInArrow(run, schema)
-    )
+    return run
+
+
+def apply_to_groups(rows: DataFrame, keys: Sequence[str], calculation: Calculation, schema: str) -> DataFrame:
+    """Call ``calculation`` once per group with all its rows, which must therefore fit into a task's memory."""
+    run = _on_arrow(calculation, schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: run(group, len(group)), schema)
+
+
+def apply_to_pieces(rows: DataFrame, keys: Sequence[str], calculation: Calculation, schema: str) -> DataFrame:
+    """Call ``calculation`` on the rows of a group wherever they lie, so that a group may have any size.
+
+    This suits calculations that treat each row by itself, and partial results that `apply_to_groups` then merges.
+    """
+    run, columns = _on_arrow(calculation, schema), rows.columns
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.table, batches):
+            numbered = batch.append_column("_row", pa.array(np.arange(len(batch))))
+            pieces = numbered.group_by([*keys, "_group_rows"], use_threads=False).aggregate([("_row", "list")])
+            for members, size in zip(pieces["_row_list"], pieces["_group_rows"].to_pylist()):
+                yield from run(batch.select(columns).take(members.values), size).to_batches()
+
+    return with_group_total(materialize(rows), keys, F.lit(1), "_group_rows").mapInArrow(per_batch, schema)

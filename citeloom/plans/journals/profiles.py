@@ -3,7 +3,6 @@
 Journals are told apart by the exact text of ``journal_id``; papers without one are left out.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 
 import pandas as pd
@@ -11,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.values import finite_or_zero, is_present
-from citeloom.operators.groups import GROUP_ROWS_PER_CALL, apply_to_groups, with_share
+from citeloom.operators.groups import Calculation, apply_to_groups, apply_to_pieces, with_share
 from citeloom.operators.ranking import top_fraction
 from citeloom.sources.formats import CSV
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 from citeloom.sources.tables import read_table
 from citeloom.sources.workspace import Workspace
 
@@ -61,6 +60,7 @@ def journal_top_papers(spark: SparkSession, data_dir: str, fraction: Fraction =
     return top_papers(read_table(spark, data_dir, "papers"), fraction)
 
 
+@tidy
 def journal_subject_weights(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fraction: Fraction = TOP_FRACTION
 ) -> DataFrame:
@@ -72,6 +72,7 @@ def journal_subject_weights(
     return weights
 
 
+@tidy
 def journal_subject_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile each journal by the scores of the subject tags on all its papers."""
     work = Workspace(spark, data_dir, out_dir)
@@ -90,17 +91,21 @@ def with_group_rows(rows: pd.DataFrame, group_rows: int) -> pd.DataFrame:
 def journal_group_rows(
     spark: SparkSession,
     data_dir: str,
-    calculation: Callable[[pd.DataFrame, int], pd.DataFrame] = with_group_rows,
+    calculation: Calculation | None = None,
     schema: str = f"{TAG_COLUMNS}, group_rows bigint",
-    max_rows: int = GROUP_ROWS_PER_CALL,
-    divisible: bool = True,
+    row_wise: bool = False,
+    merge: Calculation | None = None,
 ) -> DataFrame:
     """Hand each journal's tags, with their papers' rank and year, to the caller's pandas calculation.
 
-    The calculation gets the `TAG_COLUMNS` and returns those of ``schema``. `apply_to_groups` tells what
-    happens to a journal with more than ``max_rows`` tags.
+    The calculation gets the `TAG_COLUMNS` of a whole journal and returns the columns of ``schema``. For journals
+    too large for one task, declare it ``row_wise``, or give a ``merge`` that combines a journal's partial results;
+    it then gets a journal in pieces. By default every row is returned with the size of its group.
     """
     papers = journal_papers(read_table(spark, data_dir, "papers"))
     tags = papers.join(read_table(spark, data_dir, "paper_subjects"), "paper_id")
     rows = tags.select("journal_id", "paper_id", "subject_id", "paper_rank", "pub_year")
-    return apply_to_groups(rows, ["journal_id"], calculation, schema, max_rows, divisible)
+    if calculation and not row_wise and not merge:
+        return apply_to_groups(rows, ["journal_id"], calculation, schema)
+    results = apply_to_pieces(rows, ["journal_id"], calculation or with_group_rows, schema)
+    return apply_to_groups(results, ["journal_id"], merge, schema) if merge else results

@@ -5,11 +5,10 @@ from fractions import Fraction
 from itertools import groupby
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from citeloom.operators.groups import apply_to_groups, best_row, frequent_keys, nest, with_share
-from citeloom.operators.ranking import roll_up_runs, top_fraction, with_position
+from citeloom.operators.groups import apply_to_groups, apply_to_pieces, best_row, frequent_keys, nest, with_share
+from citeloom.operators.ranking import roll_up_runs, top_fraction, with_position, with_running_total
 from tests.support import in_order, rows_of
 
 GROUPS = ("hot", "cold", None)
@@ -68,16 +67,20 @@ def test_shares_nesting_and_frequent_keys(spark):
     assert frequent_keys(frame, ["team"], more_than=2) is None
 
 
-def test_an_oversized_group_arrives_in_pieces_that_know_its_size(spark):
+@pytest.mark.parametrize("apply", [apply_to_groups, apply_to_pieces])
+def test_a_group_arrives_whole_unless_pieces_are_asked_for(spark, configure, apply):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     big = 2**62 + 1
     frame = spark.createDataFrame([("hot", big)] * 400 + [(None, None), (None, big)], "team string, id bigint")
 
     def describe(piece, group_rows):
-        return piece.assign(piece_rows=len(piece), group_rows=group_rows)
-
-    schema = "team string, id bigint, piece_rows int, group_rows bigint"
-    result = rows_of(apply_to_groups(frame, ["team"], describe, schema, max_rows=100))
-    assert {row for row in result if row[0] is None} == {(None, None, 2, 2), (None, big, 2, 2)}
-    assert [(row[1], row[2] < 150, row[3]) for row in result if row[0]] == [(big, True, 400)] * 400
-    with pytest.raises(SparkRuntimeException, match="hot"):
-        apply_to_groups(frame, ["team"], describe, schema, max_rows=100, divisible=False).collect()
+        return piece.assign(group_rows=group_rows, piece_rows=len(piece))
+
+    result = apply(frame, ["team"], describe, "team string, id bigint, group_rows bigint, piece_rows int").collect()
+    assert in_order(row[:3] for row in result) == [("hot", big, 400)] * 400 + [(None, big, 2), (None, None, 2)]
+    assert all(row.piece_rows == row.group_rows for row in result) == (apply is apply_to_groups)
+
+
+def test_running_totals_span_partitions(spark, many_partitions):
+    totals = with_running_total(spark.range(100), ["id"], "id", "total")
+    assert sorted(totals.collect()) == [(number, number * (number + 1) // 2) for number in range(100)]

@@ -27,7 +27,7 @@ def test_every_job_explains_itself(capsys):
         ("venue_sample_export --journal-ids 1 2", "journal_ids", [1, 2]),
         ("org_case_lookup --registry-ids a", "registry_ids", ["a"]),
         ("citation_rank --conf a=b=c --conf d=e", "conf", [("a", "b=c"), ("d", "e")]),
-        ("journal_group_rows --no-divisible", "divisible", False),
+        ("journal_group_rows --row-wise", "row_wise", True),
         ("journal_group_rows --calculation tests.test_cli:first_row", "calculation", first_row),
     ],
 )
