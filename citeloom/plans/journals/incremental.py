@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.operators.checks import DataCheckError
 from citeloom.operators.groups import with_share
 from citeloom.plans.journals.profiles import journal_papers
 from citeloom.sources.filesystem import SharedPath
@@ -25,7 +26,7 @@ def tag_counts(papers: DataFrame, tags: DataFrame, *further_keys: str) -> DataFr
 
 
 class WeightTable:
-    """The stored weights, with a folder ``<number>_<delivery>`` for the state after each delivery.
+    """The stored weights, with a folder ``<number>_<delivery>_<papers>`` for the state after each delivery.
 
     A folder counts once it is written completely, so merging a delivery and recording it are one step, and a
     stop at any moment leaves the previous state in force.
@@ -40,15 +41,16 @@ class WeightTable:
             if SharedPath(spark, f"{path}/{name}/_SUCCESS").exists()
         ]
 
-    def applied(self) -> list[str]:
-        """The deliveries merged so far, in order."""
-        return [version.partition("_")[2] for version in self._versions]
+    def applied(self) -> dict[str, int]:
+        """The deliveries merged so far, in order, with their numbers of papers."""
+        names = (version.partition("_")[2].rpartition("_") for version in self._versions)
+        return {delivery: int(n_papers) for delivery, _, n_papers in names}
 
     def read(self) -> DataFrame:
         latest = [f"{self.path}/{version}" for version in self._versions[-1:]]
         return self.spark.read.schema(WEIGHTS).parquet(*latest)
 
-    def apply(self, delivery: str, counts: DataFrame) -> None:
+    def apply(self, delivery: str, n_papers: int, counts: DataFrame) -> None:
         """Merge the `tag_counts` of a delivery, unless it has been applied before."""
         if delivery in self.applied():
             return
@@ -57,7 +59,7 @@ class WeightTable:
             .groupBy("journal_id", "subject_id")
             .agg(F.sum("n_tags").alias("n_tags"), F.max("last_created").alias("last_created"))
         )
-        version = f"{len(self._versions):06d}_{delivery}"
+        version = f"{len(self._versions):06d}_{delivery}_{n_papers}"
         weights = with_share(merged, ["journal_id"], "n_tags", "weight")
         weights.write.mode("overwrite").parquet(f"{self.path}/{version}")
         self._versions.append(version)
@@ -66,18 +68,22 @@ class WeightTable:
 def journal_weights_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the catalog into the stored weights, one year of ``created_date`` at a time, undated papers last.
 
-    Years that an earlier run has applied are skipped.
+    Years that an earlier run has applied are skipped. If one has gained or lost papers since, the job stops.
     """
     work = Workspace(spark, data_dir, out_dir)
     table = WeightTable(spark, work.path("journal_weights"))
     delivery = F.coalesce(F.date_format("created_date", "yyyy"), F.lit(UNDATED))
-    pending = work.table("papers").withColumn("delivery", delivery).filter(~delivery.isin(table.applied()))
+    papers, applied = work.table("papers").withColumn("delivery", delivery), table.applied()
+    sizes = dict(sorted(papers.groupBy("delivery").count().collect()))
+    if changed := [name for name, n_papers in sizes.items() if applied.get(name, n_papers) != n_papers]:
+        raise DataCheckError(f"deliveries have changed since they were applied: {', '.join(changed)}")
 
     # One pass over the large tables serves all deliveries.
     folder = scratch_folder(spark)
-    counts = tag_counts(pending, work.table("paper_subjects"), "delivery")
+    counts = tag_counts(papers.filter(~delivery.isin(list(applied))), work.table("paper_subjects"), "delivery")
     counts.write.mode("append").partitionBy("delivery").parquet(folder)
-    for entry in SharedPath(spark, folder).children():
-        if entry.startswith("delivery="):
-            table.apply(entry.partition("=")[2], spark.read.schema(COUNTS).parquet(f"{folder}/{entry}"))
+    written = SharedPath(spark, folder).children()
+    for name, n_papers in sizes.items():
+        own = [f"{folder}/{entry}" for entry in written if entry == f"delivery={name}"]
+        table.apply(name, n_papers, spark.read.schema(COUNTS).parquet(*own))
     return table.read()

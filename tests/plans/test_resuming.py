@@ -46,12 +46,12 @@ def test_only_the_missing_stages_are_built(spark, awkward, tmp_path, name, remai
 
 def test_deliveries_are_applied_once_each_and_oldest_first(spark, awkward, tmp_path):
     expected = awkward["journal_weights_incremental"].rows
-    deliveries = WeightTable(spark, f"{awkward.out_dir}/journal_weights").applied()
+    deliveries = list(WeightTable(spark, f"{awkward.out_dir}/journal_weights").applied())
     assert deliveries == sorted(deliveries) and deliveries[-1] == "undated"
 
     with _watch(WeightTable, "apply", stop_at=deliveries[2]), pytest.raises(Stopped):
         jobs.journal_weights_incremental(spark, awkward.data_dir, str(tmp_path))
-    assert WeightTable(spark, f"{tmp_path}/journal_weights").applied() == deliveries[:2]
+    assert list(WeightTable(spark, f"{tmp_path}/journal_weights").applied()) == deliveries[:2]
     for _ in range(2):
         assert_same_rows(jobs.journal_weights_incremental(spark, awkward.data_dir, str(tmp_path)).toArrow(), expected)
-        assert WeightTable(spark, f"{tmp_path}/journal_weights").applied() == deliveries
+        assert list(WeightTable(spark, f"{tmp_path}/journal_weights").applied()) == deliveries
