@@ -1,89 +1,150 @@
-"""A topic model of the abstracts (latent Dirichlet allocation, trained online)."""
+"""A topic model of the abstracts: latent Dirichlet allocation by batch variational Bayes (Blei, Ng and Jordan, 2003).
+
+Every pass reads every abstract. Words are hashed into a fixed number of features, which bounds the model without
+leaving any out. Expected counts are added up as integers, so the result does not depend on the partitioning.
+"""
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.values import is_present
+from citeloom.operators.groups import best_row
+from citeloom.operators.joins import broadcast_if_few
 from citeloom.plans.catalog.abstracts import abstract_text_rebuild
-from citeloom.sources.scratch import materialize_measured
+from citeloom.sources.scratch import materialize_measured, tidy
 from citeloom.sources.workspace import Workspace
 
-TOPIC_WORDS = "topic int, position int, word string, weight double"
-
-VOCABULARY_SIZE = 100_000
+N_FEATURES = 1 << 18
+PASSES = 10
 LEADING_WORDS = 15
 WEIGHT_DECIMALS = 8
 SEED = 1
 
-# Words in more than this share of the abstracts carry no topic. Small collections keep all their words.
+# Words in more than this share of the abstracts carry no topic.
 MAX_DOCUMENT_SHARE = 0.3
-MIN_DOCUMENTS_TO_PRUNE = 100
-
-# Training takes at least MIN_UPDATES batches, and as many more as it needs for one pass over the collection.
-BATCH_DOCUMENTS = 5_000
-MIN_UPDATES = 10
-MAX_UPDATES = 200
-DOCUMENTS_PER_TASK = 100_000
-MIN_TASKS = 8
-
-
-def _vocabulary(documents: DataFrame, n_documents: int) -> list[str]:
-    """The most widespread words. Ties are broken by the word, since the learnt topics depend on this order."""
-    uses = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    if n_documents >= MIN_DOCUMENTS_TO_PRUNE:
-        uses = uses.filter(F.col("count").between(2, MAX_DOCUMENT_SHARE * n_documents))
-    return [row.word for row in uses.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-
-
-def _fit_topics(counts: DataFrame, n_documents: int, n_topics: int) -> LDAModel:
-    updates = min(MAX_UPDATES, max(MIN_UPDATES, math.ceil(n_documents / BATCH_DOCUMENTS)))
-    batch_share = min(1.0, max(BATCH_DOCUMENTS / n_documents, 1 / updates))
-    # Batches are drawn per partition, so a layout that follows from the data alone makes training repeatable.
-    tasks = max(MIN_TASKS, math.ceil(n_documents / DOCUMENTS_PER_TASK))
-    laid_out = counts.repartition(tasks, "paper_id").sortWithinPartitions("paper_id")
-    lda = LDA(k=n_topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=SEED)
-    return lda.fit(laid_out)
-
-
-def _leading_words(spark: SparkSession, model: LDAModel, vocabulary: list[str]) -> DataFrame:
-    words = [
-        (topic.topic, place, vocabulary[index], weight)
-        for topic in model.describeTopics(LEADING_WORDS).collect()
-        for place, (index, weight) in enumerate(zip(topic.termIndices, topic.termWeights), start=1)
+
+_PRIOR = 0.1
+_REFINEMENTS = 8
+_COUNT_UNIT = 1 << 16
+_SLICE_ROWS = 200
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    shifted = x + 2.5
+    return (shifted + 1 / (24 * shifted)) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+
+
+def _sum_by(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(groups, kind="stable")
+    distinct, starts = np.unique(groups[order], return_index=True)
+    return distinct, np.add.reduceat(values[order], starts)
+
+
+@dataclass(frozen=True)
+class Topics:
+    """The features in use, in ascending order, and how strongly each (row) speaks for each topic (column)."""
+
+    features: np.ndarray
+    affinity: np.ndarray
+
+    @classmethod
+    def from_counts(cls, features: np.ndarray, counts: np.ndarray) -> "Topics":
+        return cls(features, _exp_digamma(counts + _PRIOR) / _exp_digamma((counts + _PRIOR).sum(axis=0) + _PRIOR))
+
+    def explain(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each document's topic weights and, for every use of a feature, its row and its shares in the topics."""
+        rows = pc.index_in(pc.list_flatten(documents), value_set=pa.array(self.features)).fill_null(-1).to_numpy()
+        owners = np.repeat(np.arange(len(documents)), pc.list_value_length(documents))[rows >= 0]
+        rows = rows[rows >= 0]
+        filled, starts = np.unique(owners, return_index=True)
+        affinity = self.affinity[rows].T.copy()
+        mass = np.ones((len(affinity), len(documents)))
+        for _ in range(_REFINEMENTS):
+            shares = affinity * _exp_digamma(mass).take(owners, axis=1)
+            shares /= shares.sum(axis=0)
+            mass[:, filled] = _PRIOR + np.add.reduceat(shares, starts, axis=1)
+        return (mass / mass.sum(axis=0)).T, rows, shares.T
+
+
+def _feature(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(N_FEATURES))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, _SLICE_ROWS) for batch in batches for first in range(0, len(batch), _SLICE_ROWS))
+
+
+def expected_counts(documents: DataFrame, topics: Topics) -> np.ndarray:
+    """How often each topic is expected to have produced each feature, over all ``features`` of all documents."""
+    names = [f"topic_{topic}" for topic in range(topics.affinity.shape[1])]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(topics.affinity.shape, dtype=np.int64)
+        for batch in _slices(batches):
+            _, rows, shares = topics.explain(batch["features"])
+            rows, sums = _sum_by(rows, np.rint(shares * _COUNT_UNIT).astype(np.int64))
+            totals[rows] += sums
+        rows = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch({"row": rows, **dict(zip(names, totals[rows].T))})
+
+    partial = documents.select("features").mapInArrow(count, ", ".join(f"{name} bigint" for name in ["row", *names]))
+    rows, *sums = partial.groupBy("row").sum(*names).toArrow().columns
+    counts = np.zeros(topics.affinity.shape)
+    counts[rows.to_numpy()] = np.column_stack(sums) / _COUNT_UNIT
+    return counts
+
+
+def _fit(documents: DataFrame, n_documents: int, n_topics: int, passes: int) -> Topics:
+    uses = documents.select(F.explode(F.array_distinct("features")).alias("feature")).groupBy("feature").count()
+    telling = uses.filter(F.col("count") <= math.ceil(MAX_DOCUMENT_SHARE * n_documents))
+    features = np.sort(telling.toArrow()["feature"].to_numpy())
+    topics = Topics.from_counts(features, np.random.default_rng(SEED).gamma(5, size=(len(features), n_topics)))
+    for _ in range(passes):
+        topics = Topics.from_counts(features, expected_counts(documents, topics))
+    return topics
+
+
+def _leading_words(documents: DataFrame, topics: Topics) -> DataFrame:
+    """Each topic's strongest features, named by the commonest word that is hashed to them."""
+    leading = [
+        (topic, place, int(topics.features[row]), float(affinity[row]))
+        for topic, affinity in enumerate(topics.affinity.T)
+        for place, row in enumerate(np.argsort(-affinity, kind="stable")[:LEADING_WORDS], start=1)
     ]
-    return spark.createDataFrame(words, TOPIC_WORDS).coalesce(1)
+    listed = documents.sparkSession.createDataFrame(leading, "topic int, position int, feature int, weight double")
+    words = documents.select(F.explode("words").alias("word")).withColumn("feature", _feature(F.col("word")))
+    uses = words.join(broadcast_if_few(listed, len(leading)), "feature").groupBy("topic", "position", "word", "weight")
+    return best_row(uses.count(), ["topic", "position"], [F.desc("count"), "word"]).drop("count")
 
 
+@tidy
 def abstract_topic_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = 20
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = 20, passes: int = PASSES
 ) -> DataFrame:
     """Learn topics from the abstracts, and store each topic's leading words and each paper's topic weights.
 
-    An abstract without any word of the vocabulary gets equal weights.
+    An abstract that has only the commonest words gets equal weights.
     """
     work = Workspace(spark, data_dir, out_dir)
     words = F.regexp_extract_all(F.lower("abstract"), F.lit(r"[\p{L}\p{M}]+"), 0).alias("words")
-    abstracts = abstract_text_rebuild(spark, data_dir).filter(is_present("abstract"))
-    documents, found = materialize_measured(abstracts.select("paper_id", words), documents=F.count("*"))
-
-    vocabulary = _vocabulary(documents, found["documents"])
-    equal_weights = weights = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    topic_words = spark.createDataFrame([], TOPIC_WORDS)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        counts = counter.transform(documents).drop("words")
-        model = _fit_topics(counts, found["documents"], n_topics)
-        topic_words = _leading_words(spark, model, vocabulary)
-        documents = model.transform(counts).withColumn("inferred", vector_to_array("topicDistribution"))
-        rounded = F.transform("inferred", lambda weight: F.round(weight, WEIGHT_DECIMALS))
-        weights = F.when(F.array_max("inferred") > 0, rounded).otherwise(equal_weights)
-
-    work.store("topic_words", topic_words)
-    top_topic = (F.array_position("weights", F.array_max("weights")) - 1).cast("int").alias("top_topic")
-    weighted = documents.withColumn("weights", weights).select("paper_id", top_topic, "weights")
-    return work.store("paper_topics", weighted)
+    abstracts = abstract_text_rebuild(spark, data_dir).filter(is_present("abstract")).select("paper_id", words)
+    hashed = abstracts.withColumn("features", F.transform("words", _feature))
+    documents, found = materialize_measured(hashed, documents=F.count("*"))
+    topics = _fit(documents, found["documents"], n_topics, passes)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            weights = topics.explain(batch["features"])[0].round(WEIGHT_DECIMALS)
+            top_topic = weights.argmax(axis=1).astype(np.int32)
+            yield pa.record_batch({"paper_id": batch["paper_id"], "top_topic": top_topic, "weights": weights.tolist()})
+
+    work.store("topic_words", _leading_words(documents, topics))
+    weighed = documents.drop("words").mapInArrow(weigh, "paper_id bigint, top_topic int, weights array<double>")
+    return work.store("paper_topics", weighed)
