@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.groups import with_row_ids
 from citeloom.operators.joins import balanced_join
-from citeloom.sources.scratch import discard, materialize, materialize_measured
+from citeloom.sources.scratch import discard, materialize, materialize_measured, tidy
 
 # Contraction stops once it has left no more edges than this, a few megabytes.
 REMAINDER_EDGES = 200_000
@@ -81,6 +81,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     return labels
 
 
+@tidy
 def components_by_tokens(tokens: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
     """``(node, component)`` for ``(node, token)`` rows, where nodes that share a token are linked.
 
@@ -106,6 +107,7 @@ def with_cluster(nodes: DataFrame, labels: DataFrame, key: Sequence[str]) -> Dat
     return balanced_join(members, clusters, ["component"]).drop("node", "component")
 
 
+@tidy
 def cluster_by_tokens(rows: DataFrame, key: Sequence[str], tokens: Column) -> DataFrame:
     """Cluster rows with a unique ``key`` through the elements of an array of ``tokens`` that they share."""
     nodes = with_row_ids(rows.select(*key, tokens.alias("tokens")), "node")

@@ -35,17 +35,23 @@ def pairs_within(rows: DataFrame, block: Sequence[str], key: str, tile_rows: int
 
     stripes = F.ceil(size / tile_rows)
     sized = balanced_join(rows, sizes, [*block, "_all"])
+    stripe = F.pmod(F.xxhash64(key), stripes)
     tile = [*block, "_stripe_a", "_stripe_b"]
-    a, b = (
+    # Only the tiles on and below the diagonal are built.
+    ours, theirs = (
         sized.select(
             *block,
-            F.pmod(F.xxhash64(key), stripes).alias(f"_stripe_{own}"),
-            F.explode(F.sequence(F.lit(0), stripes - 1)).alias(f"_stripe_{other}"),
+            stripe.alias(f"_stripe_{own}"),
+            F.explode(F.sequence(first, last)).alias(f"_stripe_{other}"),
             F.struct(*fields).alias(own),
         ).repartition(_tasks_for(rows, total["pairs"]), *tile)
-        for own, other in ("ab", "ba")
+        for own, other, first, last in (("a", "b", F.lit(0), stripe), ("b", "a", stripe, stripes - 1))
     )
-    return a.join(b, tile).filter(F.col("a")[key] > F.col("b")[key]).select(*block, "a", "b")
+    a, b = F.col("a"), F.col("b")
+    in_order = a[key] > b[key]
+    pairs = ours.join(theirs, tile).filter(in_order | (F.col("_stripe_a") != F.col("_stripe_b")))
+    greater, smaller = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
+    return pairs.select(*block, greater.alias("a"), smaller.alias("b"))
 
 
 def pairs_between(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.groups import Order
 from citeloom.operators.joins import balanced_join
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 
 
 def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -55,6 +55,7 @@ def with_running_total(rows: DataFrame, order: Order, value: str, total: str) ->
     return sliced.join(offsets, "_slice").withColumn(total, F.col("_offset") + within).drop("_slice", "_row", "_offset")
 
 
+@tidy
 def top_fraction(
     rows: DataFrame, group: Sequence[str], orders: Mapping[str, Order], fraction: Fraction, size: str
 ) -> DataFrame:
@@ -69,6 +70,7 @@ def top_fraction(
     return rows.filter(leading)
 
 
+@tidy
 def roll_up_runs(
     rows: DataFrame,
     group: Sequence[str],

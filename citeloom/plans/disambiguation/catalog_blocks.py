@@ -5,19 +5,17 @@ the full key of another author of the paper. Each authorship offers a token for
 follow from the shared tokens, so the size of a block never turns into pairs.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.operators.components import components_by_tokens, with_cluster
-from citeloom.operators.groups import best_row, frequent_keys, top_rows
-from citeloom.operators.joins import balanced_join, union_all
+from citeloom.operators.components import REMAINDER_EDGES, components_by_tokens, with_cluster
+from citeloom.operators.groups import best_row, frequent_keys, top_rows, with_group_total, with_row_ids
+from citeloom.operators.joins import balanced_join, restrict, union_all
 from citeloom.plans.authors.rows import catalog_authorships
-from citeloom.sources.scratch import materialize, materialize_measured
+from citeloom.sources.scratch import materialize, tidy
 from citeloom.sources.workspace import Workspace
 
-# A team is large if it has more authors than this and than the square root of all authorships.
+# Up to this size a team's authors are simply paired.
 LARGE_TEAM = 100
 
 
@@ -27,18 +25,31 @@ def _with_colleagues(rows: DataFrame, team_members: DataFrame) -> DataFrame:
     return paired.filter("colleague != full_key").select("node", "short_key", "colleague")
 
 
-def _large_team_colleagues(rows: DataFrame, offered: DataFrame) -> DataFrame:
-    """For the rows of large teams, just the colleagues needed to make every link that all of them would make.
+def _tokens(colleagues: DataFrame) -> DataFrame:
+    return colleagues.select("node", F.concat_ws(" ", "short_key", "colleague").alias("token"))
+
+
+def _members(rows: DataFrame) -> DataFrame:
+    """Each paper's colleagues, with the number ``n_papers`` of these papers that they are on."""
+    members = rows.selectExpr("paper_id", "full_key AS colleague").distinct()
+    return materialize(with_group_total(members, ["colleague"], F.lit(1), "n_papers"))
 
-    A team of n has n² pairs of author and colleague, but there can only be few large teams.
-    """
-    members = materialize(rows.selectExpr("paper_id", "full_key AS colleague").distinct())
 
-    # Between two large teams, or within one, three common members stand for all: at most two of them are
-    # the two authors themselves.
-    common = members.join(members.withColumnRenamed("paper_id", "other_id"), "colleague")
-    witnesses = top_rows(common, ["paper_id", "other_id"], ["colleague"], 3, "place")
-    among_large = _with_colleagues(rows, witnesses.select("paper_id", "colleague").distinct())
+def _witnesses(members: DataFrame) -> DataFrame:
+    """Within a team three members stand for all, as at most two are the linked authors themselves."""
+    return top_rows(members, ["paper_id"], [F.desc("n_papers"), "colleague"], 3, "place").drop("place")
+
+
+def _large_team_colleagues(rows: DataFrame, members: DataFrame, offered: DataFrame) -> DataFrame:
+    """For the rows of large teams, just the colleagues needed to make every link that all of them would make."""
+    # The most constant members of a collaboration link nearly all its rows. Only the names that they leave in
+    # several clusters are paired with all colleagues.
+    witnessed = materialize(_with_colleagues(rows, _witnesses(members)))
+    clustered = rows.join(components_by_tokens(_tokens(witnessed)), "node", "left")
+    cluster = F.coalesce("component", "node")
+    divided = clustered.groupBy("short_key").agg((F.min(cluster) < F.max(cluster)).alias("divided")).filter("divided")
+    unsettled = restrict(rows, divided, "short_key")
+    among_large = witnessed.union(_with_colleagues(unsettled, members.filter("n_papers > 1")))
 
     # Towards small teams only what those offer matters. A team's authors with one short key are linked among
     # themselves already, so two of them with different names answer for all.
@@ -49,30 +60,33 @@ def _large_team_colleagues(rows: DataFrame, offered: DataFrame) -> DataFrame:
     return among_large.union(answered.filter("colleague != full_key").select(*among_large.columns))
 
 
-def cluster_authorships(authorships: DataFrame, large_team: int | None = None) -> DataFrame:
-    """Add ``cluster``, the ids of the cluster's first row, and ``cluster_size`` to catalog authorships."""
-    numbered = authorships.drop("doi", "name").withColumn("node", F.monotonically_increasing_id())
-    nodes, counted = materialize_measured(numbered, rows=F.count("*"))
+def linking_tokens(nodes: DataFrame, large_team: int = LARGE_TEAM) -> DataFrame:
+    """``(node, token)`` rows that make all links. Names and colleagues that cannot make one are not expanded."""
     named = nodes.dropna(subset="short_key")
-    limit = large_team or max(LARGE_TEAM, math.isqrt(counted["rows"]))
-    large = frequent_keys(named, ["paper_id"], limit)
-
-    in_small = named if large is None else named.join(large, "paper_id", "left_anti")
-    colleagues = _with_colleagues(in_small, in_small.selectExpr("paper_id", "full_key AS colleague"))
+    ambiguous = materialize(restrict(named, named.groupBy("short_key").count().filter("count > 1"), "short_key"))
+    members, large = _members(named), frequent_keys(named, ["paper_id"], large_team)
+    telling = members.filter("n_papers > 1").union(_witnesses(members).filter("n_papers = 1"))
+    in_small = ambiguous if large is None else ambiguous.join(large, "paper_id", "left_anti")
+    colleagues = _with_colleagues(in_small, telling)
     if large is not None:
-        in_large = named.join(large, "paper_id", "left_semi")
-        colleagues = colleagues.union(materialize(_large_team_colleagues(in_large, colleagues)))
+        in_large, teams = (rows.join(large, "paper_id", "left_semi") for rows in (ambiguous, named))
+        colleagues = materialize(colleagues)
+        colleagues = colleagues.union(_large_team_colleagues(in_large, _members(teams), colleagues))
 
     # No name key holds a space or a hash sign, so tokens of different meaning never coincide.
-    affiliations = named.withColumn("affiliation_id", F.explode("affiliation_ids"))
-    tokens = union_all(
-        [
-            colleagues.select("node", F.concat_ws(" ", "short_key", "colleague").alias("token")),
-            affiliations.select("node", F.concat_ws("#", "short_key", "affiliation_id").alias("token")),
-        ]
-    )
-    members = nodes.select("node", "paper_id", "author_id", "short_key")
-    return with_cluster(members, components_by_tokens(tokens), ["paper_id", "author_id"])
+    affiliations = ambiguous.withColumn("affiliation_id", F.explode("affiliation_ids"))
+    by_affiliation = affiliations.select("node", F.concat_ws("#", "short_key", "affiliation_id").alias("token"))
+    return union_all([_tokens(colleagues), by_affiliation])
+
+
+@tidy
+def cluster_authorships(
+    authorships: DataFrame, large_team: int = LARGE_TEAM, remainder_edges: int = REMAINDER_EDGES
+) -> DataFrame:
+    """Add ``cluster``, the ids of the cluster's first row, and ``cluster_size`` to catalog authorships."""
+    nodes = with_row_ids(authorships.drop("doi", "name"), "node")
+    labels = components_by_tokens(materialize(linking_tokens(nodes, large_team)), remainder_edges)
+    return with_cluster(nodes.select("node", "paper_id", "author_id", "short_key"), labels, ["paper_id", "author_id"])
 
 
 def catalog_name_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:

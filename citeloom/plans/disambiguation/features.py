@@ -106,7 +106,7 @@ def signature_feature_rows(spark: SparkSession, data_dir: str, out_dir: str | No
     """Export each signature with its affiliations, co-authors, subjects and paper vector."""
     work = Workspace(spark, data_dir, out_dir)
     rows = signatures_stage(work).select(*SIGNATURE_COLUMNS)
-    work.export("signatures.json", rows, JSON_LINES)
+    work.export_parts("signatures.json", rows, JSON_LINES)
     return rows
 
 

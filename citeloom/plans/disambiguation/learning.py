@@ -1,6 +1,8 @@
 """Learning from the labelled sets which signatures are the same person."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from citeloom.functions.values import or_zero
 from citeloom.operators.components import connected_components, with_cluster
 from citeloom.operators.groups import with_row_ids
-from citeloom.operators.joins import balanced_join
 from citeloom.operators.metrics import area_under_roc, b_cubed
+from citeloom.operators.pairs import pairs_within
 from citeloom.plans.disambiguation.features import (
     BLOCK,
     PAIR_FEATURES,
@@ -20,7 +22,7 @@ from citeloom.plans.disambiguation.features import (
     signatures_stage,
     with_pair_features,
 )
-from citeloom.sources.scratch import materialize, materialize_measured
+from citeloom.sources.scratch import materialize, materialize_measured, tidy
 from citeloom.sources.workspace import Workspace
 
 HELD_OUT_SETS = ("set_f", "set_g")
@@ -78,6 +80,7 @@ def _with_probability(examples: DataFrame, model: LogisticRegressionModel | None
     return scored.withColumn("probability", F.round(vector_to_array("chances")[1], 6))
 
 
+@tidy
 def same_author_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out: Sequence[str] = HELD_OUT_SETS
 ) -> DataFrame:
@@ -96,38 +99,10 @@ def same_author_classifier(
 
 
 def evidence_pairs(described: DataFrame) -> DataFrame:
-    """Pairs worth judging, as structs ``a`` and ``b``; their number is linear in the signatures.
-
-    Within a block, the signatures with the same spelling, given name, affiliation, colleague or subject form
-    an evidence group, and each is paired with the first and the last member of its groups.
-    """
-    kinds = {
-        "name": F.array("full_key"),
-        "given": F.array_compact(F.array("given_name")),
-        "affiliation": F.col("affiliations"),
-        "colleague": F.col("colleagues"),
-        "subject": F.col("subject_ids"),
-    }
-
-    def tagged(kind: str) -> Column:
-        return F.transform(kinds[kind], lambda value: F.xxhash64(F.lit(kind), value))
-
-    group = [*BLOCK, "evidence"]
-    members = described.dropna(subset="block").select(
-        "record_id", *BLOCK, F.explode(F.concat(*map(tagged, kinds))).alias("evidence")
-    )
-    anchors = members.groupBy(*group).agg(F.array(F.min("record_id"), F.max("record_id")).alias("anchors"))
-    pairs = (
-        balanced_join(members, anchors, group)
-        .select("source", "record_id", F.explode("anchors").alias("anchor"))
-        .filter("record_id != anchor")
-        .selectExpr("source", "greatest(record_id, anchor) AS id_a", "least(record_id, anchor) AS id_b")
-        .distinct()
-    )
-    for side in "ab":
-        signature = described.select(F.col("record_id").alias(f"id_{side}"), F.struct("*").alias(side))
-        pairs = pairs.join(signature, f"id_{side}")
-    return pairs.select("source", "a", "b")
+    """All pairs in a block that share a spelling, given name, affiliation, colleague or subject, computed in tiles."""
+    equal = (F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("full_key", "given_name"))
+    shared = (F.arrays_overlap(f"a.{name}", f"b.{name}") for name in ("affiliations", "colleagues", "subject_ids"))
+    return pairs_within(described, BLOCK, "record_id").filter(reduce(operator.or_, [*equal, *shared]))
 
 
 def _clusters_per_threshold(described: DataFrame, scored: DataFrame) -> DataFrame:
@@ -144,6 +119,7 @@ def _clusters_per_threshold(described: DataFrame, scored: DataFrame) -> DataFram
     return clustered.withColumn("cluster_id", F.col("cluster.record_id"))
 
 
+@tidy
 def signature_clustering(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out: Sequence[str] = HELD_OUT_SETS
 ) -> DataFrame:

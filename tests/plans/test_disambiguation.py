@@ -3,7 +3,8 @@ from itertools import combinations
 
 import pytest
 
-from citeloom.plans.disambiguation.catalog_blocks import cluster_authorships
+from citeloom.plans.disambiguation.catalog_blocks import cluster_authorships, linking_tokens
+from citeloom.plans.disambiguation.learning import evidence_pairs
 from tests import brute_force
 from tests.support import in_order, rows_of
 
@@ -42,6 +43,21 @@ def test_the_shortcut_for_large_teams_loses_no_link(spark, large_team):
             short_key = f"{world}{chance.choice('abcde')}"
             keys = (None, None) if chance.random() < 0.05 else (short_key + chance.choice("xy"), short_key)
             authorships.append((paper, author, *keys, [1] if chance.random() < 0.1 else []))
-    clustered = cluster_authorships(spark.createDataFrame(authorships, AUTHORSHIPS), large_team)
+    clustered = cluster_authorships(spark.createDataFrame(authorships, AUTHORSHIPS), large_team, remainder_edges=20)
     found = clustered.selectExpr("paper_id AS paper", "author_id AS author", "cluster.*", "cluster_size")
     assert rows_of(found) == _compare_all_pairs(authorships)
+
+
+def test_a_large_collaboration_makes_three_tokens_per_authorship(spark):
+    keys = (f"'n' || (id % 1000 + id div 1000) AS {key}" for key in ("full_key", "short_key"))
+    unaffiliated = "array_repeat(id, 0) AS affiliation_ids"
+    nodes = spark.range(50_000).selectExpr("id AS node", "id div 1000 AS paper_id", *keys, unaffiliated)
+    assert 140_000 < linking_tokens(nodes).count() <= 150_000
+
+
+def test_all_signatures_that_share_evidence_are_compared(spark):
+    rows = [(record, "set_a", "jli", f"key{record}", None, [1] if record < 5 else [], [], []) for record in range(1, 6)]
+    sets = ", ".join(f"{name} array<long>" for name in ("affiliations", "colleagues", "subject_ids"))
+    schema = f"record_id long, source string, block string, full_key string, given_name string, {sets}"
+    pairs = evidence_pairs(spark.createDataFrame(rows, schema)).select("b.record_id", "a.record_id")
+    assert sorted(pairs.collect()) == list(combinations(range(1, 5), 2))
