@@ -1,7 +1,10 @@
 """The organisation list as typed rows, and the gaps in its ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from citeloom.functions.text import bare_url, split_set
 from citeloom.functions.values import is_present, number_or_null, or_empty, sorted_set_agg, text_or_null
@@ -10,6 +13,7 @@ from citeloom.operators.ranking import with_position
 from citeloom.plans.knowledge import extracts
 from citeloom.sources.formats import HEADERLESS_TSV
 from citeloom.sources.tables import SCHEMAS, read_table
+from citeloom.sources.workspace import Workspace
 
 LIST_SEPARATOR = "||"
 SOURCE_IDS = ("catalog_id", "directory_id", "registry_id")
@@ -17,19 +21,23 @@ LISTS = ("names", "urls", "pages", "acronyms", "kb_ids")
 DETAILS = ("city", "country_code", "latitude", "longitude", "paper_count")
 
 
-def typed_rows(raw: DataFrame) -> DataFrame:
+def typed_rows(raw: DataFrame, further_lists: Sequence[str] = (), further_values: Sequence[str] = ()) -> DataFrame:
     """Lists become sorted sets, and empty text and 0 become null."""
-    types = dict(raw.dtypes)
     lists = ("normalized_names", bare_url("urls"), "page_urls", "acronyms", "kb_ids")
 
     def present(name: str) -> Column:
-        return (text_or_null(name) if types[name] == "string" else number_or_null(name)).alias(name)
+        kind = raw.schema[name].dataType
+        if isinstance(kind, NumericType):
+            return number_or_null(name).alias(name)
+        return text_or_null(name).alias(name) if isinstance(kind, StringType) else F.col(name)
 
     return raw.select(
         "aff_id",
         *map(present, (*SOURCE_IDS, "name")),
         *(split_set(joined, LIST_SEPARATOR).alias(name) for name, joined in zip(LISTS, lists)),
         *map(present, DETAILS),
+        *(split_set(name, LIST_SEPARATOR).alias(name) for name in further_lists),
+        *map(present, further_values),
     )
 
 
@@ -54,9 +62,9 @@ def org_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("aff_id", "gap", "position", "name", "paper_count")
 
 
-def org_id_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_id_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Propose a registry id where the knowledge base pairs a row's directory id with exactly one."""
-    entities = extracts.read_entities(spark, data_dir, extracts.PROPERTIES["registry_id"])
+    entities = extracts.read_entities(Workspace(spark, data_dir, out_dir), extracts.PROPERTIES["registry_id"])
     known = (
         extracts.organisations(entities)
         .filter(is_present("directory_id") & is_present("registry_id"))

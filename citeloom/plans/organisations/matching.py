@@ -4,10 +4,12 @@ Two rows match if they have the same country and share a name and an address. Mo
 to a few rows, which are paired directly. *Stock* elements, such as "central laboratory" or a portal's address,
 belong to so many that pairing them all would be quadratic. But two rows that share nothing else match and score
 just as their *outlines* do, which are their stock elements and the lengths of their lists. So outlines are
-compared in their place, and nothing is missed.
+compared in their place, and nothing is missed. They are compared in tiles, which pass on only their best pairs or
+their totals.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from citeloom.operators.components import cluster_by_tokens
 from citeloom.operators.groups import best_row, frequent_keys
 from citeloom.operators.joins import balanced_join, union_all
 from citeloom.operators.pairs import pairs_between
+from citeloom.operators.ranking import with_position
 from citeloom.plans.organisations.listing import SOURCE_IDS, org_list_load
 from citeloom.sources.scratch import materialize
 
@@ -28,6 +31,8 @@ ROLES = ("target", "partner")
 STOCK_ROWS = 200
 
 _ELEMENT = ["country_code", "kind", "element"]
+# A score and an outline's number make one 64-bit number, whose maximum Spark can take without sorting the pairs.
+_NUMBER_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -106,12 +111,12 @@ class Matches:
             .withColumn("element", F.explode("element"))
         )
         stock = frequent_keys(elements, _ELEMENT, stock_rows)
-        self._outline_pairs = None
+        self._distinct_outlines = None
         if stock is not None:
             outlines = self._outlines(elements.join(stock, _ELEMENT, "left_semi"))
             contenders = materialize(contenders.join(outlines, "id", "left"))
             elements = elements.join(stock, _ELEMENT, "left_anti")
-            self._outline_pairs = materialize(self._pair_outlines(contenders))
+            self._distinct_outlines = materialize(self._count_outlines(contenders))
         self._targets, self._partners = _sides(contenders)
         self._direct_pairs = self._pair_directly(elements)
 
@@ -121,7 +126,7 @@ class Matches:
         per_row = stock_elements.groupBy("id", "country_code", "sizes").agg(*lists)
         return per_row.select("id", F.struct("country_code", *SCORED_LISTS, "sizes").alias("outline"))
 
-    def _pair_outlines(self, contenders: DataFrame) -> DataFrame:
+    def _count_outlines(self, contenders: DataFrame) -> DataFrame:
         outlines = (
             contenders.dropna(subset="outline")
             .groupBy("role", "outline")
@@ -131,9 +136,27 @@ class Matches:
                 F.count_if(F.col("catalog_id").isNull()).alias("uncatalogued"),
             )
         )
-        token = F.explode(_match_tokens(self._pass.addresses)).alias("token")
-        targets, partners = _sides(outlines.select("*", "outline.*").select(*outlines.columns, token), "token")
-        return targets.join(partners, "token").drop("token").distinct()
+        tokens = F.transform(_match_tokens(self._pass.addresses), lambda token: F.xxhash64(token))
+        described = outlines.select("*", "outline.*").select(*outlines.columns, tokens.alias("tokens"))
+        return with_position(described, ["role"], ["first"], "number")
+
+    @cached_property
+    def _outline_pairs(self) -> DataFrame:
+        """The matching outlines, each pair under the lowest token that it shares. They are never stored."""
+        listed = self._distinct_outlines.withColumn("token", F.explode("tokens"))
+        lowest = F.array_min(F.array_intersect("target_tokens", "partner_tokens"))
+        return pairs_between(*_sides(listed, "token"), "token").filter(F.col("token") == lowest)
+
+    def _best_outlines(self) -> DataFrame:
+        """For each ``target_outline`` the highest ``score`` and the lowest ``partner_id`` that reaches it."""
+        points = F.floor(_score("outline") * 10**SCORE_DECIMALS + 0.5)
+        merit = F.shiftleft(points, _NUMBER_BITS) - F.col("partner_number")
+        best = self._outline_pairs.groupBy("target_number").agg(
+            F.pmod(-F.max(merit), F.lit(1 << _NUMBER_BITS)).alias("partner_number")
+        )
+        targets, partners = _sides(self._distinct_outlines)
+        described = balanced_join(best.join(targets, "target_number"), partners, ["partner_number"])
+        return described.select("target_outline", F.col("partner_first").alias("partner_id"), _score("outline"))
 
     def _pair_directly(self, elements: DataFrame) -> DataFrame:
         targets, partners = _sides(elements.drop("sizes"), *_ELEMENT)
@@ -143,7 +166,7 @@ class Matches:
 
     def _beyond_outlines(self) -> DataFrame:
         """The direct pairs that no pair of outlines stands for."""
-        if self._outline_pairs is None:
+        if self._distinct_outlines is None:
             return self._direct_pairs
         return self._direct_pairs.filter(~or_false(self._pass.accepts("outline")))
 
@@ -152,19 +175,16 @@ class Matches:
         by_score = F.round("score", SCORE_DECIMALS).desc()
         lead = f"target_{self._pass.lead}"
         offers = self._direct_pairs.select(lead, "target_id", "partner_id", _score("lists"))
-        if self._outline_pairs is not None:
+        if self._distinct_outlines is not None:
             # A pair that scores higher than its outlines shares more than stock, and is a direct pair as well.
-            scored = self._outline_pairs.select(
-                "target_outline", F.col("partner_first").alias("partner_id"), _score("outline")
-            )
-            best = best_row(scored, ["target_outline"], [by_score, "partner_id"])
-            offers = offers.union(balanced_join(self._targets, best, ["target_outline"]).select(*offers.columns))
+            best = balanced_join(self._targets, self._best_outlines(), ["target_outline"])
+            offers = offers.union(best.select(*offers.columns))
         return best_row(offers, [lead], [by_score, "target_id", "partner_id"]).select("target_id", "partner_id")
 
     def all_pairs(self) -> DataFrame:
         """Every pair with the target's ``directory_id`` and its ``score``."""
         pairs = [self._beyond_outlines()]
-        if self._outline_pairs is not None:
+        if self._distinct_outlines is not None:
             links = self._outline_pairs.select("target_outline", "partner_outline")
             linked = balanced_join(self._targets, links, ["target_outline"])
             pairs.append(pairs_between(linked, self._partners, "partner_outline"))
@@ -178,7 +198,7 @@ class Matches:
                 "target_directory_id", F.coalesce("target_catalog_id", "partner_catalog_id"), F.lit(1)
             )
         ]
-        if self._outline_pairs is not None:
+        if self._distinct_outlines is not None:
             per_target = self._outline_pairs.groupBy("target_outline").agg(F.sum("partner_rows").alias("n"))
             targets = balanced_join(self._targets, per_target, ["target_outline"])
             given.append(targets.select("target_directory_id", "target_catalog_id", "n"))

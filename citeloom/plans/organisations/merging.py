@@ -9,10 +9,11 @@ from citeloom.functions.text import Phrase, count_phrases
 from citeloom.functions.values import sorted_set
 from citeloom.operators.joins import exclude, union_all, with_membership
 from citeloom.operators.profiles import profile_columns, repeated_values
-from citeloom.plans.organisations.listing import DETAILS, LIST_SEPARATOR, LISTS, SOURCE_IDS, org_list_load
+from citeloom.plans.organisations.listing import LIST_SEPARATOR, SOURCE_IDS, org_list_load, typed_rows
 from citeloom.plans.organisations.matching import CATALOG_PASS, ROLES, STOCK_ROWS, Matches, directory_matches
 from citeloom.sources.formats import CSV
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
+from citeloom.sources.tables import table_path
 from citeloom.sources.workspace import Workspace
 
 ID_COLUMNS = ("aff_id", *SOURCE_IDS)
@@ -22,22 +23,29 @@ BASIC_COLUMNS = (*ID_COLUMNS, "name", "acronyms", "country_code", "paper_count")
 NO_MATCH = -2
 
 
-def _merged_columns() -> list[Column]:
+def _list_columns(rows: DataFrame) -> list[str]:
+    return [name for name, column_type in rows.dtypes if column_type.startswith("array")]
+
+
+def _flat(registry: DataFrame) -> DataFrame:
+    return registry.withColumns({name: F.array_join(name, LIST_SEPARATOR) for name in _list_columns(registry)})
+
+
+def _merged_columns(rows: DataFrame) -> list[Column]:
     """One row from the structs ``target`` and ``partner``: lists are united, and the target's values win."""
 
     def either(name: str) -> Column:
         return F.coalesce(f"target.{name}", f"partner.{name}")
 
     catalog_id = F.coalesce(either("catalog_id").cast("string"), F.lit(""))
-    return [
-        F.col("target.lead_id"),
-        F.concat_ws("_", catalog_id, either("directory_id"), either("registry_id")).alias("aff_id"),
-        (F.col("target.n_sources") + F.col("partner.n_sources")).alias("n_sources"),
-        *(either(name).alias(name) for name in SOURCE_IDS),
-        F.col("target.name"),
-        *(sorted_set(F.concat(f"target.{name}", f"partner.{name}")).alias(name) for name in LISTS),
-        *(either(name).alias(name) for name in DETAILS),
-    ]
+    rules = {
+        "aff_id": F.concat_ws("_", catalog_id, either("directory_id"), either("registry_id")),
+        "n_sources": F.col("target.n_sources") + F.col("partner.n_sources"),
+        "name": F.col("target.name"),
+        **{name: sorted_set(F.concat(f"target.{name}", f"partner.{name}")) for name in _list_columns(rows)},
+    }
+    leading = ["lead_id", "aff_id", "n_sources"]
+    return [rules.get(name, either(name)).alias(name) for name in leading + rows.drop(*leading).columns]
 
 
 def merge_best(matches: Matches) -> DataFrame:
@@ -47,9 +55,10 @@ def merge_best(matches: Matches) -> DataFrame:
         side = matches.rows.select(F.col("lead_id").alias(f"{role}_id"), F.struct("*").alias(role))
         pairs = pairs.join(side, f"{role}_id")
     used = chosen.select(F.explode(F.array("target_id", "partner_id")).alias("lead_id"))
-    return pairs.select(*_merged_columns()).unionByName(exclude(matches.rows, used, "lead_id"))
+    return pairs.select(*_merged_columns(matches.rows)).unionByName(exclude(matches.rows, used, "lead_id"))
 
 
+@tidy
 def merged_registry(listed: DataFrame, stock_rows: int = STOCK_ROWS) -> DataFrame:
     """The typed list after both passes. ``lead_id`` is the original id of a row, or of its target."""
     return merge_best(Matches(merge_best(directory_matches(listed, stock_rows)), CATALOG_PASS, stock_rows))
@@ -66,11 +75,12 @@ def org_directory_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     return merged
 
 
+@tidy
 def org_registry_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run both merge passes, publish the registry in full and basic form, and report ids that repeat."""
     work = Workspace(spark, data_dir, out_dir)
     registry = work.store("registry", merged_registry(org_list_load(spark, data_dir)))
-    flat = registry.withColumns({name: F.array_join(name, LIST_SEPARATOR) for name in LISTS})
+    flat = _flat(registry)
     work.side_by_side(
         lambda: work.export("registry_full.csv", flat, CSV),
         lambda: work.export("registry_basic.csv", flat.select(*BASIC_COLUMNS), CSV),
@@ -79,6 +89,31 @@ def org_registry_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return registry
 
 
+@tidy
+def merge_full_records(
+    work: Workspace, raw: DataFrame, further_lists: Sequence[str], further_values: Sequence[str]
+) -> DataFrame:
+    """Publish the registry of a raw list whose further columns are merged too, but play no part in matching."""
+    registry = work.store("full_registry", merged_registry(typed_rows(raw, further_lists, further_values)))
+    work.export("full_registry.csv", _flat(registry), CSV)
+    return registry.select("lead_id", "aff_id", "n_sources", "name", *further_lists, *further_values)
+
+
+def publish_full_registry(
+    spark: SparkSession,
+    data_dir: str,
+    further_lists: Sequence[str],
+    further_values: Sequence[str],
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish the merged registry with further columns of the organisation table, such as funder ids or postcodes.
+
+    ``further_lists`` hold elements joined by ``||`` and are united. Of ``further_values`` the target's wins.
+    """
+    raw = spark.read.parquet(table_path(data_dir, "organisations"))
+    return merge_full_records(Workspace(spark, data_dir, out_dir), raw, further_lists, further_values)
+
+
 def org_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the filled, distinct and repeated values of each id, before and after merging."""
     listed = org_list_load(spark, data_dir)
@@ -95,6 +130,7 @@ def org_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def org_case_lookup(
     spark: SparkSession,
     data_dir: str,
