@@ -13,6 +13,8 @@ CURRENT_COLUMNS = ("doi", "title", "is_retracted", "cited_by_count", "n_authors"
 DAILY_FIGURES = ("n_lines", "n_versions", "n_late")
 LATE_AFTER = "INTERVAL 24 HOURS"
 
+_VERSION = ("work_id", "updated")
+
 
 def upsert_works(
     spark: SparkSession, deliveries_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
@@ -43,18 +45,28 @@ def upsert_works(
     return works.read()
 
 
-def _version_facts(lines: DataFrame) -> DataFrame:
-    """Each line, each version, and each version's arriving in time, as a fact that counts once."""
+def _arrivals_and_totals(lines: DataFrame) -> DataFrame:
+    """The ``new`` lines, and for their versions the totals so far, which take one row of state per version."""
     updated = F.col("updated_date").try_cast("timestamp_ntz")
     in_time = F.col("delivered_at") <= updated + F.expr(LATE_AFTER)
+    dated = accepted(parse_works(lines, [])).filter(updated.isNotNull())
+    arrivals = dated.select("work_id", updated, F.lit(1), in_time.cast("int")).toDF(*_VERSION, "n", "timely")
+    totals = arrivals.groupBy(*_VERSION).agg(*(F.sum(name).alias(name) for name in ("n", "timely")))
+    return arrivals.withColumn("new", F.lit(True)).unionByName(totals.withColumn("new", F.lit(False)))
 
-    def fact(kind: str, subject: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), subject.cast("string").alias("subject"))
 
-    work_id = F.col("work_id")
-    facts = F.array(fact("line", F.col("line_no")), fact("version", work_id), F.when(in_time, fact("timely", work_id)))
-    dated = accepted(parse_works(lines, [])).filter(updated.isNotNull())
-    return dated.select(updated.alias("updated"), F.inline(F.array_compact(facts))).dropDuplicates()
+def _daily_changes(batch: DataFrame) -> DataFrame:
+    """A version is first seen, or first seen in time, if all its lines of that kind are new."""
+
+    def n_new(name: str) -> Column:
+        return F.sum(F.when(F.col("new"), F.col(name)))
+
+    def is_first(name: str) -> Column:
+        return ((n_new(name) > 0) & (n_new(name) == F.sum(F.when(~F.col("new"), F.col(name))))).cast("int")
+
+    figures = n_new("n"), is_first("n"), is_first("n") - is_first("timely")
+    changes = batch.groupBy(*_VERSION).agg(*(figure.alias(name) for figure, name in zip(figures, DAILY_FIGURES)))
+    return changes.select(F.to_date("updated").alias("update_day"), *DAILY_FIGURES)
 
 
 def monitor_updates(
@@ -76,11 +88,9 @@ def monitor_updates(
         merge=lambda parts: parts.groupBy("update_day").agg(*(F.sum(n).alias(n) for n in DAILY_FIGURES)),
     )
 
-    def handle(new_facts: DataFrame, batch_id: int) -> None:
-        line, version, timely = ((F.col("kind") == kind).cast("int") for kind in ("line", "version", "timely"))
-        changes = new_facts.select(F.to_date("updated"), line, version, version - timely)
-        days.write(changes.toDF("update_day", *DAILY_FIGURES), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days.write(_daily_changes(batch), batch_id)
 
-    facts = _version_facts(read_deliveries(spark, deliveries_dir, "works_dump", files_per_batch))
-    process_available(facts, work.path("checkpoints/daily_updates"), handle, state_partitions=state_partitions)
+    counts = _arrivals_and_totals(read_deliveries(spark, deliveries_dir, "works_dump", files_per_batch))
+    process_available(counts, work.path("checkpoints/daily_updates"), handle, "update", state_partitions)
     return days.read()
