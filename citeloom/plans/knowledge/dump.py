@@ -159,10 +159,30 @@ def entity_sizes(entities: DataFrame) -> DataFrame:
     )
 
 
-def _convert(work: Workspace, lines: DataFrame, files: int | None) -> DataFrame:
-    entities = work.store("entities", nested_entities(spread(lines)), files)
+def convert_dump(work: Workspace, lines: DataFrame, files: int | None = None) -> DataFrame:
+    """Store the nested entity table, which later jobs with the same ``out_dir`` read instead of the dump."""
+    entities = work.store_stage("entities", nested_entities(spread(lines)), files)
     work.store("rejected_entity_lines", rejected_lines(lines, entities))
-    return entity_sizes(entities)
+    return entities
+
+
+def stored_facts(entities: DataFrame) -> DataFrame:
+    """The `entity_facts` of a nested entity table."""
+    return entities.select("line_no", "id", "entity_type", "labels", "aliases", facts("claims").alias("facts"))
+
+
+def read_facts(work: Workspace, mentioning: Sequence[str] = ()) -> DataFrame:
+    """The `entity_facts` of all entities, or at least of those with one of some ids as a property or value."""
+    stored = work.completed_stage("entities")
+    if stored is None:
+        return entity_facts(read_dump(work.spark, work.data_dir, mentioning))
+    return stored_facts(stored.filter(mentions(mentioning)) if mentioning else stored)
+
+
+def mentions(ids: Sequence[str]) -> Column:
+    """Whether a nested entity may have one of some P or Q ids as the property or value of a claim."""
+    pattern = "|".join([*ids, r"\\u00[35]"])
+    return F.exists("claims", lambda claim: claim["property"].isin(*ids) | claim["main_snak"]["value"].rlike(pattern))
 
 
 def kb_dump_convert(
@@ -170,7 +190,7 @@ def kb_dump_convert(
 ) -> DataFrame:
     """Store the dump as a nested entity table, set damaged lines aside, and return each entity's sizes."""
     work = Workspace(spark, data_dir, out_dir)
-    return _convert(work, work.table("entity_dump"), files)
+    return entity_sizes(convert_dump(work, work.table("entity_dump"), files))
 
 
 def convert_dump_file(
@@ -180,18 +200,18 @@ def convert_dump_file(
 
     The lines are also stored as the table ``entity_dump``, so ``out_dir`` can be the input of the other jobs.
     """
-    work = Workspace(spark, None, out_dir)
+    work = Workspace(spark, out_dir, out_dir)
     lines = read_lines(spark, dump_file).select(F.monotonically_increasing_id().alias("line_no"), "line")
-    return _convert(work, work.store("entity_dump.parquet", lines), files)
+    return entity_sizes(convert_dump(work, work.store("entity_dump.parquet", lines), files))
 
 
-def kb_claim_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def kb_claim_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the claims into one plain value per entity, property and position."""
-    claims = entity_facts(read_dump(spark, data_dir)).select("line_no", "id", F.inline("facts"))
+    claims = read_facts(Workspace(spark, data_dir, out_dir)).select("line_no", "id", F.inline("facts"))
     return claims.select("line_no", "property", "position", "id", "claim_rank", "value")
 
 
-def kb_entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def kb_entity_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the cleaned labels (position 0) and aliases (from 1) of all entities in the four languages."""
 
     def names_in(language: Column) -> Column:
@@ -203,14 +223,14 @@ def kb_entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
         return concat_all(F.array(F.when(F.map_contains_key("labels", language), label), aliases))
 
     return (
-        entity_facts(read_dump(spark, data_dir))
+        read_facts(Workspace(spark, data_dir, out_dir))
         .select("line_no", "id", F.inline(F.flatten(F.transform(F.lit(list(LANGUAGES)), names_in))))
         .select("line_no", "language", "position", "id", clean_label("name").alias("name"))
     )
 
 
-def _busiest_publisher(spark: SparkSession, data_dir: str) -> str | None:
-    venues = entity_facts(read_dump(spark, data_dir, [PUBLISHER]))
+def _busiest_publisher(work: Workspace) -> str | None:
+    venues = read_facts(work, [PUBLISHER])
     counts = venues.select(F.explode(all_values("facts", PUBLISHER)).alias("id")).groupBy("id").count()
     busiest = counts.orderBy(F.desc("count"), "id").first()
     return busiest["id"] if busiest else None
@@ -221,8 +241,11 @@ def kb_entity_extract(
 ) -> DataFrame:
     """Export one complete entity as JSON; by default the one most often named as a publisher."""
     work = Workspace(spark, data_dir, out_dir)
-    wanted = entity_id or _busiest_publisher(spark, data_dir)
-    lines = read_dump(spark, data_dir, [wanted] if re.fullmatch("[PQ][0-9]+", wanted or "") else ())
-    entity = work.store("entity", nested_entities(lines).filter(F.col("id") == F.lit(wanted)))
+    wanted = entity_id or _busiest_publisher(work)
+    entities = work.completed_stage("entities")
+    if entities is None:
+        mentioning = [wanted] if re.fullmatch("[PQ][0-9]+", wanted or "") else ()
+        entities = nested_entities(read_dump(spark, data_dir, mentioning))
+    entity = work.store("entity", entities.filter(F.col("id") == F.lit(wanted)))
     work.export("entity.json", entity, JSON_LINES, order=["line_no"])
     return entity_sizes(entity)

@@ -1,7 +1,7 @@
 """Flat tables of countries, organisations, publishers, journals and conferences.
 
-The table functions take entities with a ``facts`` column. To run them on a converted entity table instead of
-the dump, add that column with `citeloom.functions.claims.facts`.
+The table functions take entities with a ``facts`` column. The jobs read the converted entity table if their
+``out_dir`` has one, and otherwise parse just the lines of the dump that may concern them.
 """
 
 from itertools import combinations
@@ -15,7 +15,7 @@ from citeloom.functions.values import is_present
 from citeloom.operators.groups import best_row
 from citeloom.operators.joins import balanced_join, union_all
 from citeloom.operators.profiles import literal_rows, with_all_rows
-from citeloom.plans.knowledge.dump import LANGUAGES, PUBLISHER, entity_facts, read_dump
+from citeloom.plans.knowledge.dump import LANGUAGES, PUBLISHER, read_facts
 from citeloom.sources.formats import JSON_LINES
 from citeloom.sources.scratch import materialize
 from citeloom.sources.workspace import Workspace
@@ -147,46 +147,46 @@ def conferences(entities: DataFrame) -> DataFrame:
     )
 
 
-def read_entities(spark: SparkSession, data_dir: str, *mentioning: str) -> DataFrame:
-    """The countries and the entities that mention one of the ids, from a single pass over the dump."""
-    return materialize(entity_facts(read_dump(spark, data_dir, mentioning + COUNTRY_CLASSES)))
+def read_entities(work: Workspace, *mentioning: str) -> DataFrame:
+    """The countries and the entities that mention one of the ids, from a single pass."""
+    return materialize(read_facts(work, mentioning + COUNTRY_CLASSES))
 
 
 def kb_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the countries with their two-letter and three-letter codes."""
-    entities = entity_facts(read_dump(spark, data_dir, COUNTRY_CLASSES))
-    return Workspace(spark, data_dir, out_dir).store("kb_countries", countries(entities))
+    work = Workspace(spark, data_dir, out_dir)
+    return work.store("kb_countries", countries(read_facts(work, COUNTRY_CLASSES)))
 
 
 def kb_organisations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and export the organisations with their outside ids, hierarchy, country and names."""
     work = Workspace(spark, data_dir, out_dir)
-    table = work.store("kb_organisations", organisations(read_entities(spark, data_dir, *ORGANISATION_IDS)))
-    work.export("kb_organisations.json", table, JSON_LINES)
+    table = work.store("kb_organisations", organisations(read_entities(work, *ORGANISATION_IDS)))
+    work.export_parts("kb_organisations.json", table, JSON_LINES)
     return table
 
 
 def kb_publishers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the publishers with their outside ids, hierarchy, country and names."""
-    entities = read_entities(spark, data_dir, *PUBLISHER_CLASSES)
-    return Workspace(spark, data_dir, out_dir).store("kb_publishers", publishers(entities))
+    work = Workspace(spark, data_dir, out_dir)
+    return work.store("kb_publishers", publishers(read_entities(work, *PUBLISHER_CLASSES)))
 
 
 def kb_journals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the journals, known by their class or by journal ids, with their publishers and owners."""
-    entities = read_entities(spark, data_dir, *JOURNAL_CLASSES, *JOURNAL_IDS)
-    return Workspace(spark, data_dir, out_dir).store("kb_journals", journals(entities))
+    work = Workspace(spark, data_dir, out_dir)
+    return work.store("kb_journals", journals(read_entities(work, *JOURNAL_CLASSES, *JOURNAL_IDS)))
 
 
 def kb_conferences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the conference series with their ids, publishers and owners."""
-    entities = read_entities(spark, data_dir, *CONFERENCE_CLASSES)
-    return Workspace(spark, data_dir, out_dir).store("kb_conferences", conferences(entities))
+    work = Workspace(spark, data_dir, out_dir)
+    return work.store("kb_conferences", conferences(read_entities(work, *CONFERENCE_CLASSES)))
 
 
-def kb_venue_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
+def kb_venue_publishers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link journals and conferences to the organisation that is their first publisher."""
-    entities = read_entities(spark, data_dir, PUBLISHER, *ORGANISATION_IDS)
+    entities = read_entities(Workspace(spark, data_dir, out_dir), PUBLISHER, *ORGANISATION_IDS)
     venues = union_all(
         extract(entities).select(F.lit(kind).alias("kind"), "line_no", "id", "label_en", "publisher_id")
         for kind, extract in (("journal", journals), ("conference", conferences))
@@ -199,7 +199,7 @@ def kb_venue_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kb_id_pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def kb_id_pair_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure, for each two id systems, how many organisations map the one to the other."""
     systems = list(combinations(ID_SYSTEMS, 2))
     pairs = F.array(
@@ -210,7 +210,7 @@ def kb_id_pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = is_present("a") & is_present("b")
     counts = (
-        organisations(read_entities(spark, data_dir, *ORGANISATION_IDS))
+        organisations(read_entities(Workspace(spark, data_dir, out_dir), *ORGANISATION_IDS))
         .select("id", F.inline(pairs))
         .groupBy("id_a", "id_b")
         .agg(

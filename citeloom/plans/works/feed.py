@@ -9,7 +9,7 @@ from citeloom.functions.text import INVERTED_INDEX, json_object, strip_prefixes,
 from citeloom.functions.values import doi_key, length_or_zero
 from citeloom.operators.groups import best_row
 from citeloom.operators.joins import with_computed
-from citeloom.sources.scratch import discard, materialize
+from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import spread
 from citeloom.sources.workspace import Workspace
 
@@ -83,6 +83,23 @@ def read_works(work: Workspace, columns: Sequence[str] = tuple(COLUMNS)) -> Data
     return parse_works(spread(work.table("works_dump").select("line_no", "line")), columns)
 
 
+def works_table_stage(work: Workspace) -> DataFrame:
+    """The current works with all `COLUMNS`, from one pass over the feed that also sets its damaged lines aside."""
+
+    def load() -> DataFrame:
+        parsed = materialize(read_works(work))
+        work.store("rejected_work_lines", rejected(parsed))
+        return current_versions(parsed)
+
+    return work.stage("works", load)
+
+
+def current_works(work: Workspace, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the current works: from their stored table if there is one, else by parsing just these."""
+    stored = work.completed_stage("works")
+    return (current_versions(read_works(work, columns)) if stored is None else stored).select("work_id", *columns)
+
+
 def import_feed_files(
     spark: SparkSession, dump_dir: str, out_dir: str | None = None, pattern: str = "*.gz"
 ) -> DataFrame:
@@ -101,11 +118,7 @@ def import_feed_files(
 def works_dump_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the current version of every work, with a readable abstract, and set damaged lines aside.
 
-    The stored table also has the nested ``authorships`` and ``concepts``.
+    The stored table also has the nested ``authorships`` and ``concepts``. Later jobs with the same ``out_dir`` read
+    it instead of the feed.
     """
-    work = Workspace(spark, data_dir, out_dir)
-    parsed = materialize(read_works(work))
-    work.store("rejected_work_lines", rejected(parsed))
-    works = work.store("works", current_versions(parsed))
-    discard(parsed)
-    return works.drop("authorships", "concepts")
+    return works_table_stage(Workspace(spark, data_dir, out_dir)).drop("authorships", "concepts")

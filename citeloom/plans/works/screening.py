@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import Phrase, count_phrases
-from citeloom.plans.works.feed import current_versions, read_works
+from citeloom.plans.works.feed import current_versions, current_works, read_works
 from citeloom.sources.workspace import Workspace
 
 # Phrases by which an abstract shows that its paper is an evidence or review study.
@@ -25,18 +25,32 @@ REVIEW_PHRASES = (
 )
 
 
+def _with_phrase_count(works: DataFrame, phrases: Sequence[Phrase]) -> DataFrame:
+    return works.withColumn("n_phrases", count_phrases("abstract", phrases)).drop("abstract")
+
+
+def _reviews(counted: DataFrame) -> DataFrame:
+    return counted.filter(F.col("n_phrases") > 0).select("work_id", "title", "publication_year", "n_phrases")
+
+
+def review_studies(works: DataFrame, phrases: Sequence[Phrase] = REVIEW_PHRASES) -> DataFrame:
+    """The current ``works`` whose abstract holds at least one of the phrases."""
+    return _reviews(_with_phrase_count(works, phrases))
+
+
 def review_phrase_filter(
-    spark: SparkSession, data_dir: str, phrases: Sequence[Phrase] = REVIEW_PHRASES
+    spark: SparkSession, data_dir: str, phrases: Sequence[Phrase] = REVIEW_PHRASES, out_dir: str | None = None
 ) -> DataFrame:
     """Select the works whose current abstract holds at least one of the phrases."""
-    versions = read_works(Workspace(spark, data_dir), ["title", "publication_year", "abstract"])
+    work = Workspace(spark, data_dir, out_dir)
+    if (stored := work.completed_stage("works")) is not None:
+        return review_studies(stored, phrases)
     # Counting first keeps the abstracts out of the shuffle that picks the current versions.
-    counted = versions.withColumn("n_phrases", count_phrases("abstract", phrases)).drop("abstract")
-    reviews = current_versions(counted).filter(F.col("n_phrases") > 0)
-    return reviews.select("work_id", "title", "publication_year", "n_phrases")
+    versions = read_works(work, ["title", "publication_year", "abstract"])
+    return _reviews(current_versions(_with_phrase_count(versions, phrases)))
 
 
-def retractions_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+def retractions_by_venue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the works whose current version is retracted, per venue."""
-    works = current_versions(read_works(Workspace(spark, data_dir), ["venue", "is_retracted"]))
+    works = current_works(Workspace(spark, data_dir, out_dir), ["venue", "is_retracted"])
     return works.filter("is_retracted").groupBy("venue").agg(F.count("*").alias("n_retracted"))
