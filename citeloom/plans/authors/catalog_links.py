@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.names import NameColumns
-from citeloom.functions.values import or_false, or_zero
+from citeloom.functions.values import or_false, or_zero, text_or_null
 from citeloom.operators.components import components_by_tokens, with_cluster
 from citeloom.operators.joins import balanced_join, union_all
 from citeloom.operators.name_join import STRICT, NameJoin
 from citeloom.operators.profiles import profile_columns
 from citeloom.plans.authors.records import RECORD_NAME, person_id_records
 from citeloom.plans.authors.rows import catalog_stage, library_stage
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 from citeloom.sources.workspace import Workspace
 
 CATALOG_NAME = NameColumns()
@@ -109,7 +109,8 @@ def doi_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def author_link_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report how well each identifier is filled in the linked author table."""
     links = person_links_stage(Workspace(spark, data_dir, out_dir))
-    ids = links.select(*AUTHORSHIP, "doi", "library_id", "library_author_id", "person_id")
+    texts = (text_or_null(name).alias(name) for name in ("doi", "library_id", "library_author_id", "person_id"))
+    ids = links.select(*AUTHORSHIP, *texts)
     return profile_columns(ids).select("column_name", "n_rows", "n_filled", "n_distinct")
 
 
@@ -128,6 +129,7 @@ def identity_graph_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     return identities
 
 
+@tidy
 def identity_clusters(links: DataFrame) -> DataFrame:
     """Cluster author ids through the library author ids and person ids that they share."""
     nodes = links.withColumn("node", F.col("author_id"))

@@ -39,7 +39,8 @@ def publisher_author_link(spark: SparkSession, data_dir: str, out_dir: str | Non
     reach = with_membership(accounts, links, ["account_id"], "linked")
     figures = reach.agg(F.count("*").alias("n_accounts"), F.count_if("linked").alias("n_linked"))
     work.side_by_side(
-        lambda: work.export("publisher_links.json", links, JSON_LINES), lambda: work.report("publisher_links", figures)
+        lambda: work.export_parts("publisher_links.json", links, JSON_LINES),
+        lambda: work.report("publisher_links", figures),
     )
     return links
 

@@ -9,7 +9,7 @@ from citeloom.functions.values import doi_key, id_from_text, sorted_set, sorted_
 from citeloom.operators.joins import balanced_join
 from citeloom.plans.library.records import distinct_papers
 from citeloom.plans.subjects.tags import with_subject_sets
-from citeloom.plans.works.feed import PERSON_PREFIX, WORK_PREFIX, current_versions, read_works
+from citeloom.plans.works.feed import PERSON_PREFIX, WORK_PREFIX, current_works
 from citeloom.sources.workspace import Workspace
 
 
@@ -95,7 +95,7 @@ def works_authorships(works: DataFrame) -> DataFrame:
 
 
 def _current_works(work: Workspace) -> DataFrame:
-    return current_versions(read_works(work, ["doi", "catalog_id", "authorships", "concepts"]))
+    return current_works(work, ["doi", "catalog_id", "authorships", "concepts"])
 
 
 def catalog_stage(work: Workspace) -> DataFrame:

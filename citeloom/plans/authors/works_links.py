@@ -17,7 +17,7 @@ from citeloom.operators.name_join import (
 )
 from citeloom.plans.authors.records import RECORD_NAME, record_name, signatures
 from citeloom.plans.authors.rows import library_stage, works_stage
-from citeloom.plans.works.feed import current_versions, read_works
+from citeloom.plans.works.feed import current_works, works_table_stage
 from citeloom.sources.scratch import materialize
 from citeloom.sources.workspace import Workspace
 
@@ -71,10 +71,10 @@ def works_library_author_link(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
-def works_library_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def works_library_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the works with authors that the library also knows, by DOI, by catalog id and by either."""
-    work = Workspace(spark, data_dir)
-    works = current_versions(read_works(work, ["doi", "catalog_id", "n_authors"])).filter("n_authors > 0")
+    work = Workspace(spark, data_dir, out_dir)
+    works = current_works(work, ["doi", "catalog_id", "n_authors"]).filter("n_authors > 0")
     library = work.table("library_papers").filter(F.size("authors") > 0)
     known = library.select(doi_key("doi").alias("doi"), id_from_text("catalog_id").alias("catalog_id"))
     for key in ("doi", "catalog_id"):
@@ -108,13 +108,16 @@ def _signature_candidates_stage(work: Workspace) -> DataFrame:
     )
 
 
+def signature_links(work: Workspace) -> DataFrame:
+    """The closest linked author of each signature that has one."""
+    return best_row(_signature_candidates_stage(work), ["record_id"], [*closest_first(), *WORKS_PLACE])
+
+
 def signature_link_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link labelled signatures to linked authors, add title, abstract and vector, and export them by set."""
     work = Workspace(spark, data_dir, out_dir)
-    candidates = _signature_candidates_stage(work)
-    best = best_row(candidates, ["record_id"], [*closest_first(), *WORKS_PLACE])
-    versions = read_works(work, ["catalog_id", "title", "abstract"]).join(candidates, "work_id", "left_semi")
-    texts = current_versions(versions).select("work_id", "catalog_id", "title", "abstract")
+    texts = works_table_stage(work).select("work_id", "catalog_id", "title", "abstract")
+    candidates, best = _signature_candidates_stage(work), signature_links(work)
     vectors = work.table("papers").selectExpr("paper_id AS catalog_id", "paper_vector AS vector")
     enriched = balanced_join(best, texts, ["work_id"]).join(vectors, "catalog_id", "left")
     ids = ("record_id", "source", "library_id", *WORKS_PLACE, "author_id", "library_author_id")

@@ -67,7 +67,7 @@ def enriched_entries(work: Workspace) -> DataFrame:
     tags = restrict(work.table("paper_subjects"), matches, "paper_id")
     tags = tags.join(work.table("papers"), "paper_id", "left_semi")
     return (
-        with_subject_sets(matched, tags, work.table("catalog_terms"))
+        with_subject_sets(matched, tags, work.table("catalog_terms"), repeated=True)
         .withColumn("by_id", or_false(F.col("library_id") == F.col("entry")))
         .select(*ENTRY, *OWN_FIELDS, *MATCH_FIELDS)
     )
