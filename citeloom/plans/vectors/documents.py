@@ -10,6 +10,7 @@ from citeloom.functions.values import id_from_text, is_finite
 from citeloom.operators.joins import balanced_join
 from citeloom.plans.catalog.terms import subjects
 from citeloom.plans.library.records import distinct_papers
+from citeloom.plans.vectors.models import with_model_vectors
 from citeloom.sources.formats import JSON_LINES, MULTI_LINE_JSON, TSV
 from citeloom.sources.tables import SCHEMAS
 from citeloom.sources.workspace import Workspace
@@ -83,8 +84,8 @@ def document_topic_vectors(
     return work.store("document_vectors", document_vectors(topic_tags(tags, topics), own).withColumns(cosines))
 
 
-def _library_embeddings(library: DataFrame) -> DataFrame:
-    embedded = distinct_papers(library.filter(vectors.is_usable("embedding")))
+def _library_embeddings(library: DataFrame, model_table: str | None = None) -> DataFrame:
+    embedded = distinct_papers(with_model_vectors(library, "library_id", "embedding", model_table))
     return embedded.select("library_id", id_from_text("catalog_id").alias("paper_id"), "embedding")
 
 
@@ -107,10 +108,16 @@ def vector_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | N
     return work.store("vector_model_comparison", comparison)
 
 
-def paper_embedding_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the library's embeddings with the catalog's metadata, without those the model left empty."""
+def paper_embedding_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_table: str | None = None
+) -> DataFrame:
+    """Export the library's embeddings with the catalog's metadata, without those the model left empty.
+
+    The embeddings are the library's own, or those of an imported ``model_table`` by library id.
+    """
     work = Workspace(spark, data_dir, out_dir)
-    filled = _library_embeddings(work.table("library_papers").filter(F.array_max("embedding") != 0))
+    library = work.table("library_papers")
+    filled = _library_embeddings(library if model_table else library.filter(F.array_max("embedding") != 0), model_table)
     described = filled.join(work.table("papers"), "paper_id")
     table = work.store("paper_embeddings", described.select("library_id", "paper_id", "title", "pub_year", "embedding"))
     work.export("paper_embeddings.json", table, JSON_LINES)

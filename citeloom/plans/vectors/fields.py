@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.values import is_finite, or_false
-from citeloom.functions.vectors import is_usable, weighted_mean_agg
 from citeloom.operators.checks import DataCheckError
-from citeloom.operators.groups import best_row
+from citeloom.operators.groups import best_row, nest
 from citeloom.operators.neighbours import as_matrix
 from citeloom.plans.catalog.terms import subjects
-from citeloom.sources.scratch import materialize
+from citeloom.plans.vectors.models import with_model_vectors
+from citeloom.sources.scratch import materialize, tidy
 from citeloom.sources.workspace import Workspace
 
 # A catalog has a few dozen broad fields. The model holds a vector for each and is sent to every task.
@@ -31,7 +31,9 @@ def nearest_mean_classifier(training: DataFrame) -> Column:
 
     The model has nothing to tune, so its accuracy says something about the vectors and not about itself.
     """
-    per_label = training.groupBy("label_id").agg(weighted_mean_agg("paper_vector", "1").alias("mean"))
+    elements = training.select("label_id", F.posexplode("paper_vector").alias("place", "value"))
+    averaged = elements.groupBy("label_id", "place").agg(F.avg("value").alias("mean"))
+    per_label = nest(averaged, "label_id", ["place", "mean"], "elements").select("label_id", "elements.mean")
     model = per_label.orderBy("label_id").take(MAX_FIELDS + 1)
     if len(model) > MAX_FIELDS:
         raise DataCheckError(f"more than {MAX_FIELDS} subjects claim to be broad fields")
@@ -47,12 +49,20 @@ def nearest_mean_classifier(training: DataFrame) -> Column:
     return predict("paper_vector")
 
 
+@tidy
 def field_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_from: int = 2018
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    held_out_from: int = 2018,
+    model_table: str | None = None,
 ) -> DataFrame:
-    """Learn broad fields from the older papers' vectors, predict those of the newer, and report the accuracy."""
+    """Learn broad fields from the older papers' vectors, predict those of the newer, and report the accuracy.
+
+    The vectors are the catalog's own, or those of an imported ``model_table`` by paper id.
+    """
     work = Workspace(spark, data_dir, out_dir)
-    papers = work.table("papers").filter(is_usable("paper_vector"))
+    papers = with_model_vectors(work.table("papers"), "paper_id", "paper_vector", model_table)
     papers = papers.select("paper_id", "paper_vector", or_false(F.col("pub_year") >= held_out_from).alias("held_out"))
     labels = broad_fields(work.table("paper_subjects"), work.table("catalog_terms"))
     papers = materialize(papers.join(labels, "paper_id", "left"))

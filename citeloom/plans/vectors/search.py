@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.functions.vectors import is_usable
 from citeloom.operators.neighbours import nearest_neighbours
+from citeloom.plans.vectors.models import with_model_vectors
 from citeloom.sources.tables import read_table
 
 
-def approx_similar_papers(spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.92) -> DataFrame:
-    """Find each paper's ``k`` most similar papers, of which about the share ``recall`` are truly the nearest."""
-    papers = read_table(spark, data_dir, "papers").filter(is_usable("paper_vector"))
+def approx_similar_papers(
+    spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.92, model_table: str | None = None
+) -> DataFrame:
+    """Find each paper's ``k`` most similar papers, of which about the share ``recall`` are truly the nearest.
+
+    The vectors are the catalog's own, or those of an imported ``model_table`` by paper id.
+    """
+    papers = with_model_vectors(read_table(spark, data_dir, "papers"), "paper_id", "paper_vector", model_table)
     points = papers.selectExpr("paper_id AS id", "paper_vector AS vector")
     return nearest_neighbours(points, k, recall).toDF("paper_id", "neighbour_id", "position", "cosine")
