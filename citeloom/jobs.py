@@ -17,11 +17,13 @@ from citeloom.plans.authors.names import (
     name_pair_similarities,
     name_rule_comparison,
 )
+from citeloom.plans.authors.persons import author_id_evaluation, person_profiles
 from citeloom.plans.authors.publisher_links import (
     publisher_account_summary,
     publisher_author_link,
     publisher_unmatched_records,
 )
+from citeloom.plans.authors.record_files import load_author_records
 from citeloom.plans.authors.rows import catalog_author_rows, library_author_rows, works_author_rows
 from citeloom.plans.authors.works_links import (
     signature_coverage_gap,
@@ -43,13 +45,13 @@ from citeloom.plans.catalog.statistics import (
 from citeloom.plans.corpus.documents import top_author_documents, top_subject_documents
 from citeloom.plans.corpus.sample import venue_sample_export
 from citeloom.plans.corpus.topic import (
-    export_heading_facet,
     topic_citation_histogram,
     topic_corpus_closure,
     topic_corpus_expand,
     topic_corpus_export,
     topic_corpus_facets,
     topic_corpus_metadata,
+    topic_heading_facet,
 )
 from citeloom.plans.disambiguation.catalog_blocks import catalog_name_disambiguation
 from citeloom.plans.disambiguation.features import (
@@ -59,6 +61,7 @@ from citeloom.plans.disambiguation.features import (
 )
 from citeloom.plans.disambiguation.learning import same_author_classifier, signature_clustering
 from citeloom.plans.disambiguation.pretrained import score_pairs_with_model
+from citeloom.plans.evaluation.list_files import load_evaluation_lists
 from citeloom.plans.evaluation.lists import (
     eval_citation_export,
     eval_embedding_export,
@@ -66,6 +69,7 @@ from citeloom.plans.evaluation.lists import (
     eval_paper_match,
     eval_subject_counts,
 )
+from citeloom.plans.evaluation.models import triplet_vector_evaluation
 from citeloom.plans.evaluation.triplets import triplet_field_stats, triplet_paper_subset
 from citeloom.plans.journals.incremental import journal_weights_incremental
 from citeloom.plans.journals.profiles import (
@@ -90,6 +94,7 @@ from citeloom.plans.knowledge.extracts import (
     kb_publishers,
     kb_venue_publishers,
 )
+from citeloom.plans.knowledge.index import kb_stored_extracts
 from citeloom.plans.library.records import library_profile, load_library, multi_id_records
 from citeloom.plans.organisations.affiliations import (
     affiliation_match_evaluation,
@@ -104,6 +109,7 @@ from citeloom.plans.organisations.merging import (
     org_directory_merge,
     org_id_audit,
     org_registry_merge,
+    publish_full_registry,
 )
 from citeloom.plans.organisations.similar_names import approx_org_name_matches
 from citeloom.plans.sales import roll_up_sales
@@ -121,9 +127,11 @@ from citeloom.plans.vectors.documents import (
     vector_model_comparison,
 )
 from citeloom.plans.vectors.fields import field_classifier
+from citeloom.plans.vectors.models import import_model_vectors, model_vector_import
 from citeloom.plans.vectors.search import approx_similar_papers
 from citeloom.plans.vectors.topics import abstract_topic_model
 from citeloom.plans.works.feed import import_feed_files, works_dump_load
+from citeloom.plans.works.institutions import works_institution_report
 from citeloom.plans.works.screening import retractions_by_venue, review_phrase_filter
 from citeloom.streaming.citations import admit_cited_papers
 from citeloom.streaming.knowledge import convert_arriving_entities
@@ -140,6 +148,9 @@ JOBS = {
         author_link_profile,
         identity_graph_rows,
         author_identity_clusters,
+        person_profiles,
+        author_id_evaluation,
+        load_author_records,
         author_name_keys,
         name_pair_similarities,
         name_metaphone_pairs,
@@ -173,7 +184,7 @@ JOBS = {
         topic_corpus_export,
         topic_corpus_metadata,
         topic_corpus_facets,
-        export_heading_facet,
+        topic_heading_facet,
         topic_citation_histogram,
         topic_corpus_closure,
         catalog_name_disambiguation,
@@ -190,6 +201,8 @@ JOBS = {
         eval_embedding_export,
         triplet_paper_subset,
         triplet_field_stats,
+        triplet_vector_evaluation,
+        load_evaluation_lists,
         journal_weights_incremental,
         journal_top_papers,
         journal_subject_weights,
@@ -207,6 +220,7 @@ JOBS = {
         kb_conferences,
         kb_venue_publishers,
         kb_id_pair_coverage,
+        kb_stored_extracts,
         load_library,
         multi_id_records,
         library_profile,
@@ -221,6 +235,7 @@ JOBS = {
         org_duplicate_clusters,
         org_directory_merge,
         org_registry_merge,
+        publish_full_registry,
         org_id_audit,
         org_case_lookup,
         approx_org_name_matches,
@@ -235,6 +250,8 @@ JOBS = {
         document_topic_vectors,
         vector_model_comparison,
         paper_embedding_export,
+        model_vector_import,
+        import_model_vectors,
         field_classifier,
         approx_similar_papers,
         abstract_topic_model,
@@ -242,6 +259,7 @@ JOBS = {
         works_dump_load,
         review_phrase_filter,
         retractions_by_venue,
+        works_institution_report,
         admit_cited_papers,
         convert_arriving_entities,
         link_arriving_records,

@@ -10,10 +10,19 @@ from pyspark.sql.types import ArrayType, StructType
 from citeloom.operators.joins import union_all
 from citeloom.operators.profiles import profile_columns
 from citeloom.sources.formats import HEADERLESS_TSV, Delimited, Paths
-from citeloom.sources.tables import SCHEMAS
+from citeloom.sources.tables import SCHEMAS, spread
 from citeloom.sources.workspace import Workspace
 
-CATALOG_TABLES = ("papers", "authors", "paper_authors", "paper_references", "paper_subjects", "catalog_terms")
+# The tables, each with the ids without which a row is damaged.
+CATALOG_KEYS = {
+    "papers": ["paper_id"],
+    "authors": ["author_id"],
+    "paper_authors": ["paper_id", "author_id"],
+    "paper_references": ["paper_id", "cited_id"],
+    "paper_subjects": ["paper_id", "subject_id"],
+    "catalog_terms": ["term_id"],
+}
+CATALOG_TABLES = tuple(CATALOG_KEYS)
 
 
 def flat_schema(table: str) -> StructType:
@@ -39,19 +48,19 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_catalog(
-    spark: SparkSession, files_dir: str, out_dir: str | None = None, quoted: bool = True
+    spark: SparkSession, files_dir: str, out_dir: str | None = None, quoted: bool = True, line_breaks: bool = False
 ) -> DataFrame:
     """Load the catalog from ``<files_dir>/<table>.tsv`` and profile what arrived.
 
-    Each of these is a file or a folder of files. With ``out_dir`` the tables are stored there as the Parquet
-    input of the other jobs. Files without quoting (``quoted`` off) are read in parallel however large they are.
+    Each of these is a file or a folder of files. The tables are stored as the Parquet input of the other jobs, and
+    damaged lines are set aside. Even a single file is read in parallel, unless values may hold ``line_breaks``.
     """
-    text_format = Delimited("\t", header=False, quoted=quoted)
-    tables = {
-        name: read_flat_table(spark, f"{files_dir}/{name}.tsv", name, text_format) for name in CATALOG_TABLES
-    }
-    if out_dir:
-        work = Workspace(spark, None, out_dir)
-        stored = work.side_by_side(*(partial(work.store, f"{name}.parquet", rows) for name, rows in tables.items()))
-        tables = dict(zip(tables, stored))
-    return profile_tables(tables)
+    work = Workspace(spark, None, out_dir)
+    text_format = Delimited("\t", header=False, quoted=quoted, line_breaks=line_breaks)
+
+    def load(table: str) -> DataFrame:
+        rows = text_format.read_checked(spark, f"{files_dir}/{table}.tsv", flat_schema(table), CATALOG_KEYS[table])
+        return work.store_intact(f"{table}.parquet", spread(rows) if line_breaks else rows)
+
+    stored = work.side_by_side(*(partial(load, table) for table in CATALOG_TABLES))
+    return profile_tables(dict(zip(CATALOG_TABLES, stored)))

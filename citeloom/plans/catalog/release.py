@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.groups import best_row, top_rows
 from citeloom.operators.joins import union_all
+from citeloom.plans.catalog.load import CATALOG_KEYS
 from citeloom.sources.filesystem import SharedPath
 from citeloom.sources.formats import Delimited
+from citeloom.sources.tables import SCHEMAS
 from citeloom.sources.workspace import Workspace
 
 _TERM = "term_id bigint, term_rank int, normalized_name string, display_name string"
@@ -33,9 +35,7 @@ RELEASE_LAYOUTS = {
         original_affiliation string""",
     "paper_references": "paper_id bigint, cited_id bigint",
     "paper_subjects": "paper_id bigint, subject_id bigint, score double",
-    "paper_headings": """
-        paper_id bigint, descriptor_id string, descriptor string, qualifier_id string, qualifier string,
-        is_major_topic boolean""",
+    "paper_headings": SCHEMAS["paper_headings"],
     "subjects": f"{_TERM}, main_type string, subject_level int, {_COUNTS}",
     "subject_children": "parent_id bigint, term_id bigint",
     "subject_attributes": "term_id bigint, attribute_type int, value string",
@@ -48,7 +48,7 @@ RELEASE_LAYOUTS = {
 # The type of the subject attributes that name a source page.
 SOURCE_PAGE = 3
 
-_STORED_AS_READ = ("authors", "paper_authors", "paper_references", "paper_subjects", "paper_headings")
+_AS_READ = ("authors", "paper_authors", "paper_references", "paper_subjects", "paper_headings", "subject_children")
 
 
 def papers_with_indexes(papers: DataFrame, indexes: DataFrame) -> DataFrame:
@@ -87,31 +87,35 @@ def import_release(
     out_dir: str | None = None,
     has_family_rank: bool = False,
     quoted: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Turn the files ``<release_dir>/<kind>.tsv`` into the catalog's input tables, and count their rows.
 
     Each is a file or a folder of shards in one of the `RELEASE_LAYOUTS`; all kinds but papers may be missing.
     Later releases have a family rank after a paper's family id. The stored tables keep all columns of the files,
-    and ``subject_children`` keeps all links, also those of subjects with more than two parents.
+    and ``subject_children`` keeps all links, also those of subjects with more than two parents. Damaged lines are
+    set aside.
     """
     layouts = dict(RELEASE_LAYOUTS)
     if has_family_rank:
         layouts["papers"] = layouts["papers"].replace("family_id string", "family_id string, family_rank int")
-    text_format = Delimited("\t", header=False, quoted=quoted)
+    work = Workspace(spark, None, out_dir)
+    text_format = Delimited("\t", header=False, quoted=quoted, line_breaks=line_breaks)
 
-    def read(kind: str) -> DataFrame:
+    def load(kind: str) -> DataFrame:
         path = f"{release_dir}/{kind}.tsv"
-        delivered = kind == "papers" or SharedPath(spark, path).exists()
-        return text_format.read(spark, [path] if delivered else [], layouts[kind])
-
-    files = {kind: read(kind) for kind in layouts}
-    tables = {
-        "papers": papers_with_indexes(files["papers"], files["abstract_indexes"]),
-        "catalog_terms": assemble_terms(files),
-        **{kind: files[kind] for kind in (*_STORED_AS_READ, "subject_children")},
-    }
-    work = Workspace(spark, None, out_dir)
-    stored = work.side_by_side(*(partial(work.store, f"{name}.parquet", rows) for name, rows in tables.items()))
+        name = f"{kind}.parquet" if kind in _AS_READ else f"release/{kind}"
+        if kind != "papers" and not SharedPath(spark, path).exists():
+            return work.store(name, text_format.read(spark, [], layouts[kind]))
+        keys = CATALOG_KEYS.get(kind, layouts[kind].split()[:1])
+        return work.store_intact(name, text_format.read_checked(spark, path, layouts[kind], keys))
+
+    files = dict(zip(layouts, work.side_by_side(*(partial(load, kind) for kind in layouts))))
+    papers, terms = work.side_by_side(
+        lambda: work.store("papers.parquet", papers_with_indexes(files["papers"], files["abstract_indexes"])),
+        lambda: work.store("catalog_terms.parquet", assemble_terms(files)),
+    )
+    tables = {"papers": papers, "catalog_terms": terms} | {kind: files[kind] for kind in _AS_READ}
     return union_all(
-        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in zip(tables, stored)
+        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in tables.items()
     )

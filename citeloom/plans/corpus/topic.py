@@ -174,17 +174,20 @@ def topic_corpus_facets(
     return union_all([subject_facet, author_facet])
 
 
-def export_heading_facet(
+def topic_heading_facet(
     spark: SparkSession,
     data_dir: str,
-    headings_file: str,
+    headings_file: str | None = None,
     out_dir: str | None = None,
     threshold: int = CITATION_THRESHOLD,
     collection_file: str | None = None,
 ) -> DataFrame:
-    """Export the medical subject headings of the corpus papers, from a release's ``paper_headings`` file."""
+    """Export the medical subject headings of the corpus papers, from their table or from a release's file."""
     corpus = TopicCorpus(spark, data_dir, out_dir, threshold, collection_file)
-    headings = RAW_TSV.read(spark, headings_file, RELEASE_LAYOUTS["paper_headings"])
+    if headings_file:
+        headings = RAW_TSV.read(spark, headings_file, RELEASE_LAYOUTS["paper_headings"])
+    else:
+        headings = corpus.work.table("paper_headings")
     facet = corpus.work.store("topic_heading_facet", headings.join(corpus.ids, "paper_id", "left_semi"))
     corpus.work.export("topic_heading_facet.csv", facet, CSV)
     return facet

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from citeloom.functions.values import concat_all, doi_key, id_from_text, sorted_set, text_or_null
 from citeloom.operators.groups import one_per_key
 from citeloom.operators.profiles import profile_columns
-from citeloom.sources.formats import JSON_LINES, schema_from_json, schema_from_sample
+from citeloom.sources.formats import DAMAGED, parse_json_lines, read_lines, schema_from_json, schema_from_sample
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import SCHEMAS, read_table
 from citeloom.sources.workspace import Workspace
@@ -44,17 +44,17 @@ def load_library(
 
     Other files in the folder are ignored. A dump whose layout differs from the declared one can be read with
     a schema given as JSON text or taken from a sample file. ``all_columns`` also keeps the persistent ids and
-    embeddings, which some other jobs read.
+    embeddings, which some other jobs read. Lines that are no complete record with an id are set aside.
     """
     if schema_json:
         schema = schema_from_json(schema_json)
     else:
         schema = schema_from_sample(spark, sample_file) if sample_file else SCHEMAS["library_papers"]
-    records = JSON_LINES.read(spark, dump_dir, schema, pathGlobFilter="*.gz")
+    records = parse_json_lines(read_lines(spark, dump_dir, pathGlobFilter="*.gz"), schema, "library_id")
     declared = StructType.fromDDL(SCHEMAS["library_papers"])
-    projected = records.to(declared if all_columns else StructType([declared[name] for name in PROJECTION]))
-    work = Workspace(spark, None, out_dir)
-    return work.store("library_papers.parquet", projected.withColumn("doi", F.lower("doi")))
+    wanted = StructType([declared[name] for name in (declared.names if all_columns else PROJECTION)])
+    projected = records.to(wanted.add(DAMAGED, "string")).withColumn("doi", F.lower("doi"))
+    return Workspace(spark, None, out_dir).store_intact("library_papers.parquet", projected)
 
 
 def multi_id_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,18 @@ from citeloom.functions.values import or_empty, or_zero, sorted_set_agg
 from citeloom.operators.graph import shortest_paths
 from citeloom.operators.joins import balanced_join
 from citeloom.plans.catalog.terms import subjects
-from citeloom.sources.tables import read_table
+from citeloom.sources.filesystem import SharedPath
+from citeloom.sources.tables import read_table, table_path
 from citeloom.sources.workspace import Workspace
 
 SUBJECT_SETS = ("level0_ids", "level1_ids", "deep_ids", "subject_names")
 
 
-def with_subject_sets(rows: DataFrame, tags: DataFrame, terms: DataFrame) -> DataFrame:
+def with_subject_sets(rows: DataFrame, tags: DataFrame, terms: DataFrame, repeated: bool = False) -> DataFrame:
     """Add the subjects of each row's ``paper_id`` as the sorted `SUBJECT_SETS`, empty without any.
 
-    Only known subjects count, so a set is never larger than the vocabulary.
+    Only known subjects count, so a set is never larger than the vocabulary. If ids are ``repeated`` in
+    ``rows``, a further shuffle lets Spark split the frequent ones.
     """
     level, subject = F.col("subject_level"), F.col("subject_id")
     sets = (
@@ -29,7 +31,7 @@ def with_subject_sets(rows: DataFrame, tags: DataFrame, terms: DataFrame) -> Dat
             sorted_set_agg("normalized_name").alias("subject_names"),
         )
     )
-    joined = balanced_join(rows, sets, ["paper_id"], "left")
+    joined = balanced_join(rows, sets, ["paper_id"], "left") if repeated else rows.join(sets, "paper_id", "left")
     return joined.withColumns({name: or_empty(name) for name in SUBJECT_SETS})
 
 
@@ -74,15 +76,16 @@ def zero_score_papers(spark: SparkSession, data_dir: str, subject_id: int | None
 def subject_hierarchy_rollup(spark: SparkSession, data_dir: str, links_table: str | None = None) -> DataFrame:
     """Count each subject's descendants, its own papers, and the papers under it and all its descendants.
 
-    The term table holds two parents per subject. Where there are more, give the ``subject_children`` table of an
-    imported release as ``links_table``.
+    The term table holds two parents per subject. All links of ``links_table`` count as well; by default that is
+    the table ``subject_children`` of an imported release, if ``data_dir`` has one.
     """
     known = subjects(read_table(spark, data_dir, "catalog_terms"))
     ids = known.select("subject_id")
-    if links_table:
-        links = spark.read.parquet(links_table).selectExpr("term_id AS subject_id", "parent_id").join(ids, "subject_id")
-    else:
-        links = known.select("subject_id", F.explode(F.array("parent_id", "second_parent_id")))
+    links = known.select("subject_id", F.explode(F.array("parent_id", "second_parent_id")))
+    imported = table_path(data_dir, "subject_children")
+    if links_table or SharedPath(spark, imported).exists():
+        listed = spark.read.parquet(links_table or imported).selectExpr("term_id AS subject_id", "parent_id")
+        links = links.union(listed.join(ids, "subject_id"))
     parents = links.toDF("source", "target")
     ancestors = shortest_paths(parents.join(ids.toDF("target"), "target", "left_semi"))
     descendants = ancestors.groupBy(F.col("target").alias("subject_id")).agg(

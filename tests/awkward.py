@@ -8,6 +8,7 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from citeloom.sources.tables import SCHEMAS
 from tests.support import write_tables
@@ -18,6 +19,8 @@ NEVER_NULL = {
     "paper_authors": ("paper_id", "author_id"),
     "paper_references": ("paper_id", "cited_id"),
     "paper_subjects": ("paper_id", "subject_id"),
+    "paper_headings": ("paper_id", "descriptor_id", "descriptor"),
+    "embeddings": ("vec_id",),
     "catalog_terms": ("term_id", "kind"),
     "library_papers": ("library_id",),
     "works_dump": ("line_no", "delivered_at", "line"),
@@ -28,7 +31,7 @@ NEVER_NULL = {
 }
 # In these tables rows with the same id must stay exact copies of each other.
 COPY_IDS = {"library_papers": "library_id", "author_records": "record_id"}
-MAY_REPEAT = ("paper_authors", "paper_references", "paper_subjects", *COPY_IDS)
+MAY_REPEAT = ("paper_authors", "paper_references", "paper_subjects", "paper_headings", *COPY_IDS)
 HOT_COLUMNS = {
     "papers": "journal_id",
     "paper_references": "cited_id",
@@ -103,5 +106,8 @@ def _spoil(table: str, rows: list[dict], chance: random.Random) -> list[dict]:
 
 def write_awkward_tables(source: Path, folder: Path) -> str:
     chance = random.Random(1)
-    tables = {name: _spoil(name, pq.read_table(source / f"{name}.parquet").to_pylist(), chance) for name in SCHEMAS}
+    tables = {}
+    for name, schema in SCHEMAS.items():
+        rows = pq.read_table(source / f"{name}.parquet", columns=StructType.fromDDL(schema).names).to_pylist()
+        tables[name] = _spoil(name, rows, chance)
     return write_tables(folder, **tables)

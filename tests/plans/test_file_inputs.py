@@ -5,6 +5,7 @@ import gzip
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -12,7 +13,7 @@ from citeloom import jobs
 from citeloom.plans.catalog.load import CATALOG_TABLES
 from citeloom.plans.catalog.release import RELEASE_LAYOUTS
 from citeloom.sources.tables import SCHEMAS, read_table
-from tests.support import rows_of, write_tables
+from tests.support import data_files, report_rows, rows_of, write_tables
 
 
 def _file(path: Path, *lines: str) -> str:
@@ -31,7 +32,7 @@ def test_a_catalog_table_may_come_in_several_files(spark, tmp_path):
         _file(tmp_path / f"{table}.tsv/empty")
     _file(tmp_path / "authors.tsv/one", _record(SCHEMAS["authors"], author_id=1, display_name='"A ""B""\t\\\n "'))
     _file(tmp_path / "authors.tsv/two.gz", _record(SCHEMAS["authors"], author_id=2, created_date="2020-02-29"))
-    profile = jobs.load_catalog(spark, str(tmp_path), str(tmp_path / "out"))
+    profile = jobs.load_catalog(spark, str(tmp_path), str(tmp_path / "out"), line_breaks=True)
     assert ("authors", "display_name", 2, 1, 1, 9) in rows_of(profile)
     authors = read_table(spark, str(tmp_path / "out"), "authors")
     assert rows_of(authors, "author_id", "display_name", "created_date") == [
@@ -62,7 +63,7 @@ def test_a_release_becomes_the_input_of_the_other_jobs(spark, tmp_path):
     subject = read_table(spark, out, "catalog_terms").filter("term_id = 4")
     details = ("parent_id", "second_parent_id", "source_pages", "kb_aliases")
     assert rows_of(subject, *details) == [(1, 2, ["v3"], ["four|vier"])]
-    rolled_up = jobs.subject_hierarchy_rollup(spark, out, f"{out}/subject_children.parquet")
+    rolled_up = jobs.subject_hierarchy_rollup(spark, out)
     assert rows_of(rolled_up, "subject_id", "n_descendants") == [(1, 1), (2, 1), (3, 1), (4, 0)]
 
 
@@ -151,7 +152,7 @@ def test_collection_and_heading_files(spark, tmp_path):
     corpus = jobs.topic_corpus_expand(spark, tables, threshold=1, collection_file=collection)
     assert rows_of(corpus) == [(1, True, 0), (2, True, 0), (8, False, 2)]
     headings = _file(tmp_path / "headings.tsv", "8\tD1\tLung\t\t\tTrue", "9\tD2\tHeart\t\t\tFalse")
-    facet = jobs.export_heading_facet(spark, tables, headings, threshold=1, collection_file=collection)
+    facet = jobs.topic_heading_facet(spark, tables, headings, threshold=1, collection_file=collection)
     assert rows_of(facet) == [(8, "D1", "Lung", None, None, True)]
 
 
@@ -185,3 +186,69 @@ def test_signature_file_is_one_block(spark, tmp_path):
     pairs = jobs.compare_signature_file(spark, _file(tmp_path / "signatures.json", *lines))
     score = pytest.approx((1 + 1 + 1 / 3) / 4)
     assert rows_of(pairs, "record_a", "record_b", "score") == [(a, b, score) for a in range(5) for b in range(a)]
+
+
+def _rejected(out: Path, name: str) -> list[str]:
+    return sorted(pq.read_table(out / "rejected" / name)["damaged_line"].to_pylist())
+
+
+def test_one_catalog_file_is_read_by_several_tasks_and_its_damage_set_aside(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    for table in CATALOG_TABLES:
+        _file(tmp_path / f"{table}.tsv")
+    damaged = ["1\t", "1\t2\t3", "7", "x\t2"]
+    _file(tmp_path / "paper_references.tsv", *(f"{number}\t1" for number in range(1000)), *damaged)
+    profile = jobs.load_catalog(spark, str(tmp_path), str(tmp_path / "out"))
+    assert ("paper_references", "paper_id", 1000, 1000, 1000, None) in rows_of(profile)
+    assert len(data_files(tmp_path / "out/paper_references.parquet")) > 1
+    assert _rejected(tmp_path / "out", "paper_references.parquet") == damaged
+
+
+def test_damaged_lines_of_a_release_and_of_the_library_are_set_aside(spark, tmp_path):
+    out = tmp_path / "out"
+    _file(tmp_path / "papers.tsv", _record(RELEASE_LAYOUTS["papers"], paper_id=1), "the rest of a title\t2001")
+    assert dict(rows_of(jobs.import_release(spark, str(tmp_path), str(out))))["papers"] == 1
+    assert _rejected(out, "release/papers") == ["the rest of a title\t2001"]
+
+    damaged = ['{"library_id":"b","title":"cut', '{"library_id":"c"}],"x":[1', '{"title":"no id"}']
+    _file(tmp_path / "dump/part.gz", '{"library_id":"a"}', *damaged)
+    assert rows_of(jobs.load_library(spark, str(tmp_path / "dump"), str(out)), "library_id") == [("a",)]
+    assert _rejected(out, "library_papers.parquet") == damaged
+
+
+def test_author_record_files_with_and_without_ids(spark, tmp_path):
+    out, ann = tmp_path / "out", '{"first_name":"Ann","library_id":"p","affiliations":["U"]}'
+    jobs.load_author_records(
+        spark,
+        str(out),
+        signature_files=[_file(tmp_path / "hard.json.gz", ann, ann, '{"first_name":"Bo"}', '{"first_name":"cut')],
+        publisher_file=_file(tmp_path / "authors.csv", "first_name,unused,record_id", '"Cy, Jr",x,7', "Di,x,seven"),
+        no_match_file=_file(tmp_path / "missed.tsv", "record_id\taffiliation\texpected_registry_id", "7\tLab\tr1"),
+    )
+    columns = "record_id", "source", "first_name", "affiliations", "expected_registry_id", "match_position"
+    assert sorted(read_table(spark, str(out), "author_records").select(*columns).collect()) == [
+        (7, "publisher", "Cy, Jr", ["Lab"], "r1", -2),
+        (8, "set_hard", "Bo", None, None, None),
+        (9, "set_hard", "Ann", ["U"], None, None),
+    ]
+    counts = {row["source"]: row["n_records"] for row in report_rows(out, "author_records")}
+    assert counts == {"publisher": 1, "set_hard": 2}
+    assert _rejected(out, "record_files/set_hard") == ['{"first_name":"cut']
+    assert jobs.load_author_records(spark).count() == 0
+
+
+def test_evaluation_list_files(spark, tmp_path):
+    _file(tmp_path / "cite/1.gz", '{"id":"cut', '{"id":"z","authors":[]}')
+    _file(tmp_path / "cite/2.gz", '{"id":"a","title":"the larger file, which Spark reads first"}', "{}")
+    recommend, classify = _file(tmp_path / "recommend.gz", '{"paper_id":"a","year":2001}'), _file(tmp_path / "empty")
+    out = Path(write_tables(tmp_path / "out", library_papers=[{"library_id": "a"}]))
+    loaded = jobs.load_evaluation_lists(spark, str(tmp_path / "cite"), recommend, classify, str(out))
+    assert rows_of(loaded, "list_name", "position", "entry", "pub_year", "author_ids") == [
+        ("eval_cite", 1, "z", None, []),
+        ("eval_cite", 2, "a", None, None),
+        ("eval_cite", 3, None, None, None),
+        ("eval_recommend", 1, "a", 2001, None),
+    ]
+    assert {"list_name": "all", "n_rows": 4, "n_entries": 2} in report_rows(out, "evaluation_lists")
+    assert _rejected(out, "evaluation_lines") == ['{"id":"cut']
+    assert rows_of(jobs.eval_paper_match(spark, str(out)), "entry", "library_id") == [("a", "a")] * 2 + [("z", None)]

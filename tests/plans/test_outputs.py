@@ -10,6 +10,12 @@ from citeloom import jobs
 from citeloom.plans.catalog.load import flat_schema, read_flat_table
 from tests.support import assert_same_rows, data_files, only_file_lines, only_file_records, report_rows, rows_of
 
+EXPORTED_IN_PARTS = ("publisher_author_link", "signature_feature_rows", "kb_organisations")
+
+
+def _part_lines(folder) -> list[bytes]:
+    return [line for file in data_files(folder) for line in file.read_bytes().splitlines()]
+
 
 @pytest.mark.parametrize(
     "job, file, separator",
@@ -52,7 +58,8 @@ def test_delimited_export_is_one_file_with_the_result(sample, job, file, separat
 def test_json_export_has_a_line_per_row(sample, job, files):
     rows = sample[job].rows
     key = rows.column_names[0]
-    lines = [line for folder in sample.out_dir.glob(files) for line in only_file_lines(folder)]
+    read = _part_lines if job in EXPORTED_IN_PARTS else only_file_lines
+    lines = [line for folder in sample.out_dir.glob(files) for line in read(folder)]
     assert sorted(json.loads(line)[key] for line in lines) == sorted(rows[key].to_pylist())
 
 
@@ -97,6 +104,38 @@ def test_reports_agree_with_the_results(sample):
     assert reported == {value: n for value, n in uses.items() if n > 1}
 
 
+def test_reports_on_contested_ids_accounts_and_matches(sample):
+    assert sample["org_directory_merge"]
+    pairs = Counter(sample["org_match_candidates"].rows["directory_id"].to_pylist())
+    contested = report_rows(sample.out_dir, "contested_organisation_ids")
+    reported = {row["value"]: row["n_pairs"] for row in contested if row["column_name"] == "directory_id"}
+    assert reported == {value: n for value, n in pairs.items() if n > 1}
+
+    persons = sample["publisher_account_summary"].rows["person_ids"].to_pylist()
+    (accounts,) = report_rows(sample.out_dir, "publisher_accounts")
+    assert (accounts["n_accounts"], accounts["n_with_person_id"]) == (len(persons), sum(map(bool, persons)))
+
+    by_id = Counter(name for name, found in rows_of(sample["eval_paper_match"].rows, "list_name", "by_id") if found)
+    assert {row["list_name"]: row["n_by_id"] for row in report_rows(sample.out_dir, "matched")} == by_id
+
+
+def test_exports_of_subject_names_facets_and_citations(sample):
+    names = {str(row[0]): row[1] for row in rows_of(sample["subject_alias_merge"].rows)}
+    assert {row[0]: row[-1] for row in only_file_records(sample.out_dir / "subject_names.tsv", "\t")} == names
+
+    facets = rows_of(sample["topic_corpus_facets"].rows, "paper_id", "facet", "facet_id")
+    _, *records = only_file_records(sample.out_dir / "topic_subject_facet.csv")
+    assert sorted(row[:3] for row in records) == sorted(list(map(str, row)) for row in facets if row[1] == "subject")
+
+    corpus = set(sample["topic_corpus_expand"].rows["paper_id"].to_pylist())
+    references = set(rows_of(pq.read_table(f"{sample.data_dir}/paper_references.parquet")))
+    header, *records = only_file_records(sample.out_dir / "topic_citations.csv")
+    cited = {(int(row[header.index("paper_id")]), int(row[header.index("cited_id")])) for row in records}
+    citing = {paper for paper, _ in cited}
+    assert cited and citing <= corpus and cited <= references
+    assert {pair for pair in references if pair[0] in citing and pair[0] != pair[1]} <= cited
+
+
 def _has_members(line: str, *members: str) -> bool:
     try:
         parsed = json.loads(line)

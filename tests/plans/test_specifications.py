@@ -10,12 +10,14 @@ from citeloom.plans.specification import specification_sql, specified_names
 from tests.support import assert_same_rows, run_sql
 
 
-def _required_parameters(job) -> list[str]:
-    return [name for name, given in inspect.signature(job).parameters.items() if given.default is given.empty]
+def _needs_only_tables(job) -> bool:
+    parameters = inspect.signature(job).parameters
+    required = {name for name, given in parameters.items() if given.default is given.empty}
+    return "data_dir" in parameters and required <= {"spark", "data_dir"}
 
 
 SPECIFIED = [name for name in JOBS if name in specified_names()]
-TABLE_JOBS = [name for name, job in JOBS.items() if _required_parameters(job) == ["spark", "data_dir"]]
+TABLE_JOBS = [name for name, job in JOBS.items() if _needs_only_tables(job)]
 
 
 def _check(runs, name: str) -> None:
