@@ -1,4 +1,7 @@
-"""The corpus tables, and the rule that gives every row an identity."""
+"""The corpus tables, the rule that gives every row an identity, and the size of the batches sent to Python."""
+
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +10,10 @@ from citeloom.operators.joins import broadcast_if_few
 from citeloom.sources.scratch import materialize_measured
 from citeloom.sources.tables import spread, table_path
 
+BATCH_BYTES = 6 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``benchmark``, ``pages`` and ``embeddings``."""
@@ -34,3 +41,22 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, with their columns as they were."""
     ids, figures = materialize_measured(unwanted.select("doc_id"), rows=F.count("*"))
     return docs.join(broadcast_if_few(ids, figures["rows"]), docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def in_small_batches(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator on documents so that, while it runs, Spark sends texts to Python in small batches.
+
+    A batch is held several times over outside the executor's heap, and by default it may have 64 MB.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments, **options) -> DataFrame:
+        settings = docs.sparkSession.conf
+        usual = settings.get(_BATCH_SETTING)
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+        try:
+            return operator(docs, *arguments, **options)
+        finally:
+            settings.set(_BATCH_SETTING, usual)
+
+    return run

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeloom.llm.arrays import run_starts
-from citeloom.llm.corpus import one_row_per_id, texts_of, without_documents
+from citeloom.llm.corpus import in_small_batches, one_row_per_id, texts_of, without_documents
 from citeloom.llm.latent_space import (
     PASSAGE_WORDS,
     RANK,
@@ -150,6 +150,7 @@ def _search_block(texts: DataFrame, block: DataFrame, weights: np.ndarray, rule:
     return materialize(texts.mapInArrow(scan, from_arrow_schema(_LEAKS)))
 
 
+@in_small_batches
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.arrays import mix, offsets_of, text_slices
-from citeloom.llm.corpus import one_row_per_id, texts_of, without_documents
+from citeloom.llm.corpus import in_small_batches, one_row_per_id, texts_of, without_documents
 from citeloom.llm.jaccard.probing import STRIPE_SHINGLES, links_between_components
 from citeloom.llm.jaccard.screening import shared_segments
 from citeloom.llm.jaccard.segments import Segments, Similarity
 from citeloom.operators.components import connected_components
 from citeloom.operators.joins import balanced_join, broadcast_if_few
-from citeloom.sources.scratch import discard, materialize, materialize_measured
+from citeloom.sources.scratch import discard, materialize, materialize_measured, tidy
 
 NEAR_DUPLICATES = Similarity()
 
@@ -51,7 +51,10 @@ def _unsettled(sets: DataFrame, owner: str, shared: DataFrame) -> DataFrame:
     return doubtful.withColumn("partner", F.coalesce("partner", owner)).drop("n_shared")
 
 
-def _first_screening(texts: DataFrame, members: DataFrame, n_shingles: int, similarity: Similarity):
+def _first_screening(
+    texts: DataFrame, members: DataFrame, n_shingles: int, similarity: Similarity
+) -> tuple[DataFrame, int]:
+    """The distinct sets that may have a partner, with their texts, and their number of shingles."""
     shared = shared_segments(texts.withColumnRenamed("doc_id", "owner"), n_shingles, similarity)
     doubtful = _unsettled(members.filter("doc_id = set_id").drop("doc_id"), "set_id", shared)
     set_ids = members.select(F.col("doc_id").alias("partner"), F.col("set_id").alias("partner_set"))
@@ -80,6 +83,8 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     return balanced_join(rows, labels, ["set_id"], "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
+@tidy
+@in_small_batches
 def similar_documents(
     docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, stripe_shingles: int = STRIPE_SHINGLES
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from citeloom.llm.jaccard.segments import Segments, Similarity
 # A task passes on at most this many holders of one signature, and settles the others itself.
 CROWD = 64
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 7 << 20
 _NUMBERS = pa.list_(pa.int64())
 _VOTES = ("owner", "partner", "votes")
 _BLOCKS = pa.schema(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.arrays import binary_array, offsets_of, ranges, text_slices
-from citeloom.llm.corpus import one_row_per_id, texts_of
+from citeloom.llm.corpus import in_small_batches, one_row_per_id, texts_of
 from citeloom.llm.tokenizer import ENCODER_SLICE_BYTES, Tokenizer
 from citeloom.operators.joins import broadcast_if_few
 from citeloom.sources.scratch import materialize_measured
@@ -103,6 +103,7 @@ def _places(chunks: DataFrame, n_groups: int, capacity: int, attention_cost: flo
     return chunks.select("doc_id", "chunk_start", "chunk_length", group).groupBy("group").applyInArrow(place, _PLACES)
 
 
+@in_small_batches
 def pack_documents(
     docs: DataFrame,
     tokenizer: Tokenizer,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm.arrays import text_slices
-from citeloom.llm.corpus import texts_of
+from citeloom.llm.corpus import in_small_batches, texts_of
 from citeloom.llm.tokenizer import ENCODER_SLICE_BYTES, Tokenizer
 from citeloom.operators.joins import balanced_join, broadcast_if_few
 from citeloom.sources.filesystem import SharedPath
@@ -46,6 +46,7 @@ def _encode(contents: DataFrame, tokenizer: Tokenizer, wordwise: bool) -> DataFr
     return contents.mapInArrow(count, _COUNTS)
 
 
+@in_small_batches
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str | None = None) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for every row, encoding only the distinct contents that the cache lacks.
 
