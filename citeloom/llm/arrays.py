@@ -21,16 +21,15 @@ def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slic
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches in slices whose ``text`` is small enough for working arrays many times its size."""
+    """A task's batches in slices whose ``text`` is small enough for working arrays many times its size.
+
+    Workers outlive their tasks, and would each hold on to the most memory they ever needed. So Arrow is made to
+    share numpy's allocator, and what has been freed is handed back at the end.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         for bounds in slice_bounds(batch["text"], max_bytes):
             yield batch[bounds]
-    release_memory()
-
-
-def release_memory() -> None:
-    """Hand freed memory back. Workers outlive their tasks, and would each hold on to the most they ever needed."""
-    pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
 
