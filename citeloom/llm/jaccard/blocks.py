@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from citeloom.llm.arrays import run_starts
+from citeloom.llm.arrays import offsets_of, run_starts
 
 BUCKET_ENTRIES = 1_000_000
 _MIN_BUCKETS = 256
@@ -36,6 +36,10 @@ def entries_of(blocks: pa.Table, column: str) -> np.ndarray:
 
 def totals_at(wanted: np.ndarray, keys: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
     """For each ``wanted`` key, how often it is among ``keys``, or the sum of its ``weights`` there."""
-    coded = pa.array(keys).dictionary_encode()
-    totals = np.bincount(coded.indices.to_numpy(), weights, minlength=len(coded.dictionary) + 1).astype(np.int64)
-    return totals[pc.index_in(wanted, value_set=coded.dictionary).fill_null(-1).to_numpy()]
+    order = np.argsort(keys)
+    ordered, asking = keys[order], np.argsort(wanted)
+    so_far = np.arange(len(keys) + 1) if weights is None else offsets_of(weights[order])
+    first, last = (so_far[np.searchsorted(ordered, wanted[asking], side)] for side in ("left", "right"))
+    totals = np.empty(len(wanted), dtype=np.int64)
+    totals[asking] = last - first
+    return totals
