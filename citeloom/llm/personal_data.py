@@ -7,7 +7,6 @@ its labelled table has, such as phone numbers in national formats, spelt-out add
 import re
 import string
 from bisect import bisect_left
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
