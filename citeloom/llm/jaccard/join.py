@@ -1,6 +1,7 @@
-"""Groups of documents that are connected by chains of similar pairs."""
+"""Pairs of similar documents, and the groups that chains of such pairs connect."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citeloom.llm.arrays import mix, offsets_of, text_slices
 from citeloom.llm.corpus import in_small_batches, one_row_per_id, texts_of, without_documents
-from citeloom.llm.jaccard.probing import STRIPE_SHINGLES, links_between_components
+from citeloom.llm.jaccard.probing import STRIPE_SHINGLES, links_between_components, links_between_sets
 from citeloom.llm.jaccard.screening import shared_segments
 from citeloom.llm.jaccard.segments import Segments, Similarity
 from citeloom.operators.components import connected_components
@@ -19,6 +20,13 @@ from citeloom.sources.scratch import discard, materialize, materialize_measured,
 NEAR_DUPLICATES = Similarity()
 
 
+class SimilarPairs(NamedTuple):
+    """``links`` ``(a, b, n_shared, n_union)`` between sets, and their ``members`` ``(doc_id, n_shingles, set_id)``."""
+
+    links: DataFrame
+    members: DataFrame
+
+
 def _stored_sets(sets: DataFrame) -> tuple[DataFrame, int]:
     stored, figures = materialize_measured(sets, shingles=F.sum("n_shingles"))
     return stored, figures["shingles"] or 0
@@ -44,6 +52,10 @@ def _members(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     return members
 
 
+def _empty_sets_apart(members: DataFrame) -> DataFrame:
+    return members.withColumn("set_id", F.when(F.col("n_shingles") > 0, F.col("set_id")).otherwise(F.col("doc_id")))
+
+
 def _unsettled(sets: DataFrame, owner: str, shared: DataFrame) -> DataFrame:
     """The sets that share enough segments to have a partner, each with a likely one."""
     screened = balanced_join(sets, shared.withColumnRenamed("owner", owner), [owner], "left")
@@ -110,8 +122,7 @@ def similar_documents(
         links = links.union(links_between_components(remaining, n_shingles, similarity, stripe_shingles))
     discard(remaining)
 
-    set_id = F.when(F.col("n_shingles") > 0, F.col("set_id")).otherwise(F.col("doc_id"))
-    placed = materialize(_with_component(members.withColumn("set_id", set_id), links))
+    placed = materialize(_with_component(_empty_sets_apart(members), links))
     discard(members)
     groups = placed.groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
@@ -120,6 +131,38 @@ def similar_documents(
     return described.select("doc_id", "n_shingles", "component_id", "component_size", "set_id")
 
 
+@in_small_batches
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, stripe_shingles: int = STRIPE_SHINGLES
+) -> SimilarPairs:
+    """Every link between two different shingle sets, once and with ``a < b``, and every document's set.
+
+    A set goes by the smallest id that has it, so copies make no pairs. A family of n different near copies does
+    make up to n² / 2; `similar_documents` spares them where groups are enough. Odd rows count as they do there.
+    """
+    texts = one_row_per_id(texts_of(docs))
+    members, n_shingles = _members(texts, similarity)
+
+    @tidy
+    def verified_links() -> DataFrame:
+        doubtful, n_doubtful = _first_screening(texts, members, n_shingles, similarity)
+        sets = doubtful.withColumnRenamed("partner_set", "partner")
+        return links_between_sets(sets, n_doubtful, similarity, stripe_shingles)
+
+    links = verified_links().withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+    return SimilarPairs(links, _empty_sets_apart(members).drop("slack"))
+
+
+def count_links(pairs: SimilarPairs) -> DataFrame:
+    """The members with ``n_links``, the number of other documents that each links with, its copies included."""
+    copies = pairs.members.groupBy(F.col("set_id").alias("other")).agg(F.count("*").alias("n_links"))
+    ends = F.array(*(F.struct(F.col(x).alias("set_id"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
+    across = balanced_join(pairs.links.select(F.inline(ends)), copies, ["other"]).drop("other")
+    within = copies.select("other", F.col("n_links") - 1)
+    totals = across.union(within).groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    return balanced_join(pairs.members, totals, ["set_id"])
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
     """The document with the smallest id of each group of `similar_documents`, with all its columns."""
     docs = one_row_per_id(docs)

@@ -2,11 +2,11 @@
 
 The sets lie in *stripes* of bounded size, similar ones together, and each stripe has an index of its own. A
 directory says which stripes list a key, and how often. A set chooses its probes by these counts and is sent to the
-stripes that list them. Candidate pairs thus exist only inside tasks, and only links that join two components
-leave them.
+stripes that list them. Candidate pairs thus exist only inside tasks, and only verified links leave them: all, or
+just those that join two components.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,6 +26,7 @@ from citeloom.sources.scratch import discard, materialize, materialize_measured
 STRIPE_SHINGLES = 100_000
 
 _KEYS_PER_SHINGLE = 5
+_BATCH_LINKS = 50_000
 
 
 def _striped(sets: DataFrame, n_shingles: int, stripe_shingles: int) -> DataFrame:
@@ -144,32 +145,51 @@ class _StripeIndex:
         connected = np.isin(self._labels, self._labels[self._components == visitor["component"]][:1])
         return np.flatnonzero(listed & smaller & large_enough & ~connected)
 
-    def partners(self, visitor: dict) -> np.ndarray:
-        """One id from each connected group of the stripe's sets with which the visitor links."""
+    def _held_by(self, visitor: dict) -> tuple[np.ndarray, int]:
+        """Which of the stripe's shingles the visitor has, and how many it has in all."""
         shingles = self._similarity.shingles(visitor["text"])
         held = np.zeros(len(self._codes), dtype=bool)
         held[[self._codes[shingle] for shingle in shingles if shingle in self._codes]] = True
+        return held, len(shingles)
+
+    def _n_shared(self, held: np.ndarray, sets: np.ndarray) -> np.ndarray:
+        sizes = self._sizes[sets]
+        hits = held[self._shingles[ranges(self._starts[sets], sizes)]]
+        return np.add.reduceat(hits, offsets_of(sizes)[:-1], dtype=np.int64)
+
+    def all_links(self, visitor: dict) -> list[dict]:
+        """The visitor's links to smaller sets of the stripe, with the sizes of intersection and union."""
+        held, size = self._held_by(visitor)
+        sets = self._candidates(visitor, size)
+        shared, sizes = self._n_shared(held, sets), self._sizes[sets]
+        found = np.column_stack([self._ids[sets], shared, sizes + size - shared])
+        linked = found[self._similarity.links(shared, sizes, size)].tolist()
+        return [{"a": visitor["set_id"], "b": b, "n_shared": both, "n_union": either} for b, both, either in linked]
+
+    def connecting_links(self, visitor: dict) -> list[dict]:
+        """One link to each connected group of the stripe's sets with which the visitor links."""
+        held, size = self._held_by(visitor)
 
         def verified(sets: np.ndarray) -> np.ndarray:
-            sizes = self._sizes[sets]
-            hits = held[self._shingles[ranges(self._starts[sets], sizes)]]
-            shared = np.add.reduceat(hits, offsets_of(sizes)[:-1], dtype=np.int64)
-            return sets[self._similarity.links(shared, sizes, len(shingles))]
+            return sets[self._similarity.links(self._n_shared(held, sets), self._sizes[sets], size)]
 
         def one_per_group(sets: np.ndarray) -> np.ndarray:
             return sets[np.unique(self._labels[sets], return_index=True)[1]]
 
-        candidates = self._candidates(visitor, len(shingles))
+        candidates = self._candidates(visitor, size)
         at_once = verified(one_per_group(candidates))
         later = verified(candidates[~np.isin(self._labels[candidates], self._labels[at_once])])
         linked = np.concatenate([at_once, one_per_group(later)])
         if len(linked):
             joined = self._labels[np.append(linked, np.flatnonzero(self._components == visitor["component"])[:1])]
             self._labels[np.isin(self._labels, joined)] = joined[0]
-        return self._ids[linked]
+        return [{"a": visitor["set_id"], "b": partner} for partner in self._ids[linked].tolist()]
 
 
-def _verify(striped: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
+_Report = Callable[[_StripeIndex, dict], list[dict]]
+
+
+def _verify(striped: DataFrame, visits: DataFrame, similarity: Similarity, report: _Report, schema: str) -> DataFrame:
     """A task holds one stripe at a time, and streams its visitors past it."""
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,13 +204,28 @@ def _verify(striped: DataFrame, visits: DataFrame, similarity: Similarity) -> Da
                         hosts.append(row)
                     else:
                         index = index or _StripeIndex(hosts, similarity)
-                        links.extend({"a": row["set_id"], "b": partner} for partner in index.partners(row).tolist())
+                        links += report(index, row)
+                    if len(links) >= _BATCH_LINKS:
+                        yield pa.RecordBatch.from_pylist(links)
+                        links = []
             if links:
                 yield pa.RecordBatch.from_pylist(links)
 
     arrivals = striped.drop("party").unionByName(visits, allowMissingColumns=True).repartition("stripe")
     hosts_first = arrivals.sortWithinPartitions("stripe", F.col("keys").isNotNull(), "set_id")
-    return hosts_first.mapInArrow(receive, "a bigint, b bigint")
+    return hosts_first.mapInArrow(receive, schema)
+
+
+def _search(
+    sets: DataFrame, n_shingles: int, similarity: Similarity, stripe_shingles: int, report: _Report, schema: str
+) -> DataFrame:
+    striped = materialize(_striped(sets, n_shingles, stripe_shingles))
+    directory = materialize(_directory(striped, n_shingles, similarity))
+    probes, probed = materialize_measured(_probes(striped, directory, similarity), keys=F.sum(F.size("keys")))
+    links = materialize(_verify(striped, _visits(probes, probed["keys"] or 0, directory), similarity, report, schema))
+    for table in striped, directory, probes:
+        discard(table)
+    return links
 
 
 def links_between_components(
@@ -201,10 +236,12 @@ def links_between_components(
     ``sets`` is a stored table of ``(set_id, text, n_shingles, component, partner)`` with ``n_shingles`` in all.
     Sets of one ``component`` are known to be connected, and those with one ``partner`` are likely to be similar.
     """
-    striped = materialize(_striped(sets, n_shingles, stripe_shingles))
-    directory = materialize(_directory(striped, n_shingles, similarity))
-    probes, probed = materialize_measured(_probes(striped, directory, similarity), keys=F.sum(F.size("keys")))
-    links = materialize(_verify(striped, _visits(probes, probed["keys"] or 0, directory), similarity))
-    for table in striped, directory, probes:
-        discard(table)
-    return links
+    return _search(sets, n_shingles, similarity, stripe_shingles, _StripeIndex.connecting_links, "a bigint, b bigint")
+
+
+def links_between_sets(
+    sets: DataFrame, n_shingles: int, similarity: Similarity, stripe_shingles: int = STRIPE_SHINGLES
+) -> DataFrame:
+    """Every link ``(a, b, n_shared, n_union)`` once, among sets as above that have no ``component``."""
+    apart, schema = sets.withColumn("component", F.col("set_id")), "a bigint, b bigint, n_shared bigint, n_union bigint"
+    return _search(apart, n_shingles, similarity, stripe_shingles, _StripeIndex.all_links, schema)

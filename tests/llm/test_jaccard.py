@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from citeloom.llm.jaccard.join import drop_near_duplicates, similar_documents
+from citeloom.llm.jaccard.join import count_links, drop_near_duplicates, similar_documents, similar_pairs
 from citeloom.llm.jaccard.probing import links_between_components
 from citeloom.llm.jaccard.segments import Segments, Similarity
 from tests.llm.samples import ODD_ROWS, by_id, documents, edited, prose
@@ -84,6 +84,25 @@ def test_groups_equal_brute_force(spark, stripe_shingles):
     assert sorted(found) == sorted((node, len(sets[node]), label[node], sizes[label[node]]) for node in sets)
 
 
+@pytest.mark.parametrize("stripe_shingles", [3_000, 100_000])
+def test_pairs_and_numbers_of_links_equal_brute_force(spark, stripe_shingles):
+    rows = [*enumerate(families()), *ODD_ROWS, (-11, edited(ODD_ROWS[5][1], 1, 900))]
+    sets = {doc_id: shingle_set(text) for doc_id, text in sorted(by_id(rows).items())}
+    first = {node: min(other for other in sets if sets[other] == own) if own else node for node, own in sets.items()}
+    links = all_links(sets, Fraction(3, 4))
+    pairs = similar_pairs(documents(spark, rows), stripe_shingles=stripe_shingles)
+    assert sorted(pairs.links.collect()) == [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in links if (first[a], first[b]) == (a, b)
+    ]
+    degree = Counter(node for link in links for node in link)
+    assert sorted(count_links(pairs).collect()) == [(node, len(sets[node]), first[node], degree[node]) for node in sets]
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    pairs = similar_pairs(documents(spark, []))
+    assert pairs.links.count() == count_links(pairs).count() == 0
+
+
 def test_probing_alone_connects_everything_without_listing_all_pairs(spark):
     texts = dict(enumerate(families()))
     sets = {doc_id: shingle_set(text) for doc_id, text in texts.items()}
