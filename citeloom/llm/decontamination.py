@@ -7,7 +7,7 @@ or if they share a long run of words.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from citeloom.llm.latent_space import (
     RANK,
     LatentSpace,
     Passages,
-    fit_space,
+    fit_spaces,
     inverse_frequencies,
     passage_batches,
     words_of,
@@ -32,6 +32,8 @@ from citeloom.operators.joins import union_all
 from citeloom.sources.scratch import discard, materialize, materialize_measured
 
 BLOCK_BYTES = 256 << 10
+# A block's space takes some 20 MB in every task.
+BLOCKS_PER_PASS = 6
 
 _COSINE_ROWS = 1024
 _LEAKS = pa.schema(
@@ -137,15 +139,21 @@ class _ItemSearch:
         return [dict(zip(names, pair + evidence)) for pair, evidence in best.items()]
 
 
-def _search_block(texts: DataFrame, block: DataFrame, weights: np.ndarray, rule: LeakRule, rank: int) -> DataFrame:
-    items = pa.concat_batches(block.toArrow().to_batches())
-    passages = Passages(items["text"])
-    search = _ItemSearch(items, passages, fit_space(block, np.unique(passages.terms), texts, weights, rank), rule)
+def _search_blocks(
+    texts: DataFrame, blocks: Sequence[DataFrame], weights: np.ndarray, rule: LeakRule, rank: int
+) -> DataFrame:
+    """Each block has a space of its own, but they share the reading of the corpus and its cutting into passages."""
+    items = [pa.concat_batches(block.toArrow().to_batches()) for block in blocks]
+    passages = [Passages(own["text"]) for own in items]
+    spaces = fit_spaces([(block, np.unique(own.terms)) for block, own in zip(blocks, passages)], texts, weights, rank)
+    searches = [_ItemSearch(*of_block, rule) for of_block in zip(items, passages, spaces)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, own in passage_batches(batches):
-            if leaks := search.leaks(batch["doc_id"].to_pylist(), own):
-                yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
+            doc_ids = batch["doc_id"].to_pylist()
+            for search in searches:
+                if leaks := search.leaks(doc_ids, own):
+                    yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
     return materialize(texts.mapInArrow(scan, from_arrow_schema(_LEAKS)))
 
@@ -158,13 +166,16 @@ def find_leaks(
     rule: LeakRule = DEFAULT_RULE,
     rank: int = RANK,
     block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """``(doc_id, item_id, cosine, lcs_share, answer_found)`` for each document and each item that it holds.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps an ``answer_column``. It is searched for in blocks of about
-    ``block_bytes``, which bounds what tasks are sent. Case and punctuation do not count. Null and empty texts hold
-    nothing and are found nowhere, repeated items count once, and an item may lack its id. Documents without an id
-    are left out, and those that share one count as one, that with the greatest text. An empty table gives no rows.
+    ``block_bytes``, ``blocks_per_pass`` at a time, which bounds what tasks are sent.
+
+    Case and punctuation do not count. Null and empty texts hold nothing and are found nowhere, repeated items count
+    once, and an item may lack its id. Documents without an id are left out, and those that share one count as one,
+    that with the greatest text. An empty table gives no rows.
     """
     texts = one_row_per_id(texts_of(docs))
     answer = (F.col(answer_column) if answer_column else F.lit(None)).cast("string").alias("answer")
@@ -177,7 +188,9 @@ def find_leaks(
     weights = inverse_frequencies(texts.select("text").union(items.select("text")))
     block = F.pmod(F.xxhash64("text"), F.lit(math.ceil(figures["size"] / block_bytes)))
     numbers = sorted(number for (number,) in items.select(block).distinct().collect())
-    leaks = union_all([_search_block(texts, items.filter(block == number), weights, rule, rank) for number in numbers])
+    blocks = [items.filter(block == number) for number in numbers]
+    passes = [blocks[first : first + blocks_per_pass] for first in range(0, len(blocks), blocks_per_pass)]
+    leaks = union_all([_search_blocks(texts, together, weights, rule, rank) for together in passes])
     discard(items)
     return leaks
 

@@ -5,7 +5,7 @@ products, and only these sums are factorised (Halko, Martinsson and Tropp, "Find
 """
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,14 +126,8 @@ class LatentSpace:
         return latent
 
 
-def fit_space(
-    targets: DataFrame, terms: np.ndarray, corpus: DataFrame, weights: np.ndarray, rank: int = RANK
-) -> LatentSpace:
-    """The leading right singular vectors of the passages of ``targets`` and ``corpus``, each side weighing the same.
-
-    Only directions in which target passages lie can add to a cosine with one. So the randomised range is found
-    from the targets, whose distinct ``terms`` bound its size, and the passages of both sides are decomposed in it.
-    """
+def _random_range(targets: DataFrame, terms: np.ndarray, weights: np.ndarray, rank: int) -> LatentSpace:
+    """Orthonormal directions among ``terms`` that nearly span the leading singular vectors of ``targets``."""
     rows = np.full(N_TERMS + 1, -1, dtype=np.int32)
     rows[terms] = np.arange(len(terms))
     rows[_NO_TERM] = -1
@@ -145,13 +139,36 @@ def fit_space(
         for column, projected in enumerate(random.project(passages).T):
             total[:, column] += np.bincount(entry_rows, values * np.repeat(projected, counts), len(total))
 
-    basis = np.linalg.qr(_total(targets, shape, add_sketch)).Q.astype(np.float32)
-    in_range = LatentSpace(weights, rows, basis)
+    return LatentSpace(weights, rows, np.linalg.qr(_total(targets, shape, add_sketch)).Q.astype(np.float32))
+
+
+def _gram_matrices(texts: DataFrame, spaces: Sequence[LatentSpace]) -> list[np.ndarray]:
+    """For each space the summed outer products of all passages' latent vectors, in one pass over the texts."""
+    widths = [space.directions.shape[1] for space in spaces]
 
-    def add_products(total: np.ndarray, passages: Passages) -> None:
-        latent = in_range.project(passages)
-        total += latent.T @ latent
+    def add_products(totals: np.ndarray, passages: Passages) -> None:
+        for total, space, width in zip(totals, spaces, widths):
+            latent = space.project(passages)
+            total[:width, :width] += latent.T @ latent
 
-    products = [_total(side, (shape[1], shape[1]), add_products) for side in (targets, corpus)]
-    _, vectors = np.linalg.eigh(sum(side / np.trace(side) for side in products if side.any()))
-    return LatentSpace(weights, rows, np.ascontiguousarray(basis @ vectors[:, ::-1][:, :rank], dtype=np.float32))
+    totals = _total(texts, (len(spaces), max(widths), max(widths)), add_products)
+    return [total[:width, :width] for total, width in zip(totals, widths)]
+
+
+def fit_spaces(
+    targets: Sequence[tuple[DataFrame, np.ndarray]], corpus: DataFrame, weights: np.ndarray, rank: int = RANK
+) -> list[LatentSpace]:
+    """For each target, the leading right singular vectors of its passages and the corpus's, both weighing the same.
+
+    A target is some texts and their distinct terms. Only directions in which its passages lie can add to a cosine
+    with one. So the randomised range is found from the target, whose terms bound its size, and the passages of
+    both sides are decomposed in it. The corpus is read once for all targets.
+    """
+    spans = [_random_range(texts, terms, weights, rank) for texts, terms in targets]
+    spaces = []
+    for (texts, _), span, of_corpus in zip(targets, spans, _gram_matrices(corpus, spans)):
+        sides = [*_gram_matrices(texts, [span]), of_corpus]
+        _, vectors = np.linalg.eigh(sum(side / np.trace(side) for side in sides if side.any()))
+        directions = np.ascontiguousarray(span.directions @ vectors[:, ::-1][:, :rank], dtype=np.float32)
+        spaces.append(LatentSpace(weights, span.rows, directions))
+    return spaces

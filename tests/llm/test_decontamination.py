@@ -11,7 +11,7 @@ from citeloom.llm.decontamination import (
     find_leaks,
     heaviest_common_subsequence,
 )
-from citeloom.llm.latent_space import N_TERMS, Passages, fit_space, inverse_frequencies
+from citeloom.llm.latent_space import N_TERMS, Passages, fit_spaces, inverse_frequencies
 from tests.llm.samples import ODD_ROWS, by_id, documents, edited, prose, with_clashing_columns
 
 ITEMS = {item_id: prose(item_id, 12 + 3 * item_id) for item_id in range(30)}
@@ -45,13 +45,16 @@ def test_the_space_has_the_singular_values_of_a_full_decomposition(spark):
     weights, terms = inverse_frequencies(frame), np.unique(passages.terms)
     matrix = np.array([np.isin(terms, row) * weights[terms] for row in passages.terms])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    latent = fit_space(frame, terms, frame, weights, rank=6).project(passages)
+    narrow = documents(spark, [(0, "two words")]), np.unique(Passages(pa.array(["two words"])).terms)
+    latent = fit_spaces([narrow, (frame, terms)], frame, weights, rank=6)[1].project(passages)
     assert weights[N_TERMS] == 0
     assert np.linalg.norm(latent, axis=0) == pytest.approx(np.linalg.svd(matrix).S[:6], rel=1e-3)
 
 
-@pytest.mark.parametrize(("rank", "block_bytes"), [(192, 1 << 20), (8, 6000)])
-def test_copies_and_rewordings_are_found_and_nothing_else(spark, rank, block_bytes):
+@pytest.mark.parametrize(
+    "options", [{"block_bytes": 1 << 20}, {"rank": 8, "block_bytes": 6000}, {"block_bytes": 4000, "blocks_per_pass": 2}]
+)
+def test_copies_and_rewordings_are_found_and_nothing_else(spark, options):
     rows, expected = [*ODD_ROWS, (-12, f"{prose(5, 50_000)} {ITEMS[3]}")], {(-12, 3), (-12, 5), (-6, 6)}
     for item_id, text in ITEMS.items():
         words = text.split()
@@ -62,7 +65,7 @@ def test_copies_and_rewordings_are_found_and_nothing_else(spark, rank, block_byt
         expected |= {(10 * item_id + number, item_id) for number in range(len(leaks))}
     items = [*((*item, None) for item in ITEMS.items()), (0, ITEMS[0], None), (90, None, None), (91, "one", None)]
     docs = documents(spark, rows)
-    leaks = find_leaks(docs, benchmark(spark, items), rank=rank, block_bytes=block_bytes)
+    leaks = find_leaks(docs, benchmark(spark, items), **options)
     assert sorted((leak.doc_id, leak.item_id) for leak in leaks.collect()) == sorted(expected)
     report = {row.doc_id: row for row in contamination_report(docs, leaks).collect()}
     assert report.keys() == by_id(rows).keys()
