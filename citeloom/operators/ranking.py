@@ -81,15 +81,16 @@ def roll_up_runs(
 ) -> DataFrame:
     """Merge each stretch of neighbouring rows with equal ``key`` into one row.
 
-    A merged row has its ``run_no`` within the group, the ``firsts`` of its first row and the ``sums``.
+    A merged row has its ``run_no`` within the group, the ``firsts`` of its first row and the ``sums``. ``order``
+    must tell the rows of a group apart. They are sorted once, and only the runs within each slice are stored.
     """
-    in_slice = Window.partitionBy(*group, "_slice").orderBy("_row")
-    same_as_last = F.lag("_row").over(in_slice).isNotNull() & F.lag("_key").over(in_slice).eqNullSafe(key)
+    in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
+    starts = (F.col("_row") == 1) | ~F.col("_key_before").eqNullSafe(F.col("_key"))
     pieces = materialize(
-        _sorted_slices(rows, group, order)
-        .withColumn("_key", key)
-        .withColumn("_starts", (~same_as_last).cast("int"))
-        .withColumn("_piece", F.sum("_starts").over(in_slice))
+        rows.repartitionByRange(*group, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_key": key})
+        .withColumns({"_row": F.row_number().over(in_slice), "_key_before": F.lag("_key").over(in_slice)})
+        .withColumn("_piece", F.count_if(starts).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*group, "_slice", "_piece", "_key")
         .agg(*(F.min_by(name, "_row").alias(name) for name in firsts), *(F.sum(n).alias(n) for n in sums))
     )
