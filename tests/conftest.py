@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("citeloom-tests").master("local[4]").config(map=settings).getOrCreate()
+    # As on a cluster, a failed task is tried again.
+    session = session_builder("citeloom-tests").master("local[4,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
