@@ -86,11 +86,13 @@ class CoverTree:
 class DualTreeSearch:
     """For each query, the ``k`` highest ``scores`` and the ``rows`` of the data that have them, ties to the first.
 
-    Places that stay empty have `NO_SCORE`. ``n_scored`` counts the products that pruning did not save.
+    Places that stay empty have `NO_SCORE`. ``n_scored`` counts the products that pruning did not save. ``floors``
+    are the queries' k-th scores in other data; what lies below them may be missing.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | int = NO_SCORE):
         self._queries, self._data, self._k = queries, data, k
+        self._floors = np.broadcast_to(floors, len(queries.points))
         self.scores = np.full((len(queries.points), k), NO_SCORE)
         self.rows = np.zeros((len(queries.points), k), dtype=np.int64)
         self.n_scored = 0
@@ -105,7 +107,9 @@ class DualTreeSearch:
     def _prune(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The query nodes and data nodes that are in a surviving pair, the most promising data nodes first."""
         queries, data = self._queries, self._data
-        worst = np.minimum.reduceat(self.scores[queries.members(ours), -1], offsets_of(queries.sizes[ours])[:-1])
+        asking = queries.members(ours)
+        to_beat = np.maximum(self.scores[asking, -1], self._floors[asking])
+        worst = np.minimum.reduceat(to_beat, offsets_of(queries.sizes[ours])[:-1])
         a, b = (
             tree.radii[nodes] + _ROUNDING * (tree.norms[0] + tree.radii[0])
             for tree, nodes in ((queries, ours), (data, theirs))

@@ -2,9 +2,14 @@
 
 Queries and data are dealt into blocks of bounded size by the hash of their ids, so equal vectors crowd no task.
 Each pair of blocks is searched with two cover trees, and Spark merges the blocks' best rows.
+
+The data blocks are searched in waves of growing size, and a query enters a wave with its k-th hit from the waves
+before. That prunes from the first node on, and only better hits leave a task. As the blocks are random, a wave
+brings about ``k * (growth - 1)`` such hits per query, however many blocks it has.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +21,12 @@ from citeloom.llm.arrays import ranges
 from citeloom.llm.corpus import one_row_per_id
 from citeloom.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from citeloom.operators.groups import top_rows
-from citeloom.sources.scratch import materialize_measured
+from citeloom.sources.scratch import discard, materialize, materialize_measured, tidy
 
 BLOCK_ROWS = 8192
+WAVE_GROWTH = 8
+
+_HITS = "query_id long, vec_id long, score long"
 
 
 def quantised(embedding: Column, scale: int) -> Column:
@@ -42,47 +50,68 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     width = max(1, pc.max(pc.list_value_length(tile["vector"])).as_py())
     queries, data = tile.filter(pc.field("asks")), tile.filter(~pc.field("asks")).sort_by("vec_id")
+    floors, floor_ids = (queries[name].fill_null(NO_SCORE).to_numpy() for name in ("floor", "floor_id"))
     # One place more than wanted, since the query's own row may take one.
-    search = DualTreeSearch(*(CoverTree(_matrix(side["vector"], width)) for side in (queries, data)), k + 1)
-    query_ids = np.repeat(queries["vec_id"].to_numpy(), k + 1)
+    search = DualTreeSearch(*(CoverTree(_matrix(side["vector"], width)) for side in (queries, data)), k + 1, floors)
+    query_ids, floors, floor_ids = np.repeat([queries["vec_id"].to_numpy(), floors, floor_ids], k + 1, axis=1)
     vec_ids, scores = data["vec_id"].to_numpy()[search.rows.ravel()], search.scores.ravel()
-    found = (scores != NO_SCORE) & (vec_ids != query_ids)
+    better = (scores > floors) | (scores == floors) & (vec_ids < floor_ids)
+    found = better & (scores != NO_SCORE) & (vec_ids != query_ids)
     return pa.table({"query_id": query_ids[found], "vec_id": vec_ids[found], "score": scores[found]})
 
 
-def _blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+def _blocks(vectors: DataFrame, name: str, block_rows: int) -> tuple[DataFrame, range]:
+    """The usable vectors with their block in the column ``name``, and the blocks' numbers."""
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
     usable = one_row_per_id(usable, "vec_id", "vector").filter(F.forall("vector", lambda x: x.isNotNull()))
     stored, figures = materialize_measured(usable, rows=F.count("*"))
-    return stored, max(1, math.ceil(figures["rows"] / block_rows))
+    n_blocks = max(1, math.ceil(figures["rows"] / block_rows))
+    return stored.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))), range(n_blocks)
 
 
-def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: for each query its ``k`` best rows of ``data``, or all if there are fewer.
+def _waves(blocks: range, growth: int) -> Iterator[range]:
+    first, end = 0, growth
+    while first < len(blocks):
+        yield blocks[first:end]
+        first, end = end, end * growth
 
-    Both frames have a ``vec_id`` and an integer ``vector``, see `quantised`; other columns are ignored. A row with
-    the query's own id is no candidate, and ties go to the smaller id. Shorter vectors count as padded with zeros.
-    Rows without an id or a vector, or with a null component, take no part, and rows that share an id count as one,
-    that with the greatest vector. An empty table gives no rows.
-    """
-    (queries, n_query_blocks), (data, n_data_blocks) = _blocks(queries, block_rows), _blocks(data, block_rows)
 
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return rows.select(
-            "*",
-            F.lit(own == "query_block").alias("asks"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
-        )
+def _search_wave(queries: DataFrame, query_blocks: range, data: DataFrame, data_blocks: range, k: int) -> DataFrame:
+    def sent_to(rows: DataFrame, name: str, blocks: range) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
 
     def search(tile: pa.Table) -> pa.Table:
         if len(tile["asks"].unique()) == 2:
             return _search_tile(tile, k)
         return pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64())).empty_table()
 
-    tiles = dealt(queries, "query_block", n_query_blocks, "data_block", n_data_blocks).unionByName(
-        dealt(data, "data_block", n_data_blocks, "query_block", n_query_blocks)
-    )
-    found = tiles.groupBy("query_block", "data_block").applyInArrow(search, "query_id long, vec_id long, score long")
-    best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    in_wave = data.filter(F.col("data_block").between(data_blocks[0], data_blocks[-1]))
+    asking = sent_to(queries, "data_block", data_blocks).withColumn("asks", F.lit(True))
+    offered = sent_to(in_wave, "query_block", query_blocks).withColumn("asks", F.lit(False))
+    tiles = asking.unionByName(offered, allowMissingColumns=True)
+    return tiles.groupBy("query_block", "data_block").applyInArrow(search, _HITS)
+
+
+@tidy
+def top_inner_products(
+    queries: DataFrame, data: DataFrame, k: int, block_rows: int = BLOCK_ROWS, growth: int = WAVE_GROWTH
+) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: for each query its ``k`` best rows of ``data``, or all if there are fewer.
+
+    Both frames have a ``vec_id`` and an integer ``vector``, see `quantised`; other columns are ignored. A row with
+    the query's own id is no candidate, and ties go to the smaller id. Shorter vectors count as padded with zeros.
+    Rows without an id or a vector, or with a null component, take no part, and rows that share an id count as one,
+    that with the greatest vector. An empty table gives no rows.
+    """
+    if growth < 2:
+        raise ValueError("growth must be at least 2")
+    queries, query_blocks = _blocks(queries, "query_block", block_rows)
+    data, data_blocks = _blocks(data, "data_block", block_rows)
+    best = data.sparkSession.range(0).selectExpr("id AS query_id", "id AS vec_id", "id AS score", "0 AS rank")
+    for wave in _waves(data_blocks, growth):
+        last_hits = best.filter(F.col("rank") == k).drop("rank").toDF("vec_id", "floor_id", "floor")
+        found = _search_wave(queries.join(last_hits, "vec_id", "left"), query_blocks, data, wave, k)
+        merged = top_rows(found.union(best.drop("rank")), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        before, best = best, materialize(merged)
+        discard(before)
     return best.select("query_id", "rank", "vec_id", "score")

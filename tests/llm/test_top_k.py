@@ -38,8 +38,19 @@ def test_the_search_is_exact_and_prunes_clustered_data(width, spread, scale, sco
     assert search.n_scored <= scored_share * scores.size
 
 
-@pytest.mark.parametrize(("n_rows", "k"), [(0, 3), (3, 20), (300, 5)])
-def test_blocks_give_the_result_of_brute_force(spark, n_rows, k):
+def test_scores_from_other_data_prune_more_and_lose_nothing_above_them():
+    queries, data, other = clustered(1, 2000, 8, 10), clustered(2, 3000, 8, 10), clustered(3, 3000, 8, 10)
+    data[300:] //= 2
+    floors = np.sort(queries @ other.T)[:, -20]
+    trees = CoverTree(queries), CoverTree(data)
+    alone, informed = DualTreeSearch(*trees, 20), DualTreeSearch(*trees, 20, floors)
+    above = alone.scores >= floors[:, None]
+    assert above.any() and (informed.rows[above] == alone.rows[above]).all()
+    assert informed.n_scored < alone.n_scored
+
+
+@pytest.mark.parametrize(("n_rows", "k", "growth"), [(0, 3, 8), (3, 20, 8), (300, 5, 8), (300, 5, 2), (300, 150, 2)])
+def test_blocks_give_the_result_of_brute_force(spark, n_rows, k, growth):
     chance = np.random.default_rng(0)
     vectors = {row: [2, 2, 2] if row % 3 == 0 else chance.integers(-2, 3, row % 5).tolist() for row in range(n_rows)}
     rows = [*vectors.items(), *list(vectors.items())[:2], (None, [9, 9]), (-2, None), (-4, [9, None])]
@@ -49,7 +60,8 @@ def test_blocks_give_the_result_of_brute_force(spark, n_rows, k):
         scored = sorted((-sum(x * y for x, y in zip(vectors[query], vectors[row])), row) for row in vectors)
         others = [(row, -score) for score, row in scored if row != query]
         expected += [(query, rank, *hit) for rank, hit in enumerate(others[:k], 1)]
-    assert sorted(top_inner_products(data.filter("vec_id % 2 = 0"), data, k, block_rows=70).collect()) == expected
+    found = top_inner_products(data.filter("vec_id % 2 = 0"), data, k, block_rows=70, growth=growth)
+    assert sorted(found.collect()) == expected
 
 
 def test_unusable_vectors_become_null(spark):
