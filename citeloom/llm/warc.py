@@ -160,7 +160,7 @@ def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 def read_archives(
     spark: SparkSession, path: str, payloads: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> Salvage:
-    """Read the plain or record-wise compressed archives under ``path`` once, whatever state they are in.
+    """Read the plain or compressed archives under ``path`` once, whatever state they are in.
 
     A record has its ``file``, ``start`` and ``end``, its ``record_type``, its header ``fields`` by lower-case name,
     ``payload_bytes``, the SHA-256 ``payload_digest`` and, unless ``payloads`` is off, the ``payload``. A revisit

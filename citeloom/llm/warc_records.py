@@ -11,12 +11,14 @@ from typing import BinaryIO
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
-_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_MEMBER_START = re.compile(re.escape(_GZIP_MAGIC))
+_RECORD_START = re.compile(_MEMBER_START.pattern + b"|" + _VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/0.18\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "content-length")
 _READ_BYTES = 16 << 10
 _MAX_HEADER_BYTES = 1 << 20
+_KEPT_BYTES = 4 << 20
 
 
 class Damage(Exception):
@@ -101,70 +103,98 @@ def _plain_record(file: BinaryIO, start: int, size: int) -> Record:
     return Record(start, end, fields, _checked_block(fields, block))
 
 
-def _inflate(file: BinaryIO, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start``, and where the member ends."""
-    inflater, parts = zlib.decompressobj(_GZIP_FORMAT), []
-    file.seek(start)
-    while not inflater.eof:
-        compressed = file.read(_READ_BYTES)
-        if not compressed:
-            raise Damage("unfinished gzip member")
-        try:
-            parts.append(inflater.decompress(compressed))
-        except zlib.error as error:
-            raise Damage("corrupt gzip member") from error
-    return b"".join(parts), file.tell() - len(inflater.unused_data)
-
-
-def _member_entries(content: bytes, start: int, end: int) -> Iterator[Record | Gap]:
-    """The intact records in a sound member, and one gap over the member if it holds anything else."""
-    position, reason = 0, None
-    while position < len(content):
-        try:
-            fields, block_start, record_end = _parse_header(content, position)
-            block_end = record_end - len(_BLANK_LINE)
-            if content[block_end:record_end] != _BLANK_LINE:
-                raise Damage("wrong content length")
-            yield Record(start, end, fields, _checked_block(fields, content[block_start:block_end]))
-            position = record_end
-        except Damage as damage:
-            reason = reason or str(damage)
-            following = _VERSION_LINE.search(content, position + 1)
-            position = following.start() if following else len(content)
-    if reason:
-        yield Gap(start, end, reason)
+class _Member:
+    """The gzip member at ``start``, checked to its ``end``. Only a small one is kept; others are inflated again."""
 
-
-def _next_start(file: BinaryIO, position: int, size: int) -> int:
+    def __init__(self, file: BinaryIO, start: int):
+        self._file, self.start, self.end, self.cut_off = file, start, start, False
+        self._kept, n_bytes = [], 0
+        for part in self._inflate():
+            n_bytes += len(part)
+            if n_bytes <= _KEPT_BYTES:
+                self._kept.append(part)
+            else:
+                self._kept = None
+
+    def _inflate(self) -> Iterator[bytes]:
+        inflater, position = zlib.decompressobj(_GZIP_FORMAT), self.start
+        while not inflater.eof and (compressed := _read(self._file, position, _READ_BYTES)):
+            position += len(compressed)
+            try:
+                yield inflater.decompress(compressed)
+            except zlib.error as error:
+                raise Damage("corrupt gzip member") from error
+        self.end, self.cut_off = position - len(inflater.unused_data), not inflater.eof
+
+    def entries(self) -> Iterator[Record | Gap]:
+        """The intact records, and one gap over a whole member that holds anything else.
+
+        A member that is cut off lacks its checksum, so a record counts there only if the next one begins behind it.
+        """
+        parts = self._inflate() if self._kept is None else iter(self._kept)
+        data, reason = bytearray(), None
+
+        def fill(length: int) -> int:
+            while len(data) < length and (part := next(parts, None)) is not None:
+                data.extend(part)
+            return len(data)
+
+        while fill(_MAX_HEADER_BYTES):
+            try:
+                fields, block_start, record_end = _parse_header(data, 0)
+                fill(record_end + _LONGEST_START)
+                block_end = record_end - len(_BLANK_LINE)
+                if data[block_end:record_end] != _BLANK_LINE:
+                    raise Damage("wrong content length")
+                block = _checked_block(fields, bytes(data[block_start:block_end]))
+                if not self.cut_off or _VERSION_LINE.match(data, record_end):
+                    yield Record(self.start, self.end, fields, block)
+                del data[:record_end]
+            except Damage as damage:
+                reason = reason or str(damage)
+                following = _VERSION_LINE.search(data, 1)
+                del data[: following.start() if following else max(1, len(data) - _LONGEST_START)]
+        if reason and not self.cut_off:
+            yield Gap(self.start, self.end, reason)
+
+
+def _next_start(file: BinaryIO, position: int, size: int, starts: re.Pattern) -> int:
     for start in range(position, size, _READ_BYTES):
-        found = _RECORD_START.search(_read(file, start, _READ_BYTES + _LONGEST_START))
+        found = starts.search(_read(file, start, _READ_BYTES + _LONGEST_START))
         if found:
             return start + found.start()
     return size
 
 
 def salvage(file: BinaryIO, size: int) -> Iterator[Record | Gap]:
-    """The records of a plain or record-wise compressed archive, and the gaps between them, in file order.
+    """The records of an archive, plain or compressed record by record or as a whole, and the gaps, in file order.
 
     After a failed check the search goes on at the next gzip member or version line; false starts only widen the
-    gap. One record is in memory at a time.
+    gap. A member that is cut off is a gap, but the records before the cut are recovered. Memory is needed for
+    one record at a time and some buffers.
     """
-    position, gap_start, reason = 0, 0, None
+    position, gap_start, reason, starts = 0, 0, None, _RECORD_START
     while position < size:
         try:
             if _read(file, position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                content, end = _inflate(file, position)
-                entries = _member_entries(content, position, end)
+                member = _Member(file, position)
+                entries, end = member.entries(), member.end
+                if member.cut_off:
+                    for record in entries:
+                        # A member may hold its records uncompressed, and they must not be found a second time.
+                        starts = _MEMBER_START
+                        yield record
+                    raise Damage("unfinished gzip member")
             else:
                 entries = [_plain_record(file, position, size)]
                 end = entries[0].end
         except Damage as damage:
             reason = reason or str(damage)
-            position = _next_start(file, position + 1, size)
+            position = _next_start(file, position + 1, size, starts)
             continue
         if reason:
             yield Gap(gap_start, position, reason)
         yield from entries
-        position, gap_start, reason = end, end, None
+        position, gap_start, reason, starts = end, end, None, _RECORD_START
     if reason:
         yield Gap(gap_start, size, reason)
