@@ -205,20 +205,25 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.select("doc_id", personal_spans(F.col("text"), tagger).alias("spans"))
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets, and overlapping spans by the first one's."""
-    ordered = F.array_sort(F.transform(spans, lambda span: F.struct(span["start"], span["end"], span["kind"])))
+def _redact(text: str, spans: list[dict]) -> str:
+    parts, reached = [], 0
+    for start, end, kind in sorted((span["start"], span["end"], span["kind"]) for span in spans):
+        if start >= reached:
+            parts += [text[reached:start], f"[{kind}]"]
+        reached = max(reached, end)
+    return "".join([*parts, text[reached:]])
+
 
-    def state(head: Column, end: Column) -> Column:
-        return F.struct(head.alias("head"), end.alias("end"))
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with each span replaced by its kind in brackets, and overlapping spans by the first one's.
 
-    def replace(done: Column, span: Column) -> Column:
-        between = text.substr(done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["head"], between, F.lit("["), span["kind"], F.lit("]"))
-        head = F.when(span["start"] < done["end"], done["head"]).otherwise(longer)
-        return state(head, F.greatest(done["end"], span["end"]))
+    A null text stays null. So does the result for null ``spans``, lest a text that was not searched pass as clean.
+    """
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["head"], F.substr(text, done["end"] + 1))
+    # Spark finds a code point by scanning from the start, which would cost a long text's length once per span.
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array, their_spans: pa.Array) -> pa.Array:
+        rows = ((text.as_py(), own.as_py()) for text, own in zip(texts, their_spans))
+        return pa.array([None if None in row else _redact(*row) for row in rows], pa.string())
 
-    return F.aggregate(ordered, state(F.lit(""), F.lit(0)), replace, finish)
+    return redact(text, spans)

@@ -106,3 +106,11 @@ def test_redaction_with_an_untrained_tagger(spark):
     docs = documents(spark, enumerate(["é a@10.0.0.1 and 10.0.0.2!", "nothing", "", None]))
     hidden = docs.orderBy("doc_id").select(redacted(F.col("text"), personal_spans(F.col("text"), untrained)))
     assert [text for (text,) in hidden.collect()] == ["é [email] and [ip]!", "nothing", "", None]
+
+
+def test_redaction_of_a_long_text_with_many_spans(spark):
+    untrained = train_tagger(spark.createDataFrame([], LABELLED))
+    # The address is made up for the test.
+    docs = documents(spark, [(1, "é a@example.org " * 100_000)])
+    (hidden,) = docs.select(redacted(F.col("text"), personal_spans(F.col("text"), untrained))).first()
+    assert hidden == "é [email] " * 100_000
