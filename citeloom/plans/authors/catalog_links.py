@@ -149,6 +149,7 @@ def identity_clusters(links: DataFrame) -> DataFrame:
     return counted.withColumn("n_person_ids", or_zero("n_person_ids"))
 
 
+@tidy
 def author_identity_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unite catalog author ids into persons. More than one person id in a cluster marks a doubtful merge."""
     return identity_clusters(person_links_stage(Workspace(spark, data_dir, out_dir)))

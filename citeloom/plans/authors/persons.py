@@ -83,6 +83,7 @@ def grouping_quality(cells: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def author_id_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge the works' author ids, the library's and bare name keys against the labelled signatures.
 

@@ -11,6 +11,7 @@ from citeloom.plans.authors.catalog_links import FITTING_RECORDS, person_links_s
 from citeloom.plans.authors.records import RECORD_NAME, account_records, publisher_records
 from citeloom.plans.authors.works_links import WORKS_NAME, WORKS_PLACE, works_links_stage
 from citeloom.sources.formats import JSON_LINES
+from citeloom.sources.scratch import tidy
 from citeloom.sources.workspace import Workspace
 
 
@@ -30,6 +31,7 @@ def account_links(accounts: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def publisher_author_link(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link the publisher's accounts to works authors by DOI, export the links and report their reach."""
     work = Workspace(spark, data_dir, out_dir)

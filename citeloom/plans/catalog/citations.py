@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.values import or_zero
 from citeloom.operators.graph import page_rank
+from citeloom.sources.scratch import tidy
 from citeloom.sources.tables import read_table
 
 PERCENTILES = (50, 90, 99)
 
 
+@tidy
 def citation_rank(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from citeloom.plans.catalog.abstracts import with_abstract
 from citeloom.plans.catalog.release import RELEASE_LAYOUTS
 from citeloom.plans.catalog.terms import subjects, with_venues
 from citeloom.sources.formats import CSV, RAW_TSV, SEMICOLON_CSV
+from citeloom.sources.scratch import tidy
 from citeloom.sources.workspace import Workspace
 
 # An outside paper joins the corpus once more than this many of its members cite it.
@@ -203,6 +204,7 @@ def topic_citation_histogram(
     )
 
 
+@tidy
 def topic_corpus_closure(spark: SparkSession, data_dir: str, threshold: int = CITATION_THRESHOLD) -> DataFrame:
     """Repeat the expansion, counting the citations of added papers too, until no further paper qualifies."""
     work = Workspace(spark, data_dir)

@@ -89,6 +89,7 @@ def cluster_authorships(
     return with_cluster(nodes.select("node", "paper_id", "author_id", "short_key"), labels, ["paper_id", "author_id"])
 
 
+@tidy
 def catalog_name_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster all authorships within their name blocks by shared affiliations and co-authors."""
     table = Workspace(spark, data_dir).table

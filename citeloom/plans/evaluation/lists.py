@@ -15,7 +15,7 @@ from citeloom.plans.library.records import distinct_papers
 from citeloom.plans.subjects.tags import with_subject_sets
 from citeloom.plans.vectors.documents import topic_distributions, topic_tags
 from citeloom.sources.formats import JSON_LINES, read_lines
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 from citeloom.sources.workspace import Workspace
 
 EVALUATION_LISTS = ("eval_cite", "eval_recommend", "eval_classify")
@@ -80,6 +80,7 @@ def _exports_per_list(work: Workspace, name: str, stored: DataFrame) -> list[Cal
     ]
 
 
+@tidy
 def eval_paper_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match the evaluation papers to the library, add the catalog's subjects, and export each list."""
     work = Workspace(spark, data_dir, out_dir)
@@ -93,6 +94,7 @@ def eval_paper_match(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return matched.drop(*OWN_FIELDS)
 
 
+@tidy
 def eval_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the entries that gained each field, per list and for the union of the lists (``all``)."""
     gained = {
@@ -140,6 +142,7 @@ def eval_citation_export(
     return citations
 
 
+@tidy
 def eval_embedding_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each evaluation paper's unit-length topic distribution as its embedding, one file per list."""
     work = Workspace(spark, data_dir, out_dir)

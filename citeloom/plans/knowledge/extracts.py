@@ -17,7 +17,7 @@ from citeloom.operators.joins import balanced_join, union_all
 from citeloom.operators.profiles import literal_rows, with_all_rows
 from citeloom.plans.knowledge.dump import LANGUAGES, PUBLISHER, read_facts
 from citeloom.sources.formats import JSON_LINES
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 from citeloom.sources.workspace import Workspace
 
 # The classes by which each kind of entity is recognised.
@@ -158,6 +158,7 @@ def kb_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return work.store("kb_countries", countries(read_facts(work, COUNTRY_CLASSES)))
 
 
+@tidy
 def kb_organisations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and export the organisations with their outside ids, hierarchy, country and names."""
     work = Workspace(spark, data_dir, out_dir)
@@ -166,18 +167,21 @@ def kb_organisations(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return table
 
 
+@tidy
 def kb_publishers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the publishers with their outside ids, hierarchy, country and names."""
     work = Workspace(spark, data_dir, out_dir)
     return work.store("kb_publishers", publishers(read_entities(work, *PUBLISHER_CLASSES)))
 
 
+@tidy
 def kb_journals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the journals, known by their class or by journal ids, with their publishers and owners."""
     work = Workspace(spark, data_dir, out_dir)
     return work.store("kb_journals", journals(read_entities(work, *JOURNAL_CLASSES, *JOURNAL_IDS)))
 
 
+@tidy
 def kb_conferences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the conference series with their ids, publishers and owners."""
     work = Workspace(spark, data_dir, out_dir)

@@ -11,7 +11,7 @@ from citeloom.operators.groups import best_row
 from citeloom.operators.joins import balanced_join, with_membership
 from citeloom.plans.organisations.listing import org_list_load
 from citeloom.sources.formats import TSV
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 from citeloom.sources.tables import read_table
 from citeloom.sources.workspace import Workspace
 
@@ -73,6 +73,7 @@ def judge_matches(records: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def affiliation_match_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge each trial of the matcher as exact, right at parent level, or either, and export the verdicts."""
     work = Workspace(spark, data_dir, out_dir)
@@ -96,6 +97,7 @@ def affiliation_match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.agg(F.count("*").alias("n_records"), *totals)
 
 
+@tidy
 def org_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the registry's parent links to all ancestors, so that a match can be judged at any level."""
     registered = read_table(spark, data_dir, "organisations").filter(is_present("registry_id"))

@@ -64,6 +64,7 @@ def merged_registry(listed: DataFrame, stock_rows: int = STOCK_ROWS) -> DataFram
     return merge_best(Matches(merge_best(directory_matches(listed, stock_rows)), CATALOG_PASS, stock_rows))
 
 
+@tidy
 def org_directory_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each directory organisation that lacks a registry id with its best match; report contested ids."""
     work = Workspace(spark, data_dir, out_dir)
@@ -99,6 +100,7 @@ def merge_full_records(
     return registry.select("lead_id", "aff_id", "n_sources", "name", *further_lists, *further_values)
 
 
+@tidy
 def publish_full_registry(
     spark: SparkSession,
     data_dir: str,
@@ -114,6 +116,7 @@ def publish_full_registry(
     return merge_full_records(Workspace(spark, data_dir, out_dir), raw, further_lists, further_values)
 
 
+@tidy
 def org_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the filled, distinct and repeated values of each id, before and after merging."""
     listed = org_list_load(spark, data_dir)

@@ -8,6 +8,7 @@ from citeloom.operators.graph import shortest_paths
 from citeloom.operators.joins import balanced_join
 from citeloom.plans.catalog.terms import subjects
 from citeloom.sources.filesystem import SharedPath
+from citeloom.sources.scratch import tidy
 from citeloom.sources.tables import read_table, table_path
 from citeloom.sources.workspace import Workspace
 
@@ -73,6 +74,7 @@ def zero_score_papers(spark: SparkSession, data_dir: str, subject_id: int | None
     )
 
 
+@tidy
 def subject_hierarchy_rollup(spark: SparkSession, data_dir: str, links_table: str | None = None) -> DataFrame:
     """Count each subject's descendants, its own papers, and the papers under it and all its descendants.
 

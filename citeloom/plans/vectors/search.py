@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.operators.neighbours import nearest_neighbours
 from citeloom.plans.vectors.models import with_model_vectors
+from citeloom.sources.scratch import tidy
 from citeloom.sources.tables import read_table
 
 
+@tidy
 def approx_similar_papers(
     spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.92, model_table: str | None = None
 ) -> DataFrame:
