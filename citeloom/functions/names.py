@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.decomposition import without_accents
 from citeloom.functions.values import ColumnOrName, column, jaccard, let, text_or_null
 
-# Characters that do not count in a name: combining accents, punctuation, the backslash and three hyphens.
-IGNORED_CHARACTERS = r"""[\x{0300}-\x{036F}<>:´,’./'";(){}!@#$%^&+*\\\-‐–]"""
+# Characters that do not count in a name, besides accents: punctuation, the backslash and three hyphens.
+IGNORED_CHARACTERS = r"""[<>:´,’./'";(){}!@#$%^&+*\\\-‐–]"""
 
 # Letters that have no canonical decomposition, and their plain spellings.
 PLAIN_SPELLINGS = {"ß": "ss", "ð": "d", "æ": "ae", "ø": "o", "þ": "th", "œ": "oe", "ƒ": "f", "ł": "l"}
@@ -29,8 +30,7 @@ def fold_name(name: ColumnOrName) -> Column:
     """A name in lower case without accents and punctuation. Spaces and non-Latin letters stay."""
     name = column(name)
     lowered = F.lower(name)
-    # Spark has no function for Unicode decomposition, but it ships with ICU.
-    plain = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(False))
+    plain = without_accents(lowered)
     for letter, spelling in PLAIN_SPELLINGS.items():
         plain = F.replace(plain, F.lit(letter), F.lit(spelling))
     beyond_ascii = F.octet_length(name) > F.length(name)

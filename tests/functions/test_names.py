@@ -42,6 +42,12 @@ def test_keys_of_random_names_do_not_depend_on_composition(spark):
         assert evaluate(spark, name_keys("name"), "name string", spellings) == expected
 
 
+def test_a_filter_after_the_keys_reaches_the_scan(spark, sample_dir, capsys):
+    authors = spark.read.parquet(f"{sample_dir}/authors.parquet")
+    with_name_keys(authors, "display_name").filter("author_id = 5").explain("formatted")
+    assert "EqualTo(author_id,5)" in capsys.readouterr().out
+
+
 def test_jaro_winkler_of_textbook_pairs(spark):
     expected = {
         ("martha", "marhta"): 0.961,
