@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.llm import queries
 from citeloom.llm.corpus import read_corpus_table
+from tests.llm.test_personal_data import LABELLED, labelled_line
 from tests.support import assert_same_rows
 
 
-def read_failing_once(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def failing_once(table: DataFrame) -> DataFrame:
     def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("a failure that is made up for the test")
 
-    table = read_corpus_table(spark, data_dir, name)
     return table.mapInArrow(pass_on, table.schema)
 
 
+def read_failing_once(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return failing_once(read_corpus_table(spark, data_dir, name))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -41,3 +45,10 @@ def test_the_result_is_the_same_if_every_reading_task_fails_once(spark, data_roo
     expected = query(spark, folder).toArrow()
     monkeypatch.setattr(queries, "read_corpus_table", read_failing_once)
     assert_same_rows(query(spark, folder).toArrow(), expected)
+
+
+def test_personal_data_is_the_same_if_training_and_tagging_tasks_fail_once(spark, data_root):
+    docs = read_corpus_table(spark, str(data_root / "sf0.001"), "documents")
+    labelled = spark.createDataFrame(list(map(labelled_line, range(100))), LABELLED)
+    expected = queries.personal_data_summary(docs, labelled).toArrow()
+    assert_same_rows(queries.personal_data_summary(failing_once(docs), failing_once(labelled)).toArrow(), expected)
