@@ -3,7 +3,7 @@
 Every passage of the corpus is compared with the benchmark's passages by cosine in a latent semantic space. Where
 one comes close, the item is aligned with the words around it. A document holds an item if their longest common
 subsequence carries most of the item's weight, if it carries a good part and the item's answer stands there too,
-or if they share a long run of words.
+or if they share a long run of words. Common words add little to a cosine, so such runs are also looked up by hash.
 """
 
 import math
@@ -28,6 +28,7 @@ from citeloom.llm.latent_space import (
     passage_batches,
     words_of,
 )
+from citeloom.llm.word_runs import RunIndex
 from citeloom.operators.joins import union_all
 from citeloom.sources.scratch import discard, materialize, materialize_measured
 
@@ -99,9 +100,22 @@ class _ItemSearch:
         scale = (kept_share * np.sqrt(passages.lengths / PASSAGE_WORDS))[wanted]
         self._targets = np.ascontiguousarray((latent[wanted] / scale[:, None]).T, dtype=np.float32)
         self._target_item = passages.text[wanted]
+        long = {item: words for item, words in enumerate(self._words) if len(words) >= rule.min_item_words}
+        self._runs = RunIndex(long, rule.run_words)
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+        """Each passage and item that come close or share a run, with their cosine."""
         latent = self._space.project(passages)
+        starts, items = self._runs.find(passages.words, passages.offsets)
+        sharing = set(zip((np.searchsorted(passages.starts, starts, "right") - 1).tolist(), items.tolist()))
+        for passage, item, cosine in self._close_pairs(latent):
+            sharing.discard((passage, item))
+            yield passage, item, cosine
+        for passage, item in sharing:
+            first, last = np.searchsorted(self._target_item, [item, item + 1])
+            yield passage, item, float((latent[passage] @ self._targets[:, first:last]).max(initial=0))
+
+    def _close_pairs(self, latent: np.ndarray) -> Iterator[tuple[int, int, float]]:
         for first in range(0, len(latent), _COSINE_ROWS):
             cosines = latent[first : first + _COSINE_ROWS] @ self._targets
             near = np.flatnonzero(cosines.max(axis=1, initial=0) >= self._rule.min_cosine)

@@ -1,12 +1,13 @@
 """How many leaks are found in prose that shares its vocabulary with the benchmark. The leaks are made up here."""
 
 import random
+import re
 
 import pytest
 
 from citeloom.llm.corpus import read_corpus_table
 from citeloom.llm.decontamination import DEFAULT_RULE, find_leaks
-from tests.llm.samples import documents
+from tests.llm.samples import documents, prose
 
 
 def verbatim(words: list[str], others: list[str], chance: random.Random) -> list[str]:
@@ -61,3 +62,38 @@ def test_nearly_all_leaks_are_found(shares_found, change):
 
 def test_a_few_shared_words_are_no_leak(shares_found):
     assert shares_found[opening_words] == 0
+
+
+def plain_words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def runs_of(text: str) -> list[str]:
+    words, length = plain_words(text), DEFAULT_RULE.run_words
+    return [" ".join(words[start : start + length]) for start in range(len(words) - length + 1)]
+
+
+def test_an_excerpt_from_any_position_is_found_as_by_brute_force(spark, data_root):
+    chance, folder = random.Random(0), str(data_root / "sf0.1")
+    benchmark = read_corpus_table(spark, folder, "benchmark")
+    texts = sorted(row.text for row in read_corpus_table(spark, folder, "documents").collect() if row.text)
+    hosts, owners = [words for words in map(str.split, texts) if 100 < len(words) < 400], {}
+    for item in sorted(benchmark.collect()):
+        for run in runs_of(item.text):
+            host, place = chance.choice(hosts)[:100], chance.randint(0, 100)
+            owners.setdefault(run, set()).add(item.item_id)
+            texts.append(" ".join([*host[:place], run, *host[place:]]))
+    expected = {(doc, item) for doc, text in enumerate(texts) for run in runs_of(text) for item in owners.get(run, ())}
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    n_missed = len(expected - {(leak.doc_id, leak.item_id) for leak in leaks.collect()})
+    assert expected
+    assert n_missed == 0, f"{n_missed} of {len(expected)} are missed"
+
+
+@pytest.mark.parametrize("n_words, rest", [(8, ""), (12, ""), (13, prose(1, 19))], ids=["short", "longer", "excerpt"])
+def test_a_copy_of_common_words_is_found_among_rare_ones(spark, n_words, rest):
+    common = prose(0, n_words).split()
+    texts = [" ".join([prose(2, 40), *common, prose(3, 40)]), *common * 300]
+    benchmark = spark.createDataFrame([(7, " ".join([*common, rest]))], "item_id long, text string")
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark).collect()
+    assert [(leak.doc_id, leak.item_id) for leak in leaks] == [(0, 7)]
