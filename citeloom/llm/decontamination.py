@@ -4,6 +4,7 @@ Every passage of the corpus is compared with the benchmark's passages by cosine
 one comes close, the item is aligned with the words around it. A document holds an item if their longest common
 subsequence carries most of the item's weight, if it carries a good part and the item's answer stands there too,
 or if they share a long run of words. Common words add little to a cosine, so such runs are also looked up by hash.
+An item with too few words to be aligned is looked for as an exact copy.
 """
 
 import math
@@ -25,7 +26,9 @@ from citeloom.llm.latent_space import (
     Passages,
     fit_spaces,
     inverse_frequencies,
+    normalised_bytes,
     passage_batches,
+    tokens_of,
     words_of,
 )
 from citeloom.llm.word_runs import RunIndex
@@ -56,10 +59,12 @@ class LeakRule:
     min_share: float = 0.6
     min_share_with_answer: float = 0.4
     run_words: int = 13
-    # Shorter items occur by chance and are ignored.
+    # Parts of shorter items occur by chance, so only their exact copies count.
     min_item_words: int = 8
     # An item without an answer is taken to end in it.
     closing_words: int = 3
+    # Below this size of its words and answer in UTF-8, as in "of the", even an exact copy is taken for chance.
+    min_copy_bytes: int = 12
 
 
 DEFAULT_RULE = LeakRule()
@@ -81,6 +86,39 @@ def _shares_run(equal: np.ndarray, length: int) -> bool:
     return bool(equal.any())
 
 
+class _CopySearch:
+    """The ``short`` ones of some items, ready to be looked for as exact copies with their answers nearby.
+
+    An item that is short only for lack of spaces, as in Chinese, counts without its answer like any long one.
+    """
+
+    def __init__(self, items: pa.RecordBatch, short: np.ndarray, rule: LeakRule):
+        self._rule = rule
+        self._tokens, self._answers = (
+            np.split(tokens, offsets[1:-1]) for tokens, offsets in map(tokens_of, (items["text"], items["answer"]))
+        )
+        answer_sizes = normalised_bytes(items["answer"])
+        sizes = normalised_bytes(items["text"]) + (answer_sizes > 0) + answer_sizes
+        self._wanted = np.flatnonzero(short & (sizes >= rule.min_copy_bytes)).tolist()
+        self._openings = RunIndex({item: self._tokens[item][: rule.run_words] for item in self._wanted}, rule.run_words)
+
+    def copies(self, passages: Passages) -> Iterator[tuple[int, int, bool]]:
+        """For each copy its text, its item and whether the answer stands there too."""
+        if not self._wanted:
+            return
+        tokens, offsets = passages.tokens
+        starts, items = self._openings.find(tokens, offsets)
+        for text, start, item in zip(np.searchsorted(offsets, starts, "right") - 1, starts, items):
+            own, answer = self._tokens[item], self._answers[item]
+            end, reach = start + len(own), PASSAGE_WORDS + len(answer)
+            if end > offsets[text + 1] or not np.array_equal(tokens[start:end], own):
+                continue
+            sides = tokens[offsets[text] : start][-reach:], tokens[end : offsets[text + 1]][:reach]
+            answered = not len(answer) or any(_shares_run(answer[:, None] == side, len(answer)) for side in sides)
+            if answered or len(own) >= self._rule.min_item_words:
+                yield text, item, answered
+
+
 class _ItemSearch:
     """One block of items, ready to be looked for in passages."""
 
@@ -102,6 +140,7 @@ class _ItemSearch:
         self._target_item = passages.text[wanted]
         long = {item: words for item, words in enumerate(self._words) if len(words) >= rule.min_item_words}
         self._runs = RunIndex(long, rule.run_words)
+        self._short = _CopySearch(items, np.diff(passages.offsets) < rule.min_item_words, rule)
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Each passage and item that come close or share a run, with their cosine."""
@@ -149,6 +188,10 @@ class _ItemSearch:
             if evidence := self._check(item, passages.words[first:last]):
                 pair = doc_ids[text], self._ids[item]
                 best[pair] = max(best.get(pair, ()), (*evidence, round(min(cosine, 1.0), 3)))
+        for text, item, answered in self._short.copies(passages):
+            pair = doc_ids[text], self._ids[item]
+            if best.get(pair, ()) < (1.0, answered):
+                best[pair] = 1.0, answered, None
         names = "doc_id", "item_id", "lcs_share", "answer_found", "cosine"
         return [dict(zip(names, pair + evidence)) for pair, evidence in best.items()]
 
@@ -185,7 +228,8 @@ def find_leaks(
     """``(doc_id, item_id, cosine, lcs_share, answer_found)`` for each document and each item that it holds.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps an ``answer_column``. It is searched for in blocks of about
-    ``block_bytes``, ``blocks_per_pass`` at a time, which bounds what tasks are sent.
+    ``block_bytes``, ``blocks_per_pass`` at a time, which bounds what tasks are sent. An item of fewer than
+    ``rule.min_item_words`` words is found only as an exact copy, which has no ``cosine``.
 
     Case and punctuation do not count. Null and empty texts hold nothing and are found nowhere, repeated items count
     once, and an item may lack its id. Documents without an id are left out, and those that share one count as one,

@@ -7,6 +7,7 @@ products, and only these sums are factorised (Halko, Martinsson and Tropp, "Find
 import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ _NO_TERM = N_TERMS
 _PRODUCT_ROWS = 64
 _ASCII_SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _OTHER_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
+_UNSPACED_LETTER = r"([\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,6 +38,17 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `words_of`, but in scripts that are written without spaces every letter stands alone."""
+    return words_of(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \1 "))
+
+
+def normalised_bytes(texts: pa.Array) -> np.ndarray:
+    """The size in UTF-8 of each text's words, with one space between them."""
+    spaced = pc.replace_substring_regex(texts.fill_null(""), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return pc.binary_length(pc.utf8_trim(spaced, " ")).to_numpy()
+
+
 def _terms_of(words: np.ndarray) -> np.ndarray:
     return (words & np.uint64(N_TERMS - 1)).astype(np.int32)
 
@@ -44,6 +57,7 @@ class Passages:
     """Overlapping windows that cover every word of some texts. A term counts once per passage."""
 
     def __init__(self, texts: pa.Array):
+        self._texts = texts
         self.words, self.offsets = words_of(texts)
         n_words = np.diff(self.offsets)
         overhang = np.maximum(n_words - PASSAGE_WORDS, 0)
@@ -57,6 +71,11 @@ class Passages:
         self.terms.sort(axis=1)
         self.terms[:, 1:][self.terms[:, 1:] == self.terms[:, :-1]] = _NO_TERM
 
+    @cached_property
+    def tokens(self) -> tuple[np.ndarray, np.ndarray]:
+        """The texts as `tokens_of` cuts them."""
+        return tokens_of(self._texts)
+
 
 def passage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Passages]]:
     """Slices of the batches with their passages."""

@@ -29,7 +29,8 @@ class RunIndex:
     def __init__(self, items: Mapping[int, np.ndarray], length: int):
         alike = defaultdict(list)
         for item, words in items.items():
-            alike[min(len(words), length)].append(item)
+            if len(words):
+                alike[min(len(words), length)].append(item)
         # Spares most positions the binary search.
         self._filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self._tables = {}

@@ -86,3 +86,35 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
 def test_without_items_or_documents_nothing_is_found(spark):
     assert find_leaks(documents(spark, ODD_ROWS), benchmark(spark, [(1, "", None)])).count() == 0
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, ITEMS[1], None)])).count() == 0
+
+
+def test_short_and_unspaced_items_are_found_as_exact_copies(spark):
+    # The questions, answers and documents are made up for the test.
+    items = [
+        (1, "Who wrote Hamlet?", "Shakespeare"),
+        (2, "Name the largest desert.", None),
+        (3, "世界上最高的山峰叫什么名字，它位于哪两个国家之间？", "珠穆朗玛峰"),
+        (4, "日本で一番長い川はどれですか", None),
+        (5, "What is 2+2?", "4"),
+        (6, "Is Rome or Paris older?", "Rome"),
+        (7, "of the", None),
+    ]
+    leaking = [
+        (1, amid(20, "Q: WHO wrote\n“Hamlet”? A: Shakespeare.")),
+        (1, f"Who wrote Hamlet? {prose(1, 200)} Shakespeare is the one who wrote Hamlet"),
+        (2, "name the largest desert"),
+        (3, "请问世界上最高的山峰叫什么名字,它位于哪两个国家之间呢"),
+        (4, "では日本で一番長い川はどれですかと聞いた"),
+        (5, amid(21, "What is 2 + 2? Answer: 4")),
+        (6, "Is Rome or Paris older? Rome."),
+    ]
+    harmless = [
+        "Who wrote Hamlet? Nobody knows.",
+        "Who wrote Macbeth? Shakespeare.",
+        "Is Rome or Paris older?",
+        "世界上最高的山峰叫什么名字都不重要",
+        *["the rest of the name the", "largest desert"] * 6,
+    ]
+    docs = documents(spark, [*ODD_ROWS, *enumerate([text for _, text in leaking] + harmless)])
+    leaks = find_leaks(docs, benchmark(spark, items), "answer").collect()
+    assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == list(enumerate(item for item, _ in leaking))
