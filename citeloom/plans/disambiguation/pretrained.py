@@ -1,5 +1,6 @@
-"""Scoring signature pairs with a distance model that was trained elsewhere and saved as ONNX."""
+"""Scoring signature pairs with a distance model that was trained elsewhere and saved as weights or as ONNX."""
 
+import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,15 +17,25 @@ from citeloom.sources.workspace import Workspace
 MAX_MODEL_BYTES = 1 << 30
 
 
+def _read_model(spark: SparkSession, model_file: str) -> bytes:
+    if SharedPath(spark, model_file).size() > MAX_MODEL_BYTES:
+        raise ValueError(f"{model_file} is too large to be sent to every executor")
+    return bytes(spark.read.format("binaryFile").load(model_file).first().content)
+
+
+def linear_output(spark: SparkSession, model_file: str) -> Column:
+    """A model saved as ``{"bias": 1, "weights": {"cosine": -0.5}}``, as an expression. Missing features count 0."""
+    model = json.loads(_read_model(spark, model_file))
+    terms = (or_zero(name) * float(weight) for name, weight in model["weights"].items())
+    return sum(terms, F.lit(float(model["bias"])))
+
+
 def onnx_output(spark: SparkSession, model_file: str, features: Sequence[str]) -> Column:
     """The first output of a model whose one input is a float matrix with a column per feature.
 
     Missing features count 0. The model is loaded once per task and scores whole batches.
     """
-    if SharedPath(spark, model_file).size() > MAX_MODEL_BYTES:
-        raise ValueError(f"{model_file} is too large to be sent to every executor")
-    content = spark.read.format("binaryFile").load(model_file).first().content
-    model = spark.sparkContext.broadcast(bytes(content))
+    model = spark.sparkContext.broadcast(_read_model(spark, model_file))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -47,8 +58,14 @@ def score_pairs_with_model(
     out_dir: str | None = None,
     features: Sequence[str] = PAIR_FEATURES,
 ) -> DataFrame:
-    """Store the model's ``distance`` for every signature pair in a name block."""
+    """Store the model's ``distance`` for every signature pair in a name block.
+
+    A ``.json`` file holds a linear model: its ``bias``, and its ``weights`` by feature name. Any other file is an
+    ONNX model, which is given the ``features`` in their order.
+    """
     work = Workspace(spark, data_dir, out_dir)
-    distance = onnx_output(spark, model_file, features).alias("distance")
+    is_linear = str(model_file).lower().endswith(".json")
+    output = linear_output(spark, model_file) if is_linear else onnx_output(spark, model_file, features)
+    distance = output.alias("distance")
     pairs = block_pairs(signatures_stage(work).drop(*LEARNING_COLUMNS))
     return work.store("signature_distances", pairs.select("record_a", "record_b", *BLOCK, distance))
