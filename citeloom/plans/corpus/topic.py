@@ -190,7 +190,7 @@ def topic_heading_facet(
     else:
         headings = corpus.work.table("paper_headings")
     facet = corpus.work.store("topic_heading_facet", headings.join(corpus.ids, "paper_id", "left_semi"))
-    corpus.work.export("topic_heading_facet.csv", facet, CSV)
+    corpus.work.export_parts("topic_heading_facet.csv", facet, CSV)
     return facet
 
 

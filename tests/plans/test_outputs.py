@@ -63,6 +63,15 @@ def test_json_export_has_a_line_per_row(sample, job, files):
     assert sorted(json.loads(line)[key] for line in lines) == sorted(rows[key].to_pylist())
 
 
+def test_the_heading_facet_is_exported_without_joining_its_parts(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr("citeloom.sources.filesystem.SharedPath.join_parts")
+    facet = jobs.topic_heading_facet(spark, sample_dir, out_dir=str(tmp_path))
+    exported = spark.read.csv(str(tmp_path / "topic_heading_facet.csv"), header=True, multiLine=True, escape='"')
+    papers = sorted(str(row.paper_id) for row in facet.collect())
+    assert papers and exported.columns == facet.columns
+    assert sorted(row.paper_id for row in exported.collect()) == papers
+
+
 def test_weights_are_exported_by_journal_and_falling_weight(sample):
     assert sample["journal_subject_weights"]
     _, *records = only_file_records(sample.out_dir / "journal_subject_weights.csv")
