@@ -5,11 +5,13 @@ nearest to it. How many cells that takes depends on the data, so it is measured:
 true neighbours are found by a full scan, and enough cells are searched to cover the wanted share of those.
 
 Nearby cells form a *region*, the unit of work of a task. A vector is sent once to each region in which it has
-cells to search, and brings one list of results back from it.
+cells to search, and brings one list of results back from it. These *seekers* outnumber a region's members more
+and more as the data grows, so a task holds only the members and lets the seekers pass by in batches.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +86,8 @@ def _cells_to_search(points: DataFrame, centres: Broadcast, trials: np.ndarray,
     """How many of its nearest cells a vector must search to meet the share ``recall`` of its neighbours."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell_ranks = np.argsort(np.argsort(-trials @ centres.value.T, axis=1), axis=1).astype(np.int32)
+        chunks = np.array_split(trials, 1 + len(trials) * len(centres.value) // _CHUNK)
+        cell_ranks = np.vstack([np.argsort(np.argsort(-some @ centres.value.T)).astype(np.int32) for some in chunks])
         for batch in batches:
             members = as_matrix(batch["vector"])
             places, cosines = most_similar(trials, members, k + 1)
@@ -98,9 +101,23 @@ def _cells_to_search(points: DataFrame, centres: Broadcast, trials: np.ndarray,
     return math.ceil(neighbours.agg(F.percentile("rank", recall)).first()[0] or 0) + 1
 
 
-def _search_tile(seekers: pa.Table, members: pa.Table, n: int) -> pa.Table:
-    """For each seeker the best ``n`` members of its ``cells``. A place that stays free has the cosine -inf."""
-    members = members.sort_by([("home", "ascending"), ("id", "ascending")])
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[list, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with equal ``keys``, as those values and the run's batches, which are read on demand."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.any([np.diff(batch[key]) for key in keys], axis=0)
+            for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+                yield batch.slice(start, end - start)
+
+    return groupby(filter(len, pieces()), lambda piece: [piece[key][0].as_py() for key in keys])
+
+
+def _search_tile(seekers: pa.RecordBatch, members: pa.Table, n: int) -> pa.RecordBatch:
+    """For each seeker the best ``n`` members of its ``cells``. A place that stays free has the cosine -inf.
+
+    The members must be sorted by ``home``.
+    """
     homes, member_ids, offered = members["home"].to_numpy(), members["id"].to_numpy(), as_matrix(members["vector"])
     sought = as_matrix(seekers["vector"])
     visits = pa.table({"cell": pc.list_flatten(seekers["cells"]), "row": pc.list_parent_indices(seekers["cells"])})
@@ -119,7 +136,7 @@ def _search_tile(seekers: pa.Table, members: pa.Table, n: int) -> pa.Table:
             best = np.argpartition(both, -n, axis=1)[:, -n:]
             cosines[rows], neighbours[rows] = (np.take_along_axis(values, best, axis=1) for values in (both, ids))
     found = pa.StructArray.from_arrays([cosines.ravel(), neighbours.ravel()], ["cosine", "neighbour"])
-    return pa.table({"id": seekers["id"], "found": _as_lists(found, n)})
+    return pa.record_batch({"id": seekers["id"], "found": _as_lists(found, n)})
 
 
 def _search(assigned: DataFrame, cells_per_region: float, n: int, tile_members: int, tile_seekers: int) -> DataFrame:
@@ -149,17 +166,25 @@ def _search(assigned: DataFrame, cells_per_region: float, n: int, tile_members:
         turn = F.expr("int(region + member_part * seeker_parts + seeker_part) AS turn")
         return rows.withColumns(tile).select(turn, "region", *tile, "id", "vector", cells)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        seekers, members = (tile.filter(tile[name].is_valid()) for name in ("cells", "home"))
-        return _search_tile(seekers, members, n) if len(seekers) and len(members) else pa.table({})
+    # A task receives its tiles one after another, each with its members ahead of its seekers.
+    order = ["region", "member_part", "seeker_part", "seeks"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, members = None, None
+        for (*tile, seeks), run in _runs(batches, order):
+            if not seeks:
+                held, members = tile, pa.Table.from_batches(run).sort_by([("home", "ascending"), ("id", "ascending")])
+            elif tile == held:
+                yield from (_search_tile(seekers, members, n) for seekers in run)
 
     here = F.filter("cells", lambda cell: region_of(cell) == F.col("region")).alias("cells")
     members = tiled(visits.filter("place = 0"), "member", "seeker", F.col("cells")[0].alias("home"))
     return (
         union_all([members, tiled(visits, "seeker", "member", here)])
         .repartitionById(counted["tiles"], "turn")
-        .groupBy("turn", "region", "member_part", "seeker_part")
-        .applyInArrow(compare, "id bigint, found array<struct<cosine:double,neighbour:bigint>>")
+        .withColumn("seeks", F.isnull("home"))
+        .sortWithinPartitions(*order)
+        .mapInArrow(compare, "id bigint, found array<struct<cosine:double,neighbour:bigint>>")
     )
 
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from citeloom.operators import neighbours
 from citeloom.operators.neighbours import nearest_neighbours
 from citeloom.operators.similar_sets import similar_pairs
 from tests.support import rows_of
@@ -24,6 +25,37 @@ def test_neighbours_among_scattered_vectors_and_a_third_of_copies(spark):
     assert hits[found.id % 3 == 0].all() and hits[found.id % 3 != 0].mean() >= 0.85
 
 
+@pytest.mark.parametrize("tiles", [{}, {"tile_members": 150, "tile_seekers": 1_000}], ids=["whole", "divided"])
+def test_regions_are_searched_one_batch_of_seekers_at_a_time(spark, configure, monkeypatch, tiles):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
+    searches, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    search_tile = neighbours._search_tile
+
+    def watched(seekers, members, n):
+        searches.add(1)
+        oversized.add(int(len(seekers) > 97))
+        return search_tile(seekers, members, n)
+
+    monkeypatch.setattr(neighbours, "_search_tile", watched)
+    vectors = np.random.default_rng(2).normal(size=(2_000, 16))
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
+    found = nearest_neighbours(points, k=10, recall=0.9, **tiles).toPandas().sort_values(["id", "position"])
+    assert searches.value > 0 and oversized.value == 0
+
+    # So few vectors visit every cell, and the search is then exact.
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T
+    assert found.neighbour.tolist() == np.argsort(-cosines)[:, 1:11].ravel().tolist()
+    assert found.cosine.to_numpy() == pytest.approx(cosines[found.id, found.neighbour], abs=1e-9)
+
+
+def test_tiles_without_members_add_no_neighbours(spark):
+    vectors = np.random.default_rng(3).normal(size=(12, 16))
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
+    found = nearest_neighbours(points, k=20, recall=0.9, tile_members=1).select("id", "neighbour")
+    assert sorted(rows_of(found)) == [(a, b) for a in range(12) for b in range(12) if a != b]
+
+
 def test_fewer_vectors_than_neighbours_wanted(spark):
     points = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 2.0])], "id bigint, vector array<double>")
     assert rows_of(nearest_neighbours(points, k=10, recall=0.9)) == [(1, 2, 1, 0.0), (2, 1, 1, 0.0)]
